@@ -1,0 +1,105 @@
+"""DuckDB SQL stating what the deterministic jobs return.
+
+Each constant is a complete query over the landed tables registered as views
+under their own names (``position_messages``, ``api_snapshots``,
+``dashboard_refreshes``).  The tests run them and compare with the Spark jobs.
+Rounding goes through DECIMAL so that halves round away from zero the way
+Spark rounds doubles.
+"""
+
+# Payload members decoded with their JSON types checked: a member of the wrong
+# type is null on its own, a payload that is not an object gives all nulls.
+_PARSED_CTE = """
+WITH raw AS (
+  SELECT topic_partition, topic_offset, broker_time,
+         CASE WHEN payload IS NOT NULL AND json_valid(decode(payload))
+                   AND json_type(decode(payload)) = 'OBJECT'
+              THEN decode(payload) END AS j
+  FROM position_messages
+), parsed AS (
+  SELECT topic_partition, topic_offset, broker_time,
+    CASE WHEN json_type(j, '$.icao24') = 'VARCHAR' THEN json_extract_string(j, '$.icao24') END AS icao24,
+    CASE WHEN json_type(j, '$.callsign') = 'VARCHAR' THEN json_extract_string(j, '$.callsign') END AS callsign,
+    CASE WHEN json_type(j, '$.origin_country') = 'VARCHAR' THEN json_extract_string(j, '$.origin_country') END AS origin_country,
+    CASE WHEN json_type(j, '$.longitude') IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN CAST(json_extract(j, '$.longitude') AS DOUBLE) END AS longitude,
+    CASE WHEN json_type(j, '$.latitude') IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN CAST(json_extract(j, '$.latitude') AS DOUBLE) END AS latitude,
+    CASE WHEN json_type(j, '$.baro_altitude') IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN CAST(json_extract(j, '$.baro_altitude') AS DOUBLE) END AS baro_altitude,
+    CASE WHEN json_type(j, '$.velocity') IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN CAST(json_extract(j, '$.velocity') AS DOUBLE) END AS velocity,
+    CASE WHEN json_type(j, '$.vertical_rate') IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN CAST(json_extract(j, '$.vertical_rate') AS DOUBLE) END AS vertical_rate,
+    CASE WHEN json_type(j, '$.heading') IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN CAST(json_extract(j, '$.heading') AS DOUBLE) END AS heading,
+    CASE WHEN json_type(j, '$.on_ground') = 'BOOLEAN' THEN CAST(json_extract(j, '$.on_ground') AS BOOLEAN) END AS on_ground,
+    CASE WHEN json_type(j, '$.timestamp') IN ('BIGINT', 'UBIGINT') THEN CAST(json_extract(j, '$.timestamp') AS BIGINT) END AS "timestamp"
+  FROM raw
+)"""
+
+# Cleaning: required fields present, altitude > 0 OR speed >= 0, spaces
+# trimmed, processing time = end of the 10-second broker batch.
+_CLEANED_CTE = _PARSED_CTE + """, cleaned AS (
+  SELECT topic_partition, topic_offset, icao24,
+         trim(callsign, ' ') AS callsign, trim(origin_country, ' ') AS origin_country,
+         longitude, latitude, baro_altitude, velocity, vertical_rate, heading, on_ground, "timestamp",
+         to_timestamp((CAST(floor(epoch(broker_time) / 10) AS BIGINT) + 1) * 10) AS processing_time
+  FROM parsed
+  WHERE icao24 IS NOT NULL AND latitude IS NOT NULL AND NOT isnan(latitude)
+    AND longitude IS NOT NULL AND NOT isnan(longitude)
+    AND baro_altitude IS NOT NULL AND NOT isnan(baro_altitude)
+    AND coalesce(baro_altitude > 0 OR (velocity >= 0 AND NOT isnan(velocity)), false)
+), filled AS (
+  SELECT *,
+    CASE WHEN isnan(coalesce(velocity, 'nan'::DOUBLE)) THEN 0.0 ELSE velocity END AS f_velocity,
+    CASE WHEN isnan(coalesce(vertical_rate, 'nan'::DOUBLE)) THEN 0.0 ELSE vertical_rate END AS f_vertical_rate,
+    CASE WHEN isnan(coalesce(heading, 'nan'::DOUBLE)) THEN 0.0 ELSE heading END AS f_heading
+  FROM cleaned
+)"""
+
+PARSE_MESSAGES_SQL = _PARSED_CTE + """
+SELECT topic_partition, topic_offset, icao24, callsign, origin_country, longitude, latitude,
+       baro_altitude, velocity, vertical_rate, heading, on_ground, "timestamp"
+FROM parsed"""
+
+CLEAN_STATES_SQL = _CLEANED_CTE + """
+SELECT topic_partition, topic_offset, icao24, callsign, origin_country, longitude, latitude,
+       baro_altitude, velocity, vertical_rate, heading, on_ground, "timestamp", processing_time
+FROM cleaned"""
+
+COUNTRY_STATS_SQL = _CLEANED_CTE + """
+SELECT origin_country, count(icao24) AS active_flights,
+       round(CAST(avg(velocity) AS DECIMAL(28, 10)), 2)::DOUBLE AS avg_velocity,
+       round(CAST(avg(baro_altitude) AS DECIMAL(28, 10)), 2)::DOUBLE AS avg_altitude
+FROM cleaned GROUP BY origin_country"""
+
+RANK_COUNTRIES_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY active_flights DESC, origin_country COLLATE "binary" ASC NULLS LAST) AS INTEGER)
+         AS rank_position, origin_country, active_flights, avg_velocity, avg_altitude
+FROM (""" + COUNTRY_STATS_SQL + """) s"""
+
+WINDOW_STATS_SQL = _CLEANED_CTE + """
+SELECT to_timestamp("timestamp" - ("timestamp" % 120 + 120) % 120) AS window_start,
+       to_timestamp("timestamp" - ("timestamp" % 120 + 120) % 120 + 120) AS window_end,
+       count(icao24) AS flight_count,
+       round(CAST(avg(vertical_rate) AS DECIMAL(28, 10)), 2)::DOUBLE AS avg_vertical_rate
+FROM cleaned WHERE "timestamp" IS NOT NULL
+GROUP BY 1, 2"""
+
+IMPUTE_FEATURES_SQL = _CLEANED_CTE + """
+SELECT topic_partition, topic_offset, baro_altitude, f_velocity AS velocity,
+       f_vertical_rate AS vertical_rate, f_heading AS heading, longitude, latitude, on_ground
+FROM filled"""
+
+_RULES = """
+  (f_vertical_rate < -15) AS descent,
+  (baro_altitude < 500 AND coalesce(on_ground = false, false)) AS low,
+  (f_velocity > 400) AS fast"""
+
+RULE_FLAGS_SQL = _CLEANED_CTE + """
+SELECT topic_partition, topic_offset, (descent OR low OR fast) AS rule_based_anomaly
+FROM (SELECT topic_partition, topic_offset, """ + _RULES + """ FROM filled) r"""
+
+RULE_HITS_BY_COUNTRY_SQL = _CLEANED_CTE + """
+SELECT origin_country, count(*) AS observations,
+       count(*) FILTER (WHERE descent) AS descent_hits,
+       count(*) FILTER (WHERE low) AS low_hits,
+       count(*) FILTER (WHERE fast) AS fast_hits,
+       count(*) FILTER (WHERE descent OR low OR fast) AS rule_hits
+FROM (SELECT origin_country, """ + _RULES + """ FROM filled) r
+GROUP BY origin_country"""
