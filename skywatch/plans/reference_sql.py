@@ -103,3 +103,148 @@ SELECT origin_country, count(*) AS observations,
        count(*) FILTER (WHERE descent OR low OR fast) AS rule_hits
 FROM (SELECT origin_country, """ + _RULES + """ FROM filled) r
 GROUP BY origin_country"""
+
+# Snapshot states: list elements read as text and converted leniently, like
+# Spark's try_cast; the callsign stripped of white space, blank as null.
+_DECODED_CTE = """
+WITH snaps AS (
+  SELECT snapshot_id, fetched_at, http_status,
+         CASE WHEN payload IS NOT NULL AND json_valid(payload) AND json_type(payload) = 'OBJECT'
+                   AND json_type(payload, '$.states') = 'ARRAY'
+              THEN CAST(json_extract(payload, '$.states') AS JSON[]) END AS states
+  FROM api_snapshots
+), elems AS (
+  SELECT snapshot_id, fetched_at, http_status, CAST(r.i AS INTEGER) AS state_index, states[r.i + 1] AS s
+  FROM snaps, range(coalesce(len(states), 0)) AS r(i)
+), decoded AS (
+  SELECT snapshot_id, state_index, fetched_at, http_status,
+    json_extract_string(s, '$[0]') AS icao24,
+    nullif(regexp_replace(json_extract_string(s, '$[1]'), '^\\s+|\\s+$', '', 'g'), '') AS callsign,
+    json_extract_string(s, '$[2]') AS origin_country,
+    TRY_CAST(json_extract_string(s, '$[5]') AS DOUBLE) AS longitude,
+    TRY_CAST(json_extract_string(s, '$[6]') AS DOUBLE) AS latitude,
+    TRY_CAST(json_extract_string(s, '$[7]') AS DOUBLE) AS baro_altitude,
+    TRY_CAST(json_extract_string(s, '$[9]') AS DOUBLE) AS velocity,
+    TRY_CAST(json_extract_string(s, '$[11]') AS DOUBLE) AS vertical_rate,
+    TRY_CAST(json_extract_string(s, '$[10]') AS DOUBLE) AS heading,
+    TRY_CAST(json_extract_string(s, '$[8]') AS BOOLEAN) AS on_ground,
+    TRY_CAST(json_extract_string(s, '$[3]') AS BIGINT) AS "timestamp"
+  FROM elems
+), training_states AS (
+  SELECT snapshot_id, state_index, fetched_at, icao24, coalesce(callsign, '') AS callsign,
+         origin_country, longitude, latitude, baro_altitude, velocity, vertical_rate, heading,
+         on_ground, "timestamp"
+  FROM decoded
+), fit AS (
+  SELECT * FROM training_states
+  WHERE coalesce(on_ground = false, false)
+    AND baro_altitude IS NOT NULL AND NOT isnan(baro_altitude)
+    AND velocity IS NOT NULL AND NOT isnan(velocity)
+    AND vertical_rate IS NOT NULL AND NOT isnan(vertical_rate)
+    AND heading IS NOT NULL AND NOT isnan(heading)
+    AND longitude IS NOT NULL AND NOT isnan(longitude)
+    AND latitude IS NOT NULL AND NOT isnan(latitude)
+    AND baro_altitude > 0 AND velocity >= 0
+), latest AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY icao24
+             ORDER BY "timestamp" DESC NULLS LAST, fetched_at DESC, snapshot_id DESC, state_index ASC) AS rn
+    FROM fit) WHERE rn = 1
+), scaler AS (
+  SELECT avg(baro_altitude) AS m0, stddev_pop(baro_altitude) AS s0,
+         avg(velocity) AS m1, stddev_pop(velocity) AS s1,
+         avg(vertical_rate) AS m2, stddev_pop(vertical_rate) AS s2,
+         avg(heading) AS m3, stddev_pop(heading) AS s3,
+         avg(longitude) AS m4, stddev_pop(longitude) AS s4,
+         avg(latitude) AS m5, stddev_pop(latitude) AS s5
+  FROM latest
+)"""
+
+_STATE_LIST = """icao24, callsign, origin_country, longitude, latitude, baro_altitude, velocity,
+       vertical_rate, heading, on_ground, "timestamp\""""
+
+DECODE_SNAPSHOTS_SQL = _DECODED_CTE + """
+SELECT snapshot_id, state_index, fetched_at, """ + _STATE_LIST + """
+FROM decoded"""
+
+DISTINCT_AIRCRAFT_SQL = _DECODED_CTE + """
+SELECT count(*) AS state_rows,
+       count(DISTINCT icao24) + CASE WHEN count(*) FILTER (WHERE icao24 IS NULL) > 0 THEN 1 ELSE 0 END AS aircraft
+FROM decoded"""
+
+TRAINING_FILTER_SQL = _DECODED_CTE + """
+SELECT snapshot_id, state_index, fetched_at, """ + _STATE_LIST + """
+FROM fit"""
+
+LATEST_PER_AIRCRAFT_SQL = _DECODED_CTE + """
+SELECT icao24, snapshot_id, state_index, fetched_at, callsign, origin_country, longitude, latitude,
+       baro_altitude, velocity, vertical_rate, heading, on_ground, "timestamp"
+FROM latest"""
+
+TRAINING_FUNNEL_SQL = _DECODED_CTE + """
+SELECT (SELECT count(*) FROM decoded) AS collected_rows,
+       (SELECT count(*) FROM fit) AS filtered_rows,
+       (SELECT count(*) FROM latest) AS prepared_rows,
+       CAST(50 AS INTEGER) AS min_rows,
+       (SELECT count(*) FROM latest) >= 50 AS enough"""
+
+FIT_SCALER_SQL = _DECODED_CTE + """
+SELECT CAST(position AS INTEGER) AS position, feature, mean,
+       CASE WHEN sd = 0 THEN 1.0 ELSE sd END AS scale
+FROM (
+  SELECT 0 AS position, 'baro_altitude' AS feature, m0 AS mean, s0 AS sd FROM scaler UNION ALL
+  SELECT 1, 'velocity', m1, s1 FROM scaler UNION ALL
+  SELECT 2, 'vertical_rate', m2, s2 FROM scaler UNION ALL
+  SELECT 3, 'heading', m3, s3 FROM scaler UNION ALL
+  SELECT 4, 'longitude', m4, s4 FROM scaler UNION ALL
+  SELECT 5, 'latitude', m5, s5 FROM scaler)"""
+
+STANDARDIZE_FEATURES_SQL = _DECODED_CTE + """
+SELECT icao24,
+  (baro_altitude - m0) / CASE WHEN s0 = 0 THEN 1.0 ELSE s0 END AS z_baro_altitude,
+  (velocity - m1) / CASE WHEN s1 = 0 THEN 1.0 ELSE s1 END AS z_velocity,
+  (vertical_rate - m2) / CASE WHEN s2 = 0 THEN 1.0 ELSE s2 END AS z_vertical_rate,
+  (heading - m3) / CASE WHEN s3 = 0 THEN 1.0 ELSE s3 END AS z_heading,
+  (longitude - m4) / CASE WHEN s4 = 0 THEN 1.0 ELSE s4 END AS z_longitude,
+  (latitude - m5) / CASE WHEN s5 = 0 THEN 1.0 ELSE s5 END AS z_latitude
+FROM latest, scaler"""
+
+# Baseline: the first five polls by arrival; stop at the first poll where the
+# distinct aircraft seen so far (null counted once) reach 800.
+_BASELINE_CTE = _DECODED_CTE + """, polls AS (
+  SELECT snapshot_id, CAST(row_number() OVER (ORDER BY fetched_at, snapshot_id) AS INTEGER) AS call_number
+  FROM api_snapshots ORDER BY fetched_at, snapshot_id LIMIT 5
+), base AS (
+  SELECT p.call_number, t.* FROM training_states t JOIN polls p USING (snapshot_id)
+), first_seen AS (
+  SELECT min(call_number) AS call_number FROM base GROUP BY icao24
+), seen AS (
+  SELECT p.call_number,
+         sum((SELECT count(*) FROM first_seen f WHERE f.call_number = p.call_number))
+           OVER (ORDER BY p.call_number) AS seen
+  FROM polls p
+), stop AS (
+  SELECT coalesce(min(call_number) FILTER (WHERE seen >= 800), max(call_number)) AS last_call FROM seen
+), baseline AS (
+  SELECT b.* FROM base b, stop WHERE b.call_number <= stop.last_call
+)"""
+
+COLLECT_BASELINE_SQL = _BASELINE_CTE + """
+SELECT call_number, snapshot_id, state_index, """ + _STATE_LIST + """
+FROM baseline"""
+
+PREPARE_TRAINING_SET_SQL = _BASELINE_CTE + """
+SELECT icao24, call_number, snapshot_id, state_index, callsign, origin_country, longitude, latitude,
+       baro_altitude, velocity, vertical_rate, heading, on_ground, "timestamp"
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY icao24
+           ORDER BY "timestamp" DESC NULLS LAST, snapshot_id DESC, state_index ASC) AS rn
+  FROM baseline
+  WHERE coalesce(on_ground = false, false)
+    AND baro_altitude IS NOT NULL AND NOT isnan(baro_altitude)
+    AND velocity IS NOT NULL AND NOT isnan(velocity)
+    AND vertical_rate IS NOT NULL AND NOT isnan(vertical_rate)
+    AND heading IS NOT NULL AND NOT isnan(heading)
+    AND longitude IS NOT NULL AND NOT isnan(longitude)
+    AND latitude IS NOT NULL AND NOT isnan(latitude)
+    AND baro_altitude > 0 AND velocity >= 0) WHERE rn = 1"""
