@@ -107,8 +107,19 @@ def standardize_features_job(spark: SparkSession, folder: str) -> DataFrame:
     return scaling.standardize(train, fitted).select("icao24", *[f"z_{f}" for f in FEATURES])
 
 
+_MODELS: dict[tuple[str, str], modeling.AnomalyModel] = {}
+
+
 def trained_model(spark: SparkSession, folder: str) -> modeling.AnomalyModel:
-    return modeling.fit_model(spark, training_states(spark, folder))
+    """The model trained on every snapshot under ``folder``, fitted once per application.
+
+    Training is deterministic for a given input, so later jobs of the same
+    application reuse the fitted model instead of training again.
+    """
+    key = (spark.sparkContext.applicationId, folder)
+    if key not in _MODELS:
+        _MODELS[key] = modeling.fit_model(spark, training_states(spark, folder))
+    return _MODELS[key]
 
 
 def fit_isolation_forest_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -58,9 +58,15 @@ def as_landed_messages(records: DataFrame) -> DataFrame:
     )
 
 
-def landed_message_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream landed message files (Parquet) from a folder or a single dataset path."""
+def landed_message_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
+                          max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream landed message files (Parquet) arriving in ``folder``.
+
+    ``file_glob`` picks which files of the folder belong to the stream.
+    """
     reader = spark.readStream.schema(MESSAGE_SCHEMA)
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+    return reader.parquet(folder)
