@@ -248,3 +248,72 @@ FROM (
     AND longitude IS NOT NULL AND NOT isnan(longitude)
     AND latitude IS NOT NULL AND NOT isnan(latitude)
     AND baro_altitude > 0 AND velocity >= 0) WHERE rn = 1"""
+
+# Watermark rule of the window stream: before each batch (identified by its
+# processing time) the watermark is the greatest event time of earlier batches
+# minus 60 s; a row whose window ends at or before it is dropped.
+_WATERMARK_CTE = _CLEANED_CTE + """, timed AS (
+  SELECT *, "timestamp" - (("timestamp" % 120) + 120) % 120 AS w_start
+  FROM cleaned WHERE "timestamp" IS NOT NULL
+), per_batch AS (
+  SELECT processing_time, max("timestamp") AS mt FROM timed GROUP BY processing_time
+), marks AS (
+  SELECT processing_time,
+         max(mt) OVER (ORDER BY processing_time ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen
+  FROM per_batch
+), judged AS (
+  SELECT t.*, to_timestamp(m.seen - 60) AS watermark,
+         coalesce(t.w_start + 120 <= m.seen - 60, false) AS late
+  FROM timed t JOIN marks m USING (processing_time)
+), closed AS (
+  SELECT to_timestamp(w_start) AS window_start, to_timestamp(w_start + 120) AS window_end,
+         count(icao24) FILTER (WHERE NOT late) AS flight_count,
+         round(CAST(avg(vertical_rate) FILTER (WHERE NOT late) AS DECIMAL(28, 10)), 2)::DOUBLE AS avg_vertical_rate
+  FROM judged GROUP BY w_start
+  HAVING count(*) FILTER (WHERE NOT late) > 0
+     AND w_start + 120 <= (SELECT max("timestamp") FROM timed) - 60
+)"""
+
+WATERMARK_DROPPED_ROWS_SQL = _WATERMARK_CTE + """
+SELECT topic_partition, topic_offset, icao24, to_timestamp("timestamp") AS event_time,
+       to_timestamp(w_start) AS window_start, watermark
+FROM judged WHERE late"""
+
+TRAFFIC_WINDOWS_STREAM_SQL = _WATERMARK_CTE + """
+SELECT window_start, window_end, flight_count, avg_vertical_rate FROM closed"""
+
+TRAFFIC_TREND_SQL = _WATERMARK_CTE + """
+SELECT window_start, flight_count, avg_vertical_rate FROM closed ORDER BY window_start"""
+
+# Recent slice: per refresh, the five newest distinct processing times at or
+# before the refresh, and every cleaned row of those batches.
+_RECENT_CTE = _CLEANED_CTE + """, batches AS (
+  SELECT DISTINCT processing_time FROM cleaned
+), picked AS (
+  SELECT refresh_id, processing_time FROM (
+    SELECT r.refresh_id, b.processing_time,
+           row_number() OVER (PARTITION BY r.refresh_id ORDER BY b.processing_time DESC) AS k
+    FROM dashboard_refreshes r JOIN batches b ON b.processing_time <= r.refreshed_at) WHERE k <= 5
+), recent AS (
+  SELECT p.refresh_id, c.* FROM picked p JOIN cleaned c USING (processing_time)
+), view_refresh AS (
+  SELECT refresh_id FROM dashboard_refreshes ORDER BY refreshed_at DESC, refresh_id DESC LIMIT 1
+), view_rows AS (
+  SELECT * FROM recent WHERE refresh_id = (SELECT refresh_id FROM view_refresh)
+)"""
+
+READ_RECENT_FLIGHTS_SQL = _RECENT_CTE + """
+SELECT refresh_id, topic_partition, topic_offset, icao24, callsign, origin_country, longitude, latitude,
+       baro_altitude, velocity, vertical_rate, heading, on_ground, "timestamp", processing_time
+FROM recent"""
+
+MAP_CENTER_SQL = _RECENT_CTE + """
+SELECT avg(latitude) AS center_lat, avg(longitude) AS center_lon
+FROM view_rows WHERE latitude IS NOT NULL AND longitude IS NOT NULL"""
+
+TOP_COUNTRIES_SQL = _RECENT_CTE + """
+SELECT CAST(row_number() OVER (ORDER BY flight_count DESC, origin_country COLLATE "binary") AS INTEGER) AS rank_position,
+       origin_country, flight_count
+FROM (SELECT origin_country, count(*) AS flight_count FROM view_rows
+      WHERE origin_country IS NOT NULL GROUP BY origin_country
+      ORDER BY flight_count DESC, origin_country COLLATE "binary" LIMIT 10)"""
