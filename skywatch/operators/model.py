@@ -87,11 +87,14 @@ def fit_model(spark: SparkSession, states: DataFrame, trees: int = FOREST_TREES,
         nodes = forest.grow_forest(samples, Z_COLS, psi, seed).toPandas()
         nodes = nodes.sort_values(["tree", "node"]).reset_index(drop=True)
         model = AnomalyModel(fitted, nodes, trees, psi, contamination, seed, 0.0, n)
-        scores = training_scores(spark, train, model).select("raw_score")
-        if exact:
-            model.offset = exact_percentile(scores, "raw_score", contamination)
-        else:
-            model.offset = approx_percentile(scores, "raw_score", contamination)
+        scores = training_scores(spark, train, model).select("raw_score").persist()
+        try:
+            if exact:
+                model.offset = exact_percentile(scores, "raw_score", contamination)
+            else:
+                model.offset = approx_percentile(scores, "raw_score", contamination)
+        finally:
+            scores.unpersist()
         return model
     finally:
         train.unpersist()

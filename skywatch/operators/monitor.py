@@ -15,18 +15,26 @@ from skywatch.functions import ordered
 from skywatch.functions.columns import case_insensitive_pattern, valid_pattern
 from skywatch.operators.anomaly import is_alert
 from skywatch.schema import FLAGGED_COLOR, NORMAL_COLOR
+from skywatch.session import checkpoint_root
 
 RECENT_BATCHES = 5
 
 
 def batch_timeline(cleaned: DataFrame) -> DataFrame:
-    """One row per processing batch with its size and sums, numbered along time (``batch_seq``)."""
+    """One row per processing batch with its size and sums, numbered along time (``batch_seq``).
+
+    The table has one row per 10-second batch, whatever the row volume; it is
+    written to the shared checkpoint folder once, because every refresh lookup
+    reads it several times and recomputing it would re-read all cleaned rows.
+    """
     stats = cleaned.groupBy("processing_time").agg(
         F.count(F.lit(1)).alias("rows"),
         F.sum("baro_altitude").alias("alt_sum"), F.count("baro_altitude").alias("alt_n"),
         F.sum("velocity").alias("vel_sum"), F.count("velocity").alias("vel_n"))
-    return ordered.global_position(stats, ["processing_time"], ordered.time_bucket("processing_time"),
-                                   name="batch_seq")
+    numbered = ordered.global_position(stats, ["processing_time"], ordered.time_bucket("processing_time"),
+                                       name="batch_seq")
+    checkpoint_root(cleaned.sparkSession)
+    return numbered.checkpoint(eager=True)
 
 
 def refresh_batches(refreshes: DataFrame, timeline: DataFrame, batches: int = RECENT_BATCHES) -> DataFrame:

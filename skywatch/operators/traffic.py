@@ -86,12 +86,13 @@ def distinct_aircraft(states: DataFrame) -> DataFrame:
                       F.count(F.lit(1)).cast("bigint").alias("aircraft"))
 
 
-def approx_distinct_aircraft(states: DataFrame, relative_sd: float = 0.005) -> DataFrame:
-    """Exact row count and a HyperLogLog++ estimate of distinct non-null ``icao24``.
+def approx_distinct_aircraft(states: DataFrame, lg_config_k: int = 16) -> DataFrame:
+    """Exact row count and a HyperLogLog estimate of distinct non-null ``icao24``.
 
-    With the default relative standard deviation of 0.5% the estimate lies within
-    2% of the exact count at four standard deviations; sketches merge map-side,
-    so the cost is one pass and a tiny shuffle.
+    A DataSketches HLL sketch with 2**16 buckets has a relative standard error
+    of about 0.4%, so the estimate lies within 2% of the exact count at about
+    five standard errors.  Sketches merge map-side: one pass, a tiny shuffle.
     """
+    sketch = F.hll_sketch_agg("icao24", lg_config_k)
     return states.agg(F.count(F.lit(1)).cast("bigint").alias("messages"),
-                      F.approx_count_distinct("icao24", relative_sd).cast("double").alias("aircraft_estimate"))
+                      F.hll_sketch_estimate(sketch).cast("double").alias("aircraft_estimate"))

@@ -9,7 +9,7 @@ rows, as an audit, and give the folder content the stream leaves behind.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skywatch.functions import ordered
@@ -53,14 +53,17 @@ def closed_windows(cleaned: DataFrame, lateness: int = ALLOWED_LATENESS_SECONDS,
     greatest event time minus the lateness) has passed its end.
     """
     rows = watermarked_rows(cleaned, lateness, size)
+    last_event = rows.agg(F.max("timestamp").alias("t")).first()["t"]
+    if last_event is None:
+        return (rows.limit(0).select("window_start", F.col("window_start").alias("window_end"),
+                                     F.lit(0).cast("bigint").alias("flight_count"),
+                                     F.lit(None).cast("double").alias("avg_vertical_rate")))
     kept = ~F.col("late")
     stats = (rows.groupBy("window_start")
              .agg(F.count(F.when(kept, F.col("icao24"))).alias("flight_count"),
                   round_half_up(F.avg(F.when(kept, F.col("vertical_rate")))).alias("avg_vertical_rate"),
-                  F.count_if(kept).alias("_kept"), F.max("timestamp").alias("_max_t"))
+                  F.count_if(kept).alias("_kept"))
              .withColumn("window_end", F.col("window_start") + F.make_interval(secs=F.lit(size))))
-    # One row per two-minute window: small enough for a single ordered pass.
-    final = F.max("_max_t").over(Window.partitionBy()) - lateness
-    return (stats.withColumn("_final", final)
-            .filter((F.col("_kept") > 0) & (F.unix_seconds("window_end") <= F.col("_final")))
+    final_watermark = last_event - lateness
+    return (stats.filter((F.col("_kept") > 0) & (F.unix_seconds("window_end") <= F.lit(final_watermark)))
             .select("window_start", "window_end", "flight_count", "avg_vertical_rate"))
