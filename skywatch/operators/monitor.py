@@ -15,7 +15,7 @@ from skywatch.functions import ordered
 from skywatch.functions.columns import case_insensitive_pattern, valid_pattern
 from skywatch.operators.anomaly import is_alert
 from skywatch.schema import FLAGGED_COLOR, NORMAL_COLOR
-from skywatch.session import checkpoint_root
+from skywatch.session import materialize
 
 RECENT_BATCHES = 5
 
@@ -33,8 +33,7 @@ def batch_timeline(cleaned: DataFrame) -> DataFrame:
         F.sum("velocity").alias("vel_sum"), F.count("velocity").alias("vel_n"))
     numbered = ordered.global_position(stats, ["processing_time"], ordered.time_bucket("processing_time"),
                                        name="batch_seq")
-    checkpoint_root(cleaned.sparkSession)
-    return numbered.checkpoint(eager=True)
+    return materialize(numbered)
 
 
 def refresh_batches(refreshes: DataFrame, timeline: DataFrame, batches: int = RECENT_BATCHES) -> DataFrame:
@@ -78,9 +77,9 @@ def dashboard_kpis(refreshes: DataFrame, cleaned: DataFrame, scored: DataFrame)
     Anomalies count ``is_anomaly`` alone over all scored history up to the refresh.
     """
     timeline = batch_timeline(cleaned)
-    per_batch_anomalies = (scored_time(scored).groupBy("_pt")
-                           .agg(F.count_if(F.col("is_anomaly")).alias("anomalies"))
-                           .withColumnRenamed("_pt", "processing_time"))
+    per_batch_anomalies = materialize(
+        scored_time(scored).groupBy("_pt").agg(F.count_if(F.col("is_anomaly")).alias("anomalies"))
+        .withColumnRenamed("_pt", "processing_time"))
     with_anomalies = (timeline.join(per_batch_anomalies, "processing_time", "left")
                       .withColumn("anomalies", F.coalesce("anomalies", F.lit(0))))
     cumulative = ordered.running_total(with_anomalies, "anomalies", ["processing_time"],
@@ -107,7 +106,7 @@ def dashboard_kpis(refreshes: DataFrame, cleaned: DataFrame, scored: DataFrame)
 def kpi_deltas(kpis: DataFrame) -> DataFrame:
     """Each KPI minus its value at the previous refresh; zero on the first refresh."""
     values = ["flights", "anomalies", "alt", "vel"]
-    prev = ordered.previous_values(kpis, values, ["refreshed_at", "refresh_id"],
+    prev = ordered.previous_values(materialize(kpis), values, ["refreshed_at", "refresh_id"],
                                    ordered.time_bucket("refreshed_at"))
     out = [F.col("refresh_id")]
     for v in values:

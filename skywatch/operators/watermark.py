@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from skywatch.functions import ordered
 from skywatch.functions.columns import round_half_up
 from skywatch.operators.traffic import window_start_of
+from skywatch.session import materialize
 from skywatch.schema import ALLOWED_LATENESS_SECONDS, WINDOW_SECONDS
 
 
@@ -27,7 +28,7 @@ def watermarked_rows(cleaned: DataFrame, lateness: int = ALLOWED_LATENESS_SECOND
     """
     timed = (cleaned.filter(F.col("timestamp").isNotNull())
              .withColumn("window_start", window_start_of("timestamp", size)))
-    per_batch = timed.groupBy("processing_time").agg(F.max("timestamp").alias("_max_t"))
+    per_batch = materialize(timed.groupBy("processing_time").agg(F.max("timestamp").alias("_max_t")))
     marks = ordered.running_max_before(per_batch, "_max_t", ["processing_time"],
                                        ordered.time_bucket("processing_time"), "_seen")
     marks = marks.select("processing_time",

@@ -150,7 +150,8 @@ def anomaly_scores_job(spark: SparkSession, folder: str) -> DataFrame:
 def train_anomaly_model_job(spark: SparkSession, folder: str) -> DataFrame:
     """Train on every snapshot, store the model tables, return its parameters."""
     model_dir = work_folder(spark, "anomaly-model")
-    m = modeling.train_and_store(spark, training_states(spark, folder), model_dir)
+    m = trained_model(spark, folder)
+    modeling.save_model(spark, m, model_dir)
     return m.parameters(spark)
 
 
@@ -166,7 +167,7 @@ def save_load_model_job(spark: SparkSession, folder: str) -> DataFrame:
     One row per stored table part with its row count, read back from storage.
     """
     model_dir = work_folder(spark, "anomaly-model")
-    modeling.train_and_store(spark, training_states(spark, folder), model_dir)
+    modeling.save_model(spark, trained_model(spark, folder), model_dir)
     loaded = modeling.load_model(spark, model_dir)
     parts = [spark.read.parquet(f"{model_dir}/{p}").select(F.lit(p).alias("part")) for p in
              ("scaler", "nodes", "parameters")]

@@ -60,3 +60,13 @@ def work_folder(spark: SparkSession, name: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.replace("file:", ""), exist_ok=True)
     return path
+
+
+def materialize(df):
+    """Write a small, reused table to the shared checkpoint folder and read it from there.
+
+    Used for per-batch and per-refresh tables that ordered scans read more than
+    once; it cuts the lineage, so their (expensive) inputs run once.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
