@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from skywatch.functions.columns import rule_flag
 from skywatch.operators.cleaning import impute_features
 from skywatch.operators.model import AnomalyModel, anomaly_columns
-from skywatch.schema import SCORED_COLUMNS
+from skywatch.schema import DESCENT_LIMIT, FLOOR_ALTITUDE, SCORED_COLUMNS, SPEED_LIMIT
 
 TIME_TEXT = "yyyy-MM-dd HH:mm:ss"
 
@@ -39,6 +39,12 @@ def detect_anomalies(spark: SparkSession, cleaned: DataFrame, model: AnomalyMode
     return scored_projection(anomaly_columns(spark, filled, model), keep)
 
 
+def rule_flags(cleaned: DataFrame, descent: float = DESCENT_LIMIT, floor: float = FLOOR_ALTITUDE,
+               speed: float = SPEED_LIMIT) -> DataFrame:
+    """Add ``rule_based_anomaly`` after zero-filling missing features; works without a model."""
+    return impute_features(cleaned).withColumn("rule_based_anomaly", rule_flag(descent, floor, speed))
+
+
 def is_alert():
     return F.col("is_anomaly") | F.col("rule_based_anomaly")
 

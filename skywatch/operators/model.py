@@ -6,7 +6,7 @@ from dataclasses import dataclass, field
 
 import pandas as pd
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -148,16 +148,17 @@ _PARAMS_SCHEMA = T.StructType([
 
 
 def save_model(spark: SparkSession, model: AnomalyModel, path: str) -> None:
-    """Write scaler, node and parameter tables; the parameter table is written last.
+    """Write scaler, node and parameter tables under a new ``path``; parameters go last.
 
-    Loading needs all three, so a write cut short leaves no usable model.
+    Loading needs all three, so a write cut short leaves no usable model.  An
+    existing model at ``path`` is never replaced: pick a new folder per version.
     """
-    scaler_table(spark, model).coalesce(1).write.mode("overwrite").parquet(f"{path}/scaler")
-    node_table(spark, model).coalesce(1).write.mode("overwrite").parquet(f"{path}/nodes")
+    scaler_table(spark, model).coalesce(1).write.mode("errorifexists").parquet(f"{path}/scaler")
+    node_table(spark, model).coalesce(1).write.mode("errorifexists").parquet(f"{path}/nodes")
     spark.createDataFrame(
         [(model.trees, model.sample_size, model.contamination, model.seed, model.training_rows,
           model.offset, list(model.features))], _PARAMS_SCHEMA
-    ).coalesce(1).write.mode("overwrite").parquet(f"{path}/parameters")
+    ).coalesce(1).write.mode("errorifexists").parquet(f"{path}/parameters")
 
 
 def load_model(spark: SparkSession, path: str) -> AnomalyModel | None:

@@ -192,6 +192,16 @@ def search_patterns(refreshes: DataFrame) -> DataFrame:
             .filter(F.col("_all") | valid_pattern(F.col("_pattern"))))
 
 
+def matching_country(rows: DataFrame, pattern: str | None) -> DataFrame:
+    """Rows whose country matches one search text (case-insensitive Java regex, anywhere).
+
+    An empty or missing text keeps every row; a null country never matches.
+    """
+    if not pattern:
+        return rows
+    return rows.filter(F.coalesce(F.col("origin_country").rlike("(?iu)" + pattern), F.lit(False)))
+
+
 def search_country(refreshes: DataFrame, recent: DataFrame) -> DataFrame:
     """Each refresh's recent rows whose country matches its search text anywhere."""
     patterns = search_patterns(refreshes).select("refresh_id", "_pattern", "_all")

@@ -5,10 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skywatch.functions.columns import rule_flag
 from skywatch.operators import anomaly, model as modeling, scaler as scaling, training
-from skywatch.operators import forest
-from skywatch.operators.cleaning import impute_features
 from skywatch.plans.telemetry import cleaned_messages
 from skywatch.schema import BASELINE_MAX_CALLS, BASELINE_TARGET, FEATURES, STATE_COLUMNS
 from skywatch.session import use_utc, work_folder

@@ -21,7 +21,6 @@ from skywatch.streaming.country import start_country_table
 from skywatch.streaming.ingest import cleaned_stream, start_ingest
 from skywatch.streaming.pipeline import OutputLayout, await_all, start_pipeline
 from skywatch.streaming.scoring import start_scoring
-from skywatch.streaming.windows import start_window_series
 
 DRAIN = "available-now"
 MESSAGES_FILE = f"{tables.POSITION_MESSAGES}.parquet"

@@ -6,10 +6,8 @@ Each job reads the landed tables under ``folder`` and returns a lazy DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from skywatch.functions.columns import rule_flag
-from skywatch.operators import cleaning, traffic
+from skywatch.operators import anomaly, cleaning, traffic
 from skywatch.session import use_utc
 from skywatch.sources import tables
 from skywatch.sources.messages import parse_messages
@@ -66,8 +64,8 @@ def impute_features_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def rule_flags_job(spark: SparkSession, folder: str) -> DataFrame:
     """Safety-rule flag of every cleaned message (features zero-filled first)."""
-    filled = cleaning.impute_features(cleaned_messages(spark, folder))
-    return filled.select("topic_partition", "topic_offset", rule_flag().alias("rule_based_anomaly"))
+    flagged = anomaly.rule_flags(cleaned_messages(spark, folder))
+    return flagged.select("topic_partition", "topic_offset", "rule_based_anomaly")
 
 
 def approx_distinct_aircraft_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -42,6 +42,14 @@ def read_window_stats(spark: SparkSession, path: str) -> DataFrame:
     return read_json_lines(spark, path, WINDOW_STATS_SCHEMA)
 
 
+def union_batches(*frames: DataFrame) -> DataFrame:
+    """Bag union by column name: duplicates kept, columns missing on one side null."""
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.unionByName(frame, allowMissingColumns=True)
+    return out
+
+
 def traffic_trend(windows: DataFrame) -> DataFrame:
     """Flight count and mean vertical rate by ascending window start; gaps stay gaps."""
     return windows.select("window_start", "flight_count", "avg_vertical_rate").orderBy("window_start")

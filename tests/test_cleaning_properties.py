@@ -6,7 +6,6 @@ import math
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from skywatch.functions.columns import rule_flag
 from skywatch.operators.cleaning import clean_states, impute_features

@@ -121,3 +121,11 @@ def test_view_jobs_on_the_small_tables(spark, sf0001):
     feed = monitor_jobs.flagged_feed_job(spark, sf0001).collect()
     assert all(r["is_anomaly"] or r["rule_based_anomaly"] for r in feed)
     assert [r["feed_position"] for r in feed] == list(range(1, len(feed) + 1))
+
+
+def test_single_pattern_search_and_bag_union(spark):
+    rows = cleaned_frame(spark, [(0, 0, "Saint Orlé", "A", 1.0, 1.0), (1, 0, None, "B", 1.0, 1.0)])
+    assert monitor.matching_country(rows, "ORLÉ").count() == 1
+    assert monitor.matching_country(rows, "").count() == 2
+    both = stored.union_batches(rows.select("topic_offset", "callsign"), rows.select("topic_offset"))
+    assert both.count() == 4 and both.filter(F.col("callsign").isNull()).count() == 2
