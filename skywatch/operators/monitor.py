@@ -36,11 +36,17 @@ def batch_timeline(cleaned: DataFrame) -> DataFrame:
     return materialize(numbered)
 
 
-def refresh_batches(refreshes: DataFrame, timeline: DataFrame, batches: int = RECENT_BATCHES) -> DataFrame:
-    """(refresh_id, batch_seq) for the ``batches`` newest batches at or before each refresh."""
-    anchored = ordered.as_of_position(
+def refresh_anchors(refreshes: DataFrame, timeline: DataFrame) -> DataFrame:
+    """Each refresh with ``newest_seq``: the number of its newest batch (0 before any batch)."""
+    return ordered.as_of_position(
         refreshes.select("refresh_id", "refreshed_at"), "refreshed_at", timeline, "processing_time",
         "batch_seq", ordered.time_bucket, "newest_seq")
+
+
+def refresh_batches(refreshes: DataFrame, timeline: DataFrame, batches: int = RECENT_BATCHES,
+                    anchors: DataFrame | None = None) -> DataFrame:
+    """(refresh_id, batch_seq) for the ``batches`` newest batches at or before each refresh."""
+    anchored = anchors if anchors is not None else refresh_anchors(refreshes, timeline)
     return (anchored.filter(F.col("newest_seq") > 0)
             .select("refresh_id", "refreshed_at", "newest_seq", F.explode(F.sequence(
                 F.greatest(F.col("newest_seq") - (batches - 1), F.lit(1)), F.col("newest_seq")))
@@ -84,18 +90,16 @@ def dashboard_kpis(refreshes: DataFrame, cleaned: DataFrame, scored: DataFrame)
                       .withColumn("anomalies", F.coalesce("anomalies", F.lit(0))))
     cumulative = ordered.running_total(with_anomalies, "anomalies", ["processing_time"],
                                        ordered.time_bucket("processing_time"), "anomalies_to_date")
-    pairs = refresh_batches(refreshes, timeline)
+    anchors = materialize(refresh_anchors(refreshes, timeline))
+    pairs = refresh_batches(refreshes, timeline, anchors=anchors)
     recent = (pairs.join(timeline, "batch_seq")
               .groupBy("refresh_id")
               .agg(F.sum("rows").alias("flights"), F.sum("alt_sum").alias("alt_sum"),
                    F.sum("alt_n").alias("alt_n"), F.sum("vel_sum").alias("vel_sum"),
-                   F.sum("vel_n").alias("vel_n"), F.max("newest_seq").alias("newest_seq")))
-    anchored = ordered.as_of_position(
-        refreshes.select("refresh_id", "refreshed_at"), "refreshed_at", timeline, "processing_time",
-        "batch_seq", ordered.time_bucket, "anchor_seq")
-    to_date = cumulative.select(F.col("batch_seq").alias("anchor_seq"), "anomalies_to_date")
-    return (anchored.join(recent, "refresh_id", "left")
-            .join(to_date, "anchor_seq", "left")
+                   F.sum("vel_n").alias("vel_n")))
+    to_date = cumulative.select(F.col("batch_seq").alias("newest_seq"), "anomalies_to_date")
+    return (anchors.join(recent, "refresh_id", "left")
+            .join(to_date, "newest_seq", "left")
             .select("refresh_id", "refreshed_at",
                     F.coalesce("flights", F.lit(0)).cast("bigint").alias("flights"),
                     F.coalesce("anomalies_to_date", F.lit(0)).cast("bigint").alias("anomalies"),

@@ -39,12 +39,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     On a cluster this must be set to storage every executor can reach.  Only a
     local session without the setting gets a fresh folder of its own.
     """
+    jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
+    if jdir.isDefined():
+        return jdir.get().rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        if jdir.isDefined():
-            configured = jdir.get()
     if configured:
+        spark.sparkContext.setCheckpointDir(configured)
         return configured.rstrip("/")
     master = spark.sparkContext.master
     if not master.startswith("local"):
