@@ -97,3 +97,48 @@ def test_replayed_scoring_batch_replaces_its_rows(spark, tmp_path):
     scored = stored.read_scored(spark, out)
     assert scored.count() == 4
     assert scored.filter(F.col("anomaly_score").isNull()).count() == 0
+
+
+def test_country_table_grows_and_ends_equal_to_the_batch_ranking(spark, tmp_path):
+    from skywatch.operators.traffic import country_stats, rank_countries
+    from skywatch.streaming.country import start_country_table
+
+    source = tmp_path / "landed"
+    source.mkdir()
+    write_batches(str(source))
+    emitted = []
+
+    def keep(ranked, batch_id):
+        emitted.append([tuple(r) for r in ranked.collect()])
+
+    stream = landed_message_stream(spark, str(source), max_files_per_trigger=1)
+    q = start_country_table(cleaned_stream(stream), str(tmp_path / "ck"), trigger="available-now",
+                            on_trigger=keep)
+    await_all(spark, [q])
+    assert len(emitted) == len(BATCHES)
+    counts = [rows[0][2] for rows in emitted]
+    assert counts == sorted(counts) and counts[-1] == 9
+    expected = [tuple(r) for r in rank_countries(country_stats(
+        cleaned_stream(spark.read.parquet(str(source))))).collect()]
+    assert emitted[-1] == expected
+
+
+def test_await_all_surfaces_a_failed_query(spark, tmp_path):
+    import pytest
+    from pyspark.errors import StreamingQueryException
+
+    source = tmp_path / "landed"
+    source.mkdir()
+    write_batches(str(source), only={0})
+
+    def explode(batch, batch_id):
+        raise RuntimeError("made-up failure for the test")
+
+    failing = (cleaned_stream(landed_message_stream(spark, str(source))).writeStream
+               .foreachBatch(explode).option("checkpointLocation", str(tmp_path / "ck1"))
+               .trigger(availableNow=True).start())
+    healthy = start_ingest(landed_message_stream(spark, str(source)), str(tmp_path / "out"),
+                           str(tmp_path / "ck2"), "available-now")
+    with pytest.raises(StreamingQueryException):
+        await_all(spark, [failing, healthy])
+    assert not failing.isActive and not healthy.isActive
