@@ -1,4 +1,4 @@
-"""DuckDB SQL stating what the deterministic jobs return.
+"""DuckDB statements of what the deterministic jobs return.
 
 Each constant is a complete query over the landed tables registered as views
 under their own names (``position_messages``, ``api_snapshots``,

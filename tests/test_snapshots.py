@@ -3,7 +3,7 @@
 import pytest
 
 from skywatch.plans import models
-from skywatch.plans import reference_sql as sql
+from skywatch.plans import expected_sql as sql
 from tests.oracle import assert_same_rows
 
 CASES = [
@@ -21,6 +21,6 @@ CASES = [
 
 @pytest.mark.parametrize("job,statement", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_matches_reference_sql(spark, request, which, job, statement):
+def test_matches_expected_sql(spark, request, which, job, statement):
     folder = request.getfixturevalue(which)
     assert assert_same_rows(job(spark, folder), folder, statement) > 0
