@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -112,10 +113,18 @@ def anomaly_columns(spark: SparkSession, df: DataFrame, model: AnomalyModel) ->
 
 
 def node_table(spark: SparkSession, model: AnomalyModel) -> DataFrame:
-    rows = [(int(t), int(v), None if pd.isna(f) else int(f), None if pd.isna(h) else float(h), int(s))
-            for t, v, f, h, s in model.nodes[["tree", "node", "feature", "threshold", "size"]]
-            .itertuples(index=False, name=None)]
-    return spark.createDataFrame(rows, forest.NODE_SCHEMA)
+    """The node table as a DataFrame, handed over as one Arrow table."""
+    nodes = model.nodes
+    table = pa.table({
+        "tree": pa.array(nodes["tree"].to_numpy(dtype="int32")),
+        "node": pa.array(nodes["node"].to_numpy(dtype="int32")),
+        "feature": pa.array(nodes["feature"].astype("Int32").to_numpy(dtype="float64", na_value=float("nan")),
+                            mask=nodes["feature"].isna().to_numpy()).cast(pa.int32()),
+        "threshold": pa.array(nodes["threshold"].to_numpy(dtype="float64"), mask=nodes["threshold"].isna().to_numpy()),
+        "size": pa.array(nodes["size"].to_numpy(dtype="int32")),
+    })
+    return spark.createDataFrame(table).select(
+        *[F.col(f.name).cast(f.dataType).alias(f.name) for f in forest.NODE_SCHEMA.fields])
 
 
 def scaler_table(spark: SparkSession, model: AnomalyModel) -> DataFrame:

@@ -90,7 +90,7 @@ def dashboard_kpis(refreshes: DataFrame, cleaned: DataFrame, scored: DataFrame)
                       .withColumn("anomalies", F.coalesce("anomalies", F.lit(0))))
     cumulative = ordered.running_total(with_anomalies, "anomalies", ["processing_time"],
                                        ordered.time_bucket("processing_time"), "anomalies_to_date")
-    anchors = materialize(refresh_anchors(refreshes, timeline))
+    anchors = refresh_anchors(refreshes, timeline)
     pairs = refresh_batches(refreshes, timeline, anchors=anchors)
     recent = (pairs.join(timeline, "batch_seq")
               .groupBy("refresh_id")

@@ -57,23 +57,21 @@ def start_pipeline(spark: SparkSession, source: Callable[[], DataFrame], layout:
     return queries
 
 
-def await_all(spark: SparkSession, queries: list[StreamingQuery]) -> None:
-    """Wait until every query stops; re-raise the first failure of any of them."""
-    pending = list(queries)
+def await_all(spark: SparkSession, queries: list[StreamingQuery], poll_seconds: float = 1.0) -> None:
+    """Wait until every query in ``queries`` stops; re-raise the first failure among them.
+
+    Only these queries are watched (other queries of the session, and their past
+    failures, do not count).  On a failure the remaining queries are stopped.
+    """
+    pending = [q for q in queries if q is not None]
     while pending:
-        try:
-            spark.streams.awaitAnyTermination()
-        except Exception:
-            for other in pending:
-                if other.isActive:
-                    other.stop()
-            raise
-        spark.streams.resetTerminated()
         for q in list(pending):
-            if not q.isActive:
-                pending.remove(q)
-                error = q.exception()
-                if error is not None:
-                    for other in pending:
+            try:
+                finished = q.awaitTermination(poll_seconds)
+            except Exception:
+                for other in pending:
+                    if other is not q and other.isActive:
                         other.stop()
-                    raise error
+                raise
+            if finished:
+                pending.remove(q)
