@@ -63,10 +63,13 @@ def work_folder(spark: SparkSession, name: str) -> str:
 
 
 def materialize(df):
-    """Write a small, reused table to the shared checkpoint folder and read it from there.
+    """Write a small, reused table under the shared checkpoint folder and read it back.
 
     Used for per-batch and per-refresh tables that ordered scans read more than
-    once; it cuts the lineage, so their (expensive) inputs run once.
+    once: their (expensive) inputs run once, and the lineage is cut.  One write
+    job, unlike ``checkpoint()``, which recomputes its input to write it.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{work_folder(spark, 'table')}/data"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
