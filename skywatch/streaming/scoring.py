@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skywatch.functions.columns import batch_number
-from skywatch.operators.anomaly import alert_rows, detect_anomalies
+from skywatch.operators.anomaly import alert_counts, alert_rows, detect_anomalies
 from skywatch.operators.model import AnomalyModel
 from skywatch.streaming.common import with_trigger
 
@@ -17,6 +17,21 @@ def broker_batch_id(processing_time: str = "processing_time"):
     return batch_number(F.col(processing_time) - F.expr("INTERVAL 1 SECOND"))
 
 
+def report_alerts(scored: DataFrame, show_rows: int = 50) -> int:
+    """Print, per broker batch with alerts, its id and alert count, then the flagged rows.
+
+    Batches without alerts print nothing; at most ``show_rows`` flagged rows are
+    shown.  Only the per-batch counts reach the driver.
+    """
+    flagged = alert_rows(scored)
+    counts = alert_counts(scored).orderBy("batch_id").collect()
+    for row in counts:
+        print(f"alerts in batch {row['batch_id']}: {row['alerts']} flights")
+    if counts:
+        flagged.orderBy("batch_id", "topic_partition", "topic_offset").show(show_rows, truncate=False)
+    return sum(r["alerts"] for r in counts)
+
+
 def write_scored_batch(spark: SparkSession, batch: DataFrame, epoch: int, model: AnomalyModel,
                        path: str, show_rows: int = 50) -> int:
     """Score one micro-batch and replace its own partitions under ``path``.
@@ -24,7 +39,7 @@ def write_scored_batch(spark: SparkSession, batch: DataFrame, epoch: int, model:
     Output is partitioned by broker batch (``batch_id``) and, below it, by the
     micro-batch (``epoch``): a replayed micro-batch overwrites exactly what it
     wrote before, and a broker batch split across micro-batches keeps both parts.
-    Prints the flagged rows (at most ``show_rows``) with the batch id and count.
+    Prints each broker batch's alert count and the flagged rows (see ``report_alerts``).
     Returns the number of scored rows; an empty batch writes nothing.
     """
     scored = (detect_anomalies(spark, batch.withColumn("batch_id", broker_batch_id()), model,
@@ -40,11 +55,7 @@ def write_scored_batch(spark: SparkSession, batch: DataFrame, epoch: int, model:
                                            "batch_id", "topic_partition", "topic_offset")
         (spread.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id", "epoch").json(path))
-        flagged = alert_rows(scored).drop("epoch")
-        alerts = flagged.count()
-        if alerts:
-            print(f"anomalies detected in micro-batch {epoch}: {alerts} flights")
-            flagged.show(show_rows, truncate=False)
+        report_alerts(scored.drop("epoch"), show_rows)
         return n
     finally:
         scored.unpersist()

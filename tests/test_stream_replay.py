@@ -142,3 +142,16 @@ def test_await_all_surfaces_a_failed_query(spark, tmp_path):
     with pytest.raises(StreamingQueryException):
         await_all(spark, [failing, healthy])
     assert not failing.isActive and not healthy.isActive
+
+
+def test_alert_report_prints_counts_per_batch_and_nothing_without_alerts(spark, capsys):
+    from skywatch.streaming.scoring import report_alerts
+
+    rows = [(5, 0, 1, True, False), (5, 0, 2, False, True), (5, 0, 3, False, False), (6, 0, 4, False, False)]
+    scored = spark.createDataFrame(rows, "batch_id long, topic_partition int, topic_offset long, "
+                                         "is_anomaly boolean, rule_based_anomaly boolean")
+    assert report_alerts(scored) == 2
+    out = capsys.readouterr().out
+    assert "alerts in batch 5: 2 flights" in out and "batch 6" not in out
+    assert report_alerts(scored.filter("batch_id = 6")) == 0
+    assert capsys.readouterr().out == ""
