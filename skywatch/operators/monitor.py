@@ -103,8 +103,8 @@ def dashboard_kpis(refreshes: DataFrame, cleaned: DataFrame, scored: DataFrame)
             .select("refresh_id", "refreshed_at",
                     F.coalesce("flights", F.lit(0)).cast("bigint").alias("flights"),
                     F.coalesce("anomalies_to_date", F.lit(0)).cast("bigint").alias("anomalies"),
-                    F.coalesce(F.col("alt_sum") / F.col("alt_n"), F.lit(0.0)).alias("alt"),
-                    F.coalesce(F.col("vel_sum") / F.col("vel_n"), F.lit(0.0)).alias("vel")))
+                    F.coalesce(F.try_divide("alt_sum", "alt_n"), F.lit(0.0)).alias("alt"),
+                    F.coalesce(F.try_divide("vel_sum", "vel_n"), F.lit(0.0)).alias("vel")))
 
 
 def kpi_deltas(kpis: DataFrame) -> DataFrame:

@@ -129,3 +129,13 @@ def test_single_pattern_search_and_bag_union(spark):
     assert monitor.matching_country(rows, "").count() == 2
     both = stored.union_batches(rows.select("topic_offset", "callsign"), rows.select("topic_offset"))
     assert both.count() == 4 and both.filter(F.col("callsign").isNull()).count() == 2
+
+
+def test_kpis_without_any_speed_give_zero(spark):
+    cleaned = cleaned_frame(spark, [(0, 0, "C", "F", 100.0, None), (1, 0, "C", "F", 300.0, None)])
+    scored = (cleaned.withColumn("is_anomaly", F.lit(False)).withColumn("rule_based_anomaly", F.lit(False))
+              .withColumn("processing_time", F.date_format("processing_time", "yyyy-MM-dd HH:mm:ss")))
+    refreshes = refreshes_frame(spark, [(1, 5, None), (2, -5, None)])
+    got = {r["refresh_id"]: (r["flights"], r["anomalies"], r["alt"], r["vel"])
+           for r in monitor.dashboard_kpis(refreshes, cleaned, scored).collect()}
+    assert got == {1: (2, 0, 200.0, 0.0), 2: (0, 0, 0.0, 0.0)}
