@@ -77,10 +77,22 @@ def valid_pattern(pattern: str | Column) -> Column:
     return compiled.isNotNull()
 
 
+# Epoch seconds of 0001-01-01 and 9999-12-31 23:59:59 UTC: the range a timestamp holds.
+FIRST_EPOCH_SECOND = -62135596800
+LAST_EPOCH_SECOND = 253402300799
+
+
+def epoch_timestamp(seconds: str | Column) -> Column:
+    """Epoch seconds as a timestamp; values no timestamp can hold become null instead of failing."""
+    s = col(seconds)
+    return F.when(s.between(FIRST_EPOCH_SECOND, LAST_EPOCH_SECOND), F.timestamp_seconds(s))
+
+
 def round_half_up(c: str | Column, places: int = 2) -> Column:
     """Round half away from zero on the decimal value, not on binary noise.
 
     A mean such as 155.685 may come out of double arithmetic as
     155.68499999999998; snapping to 10 decimals first lets the half round up.
     """
-    return F.round(col(c).cast("decimal(28,10)"), places).cast("double")
+    exact = F.round(col(c).try_cast("decimal(28,10)"), places).cast("double")
+    return F.coalesce(exact, F.round(col(c), places))

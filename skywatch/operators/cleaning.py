@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skywatch.functions.columns import batch_end, present, trim_spaces
+from skywatch.functions.columns import batch_end, epoch_timestamp, present, trim_spaces
 from skywatch.schema import FEATURES
 
 
@@ -52,7 +52,7 @@ def clean_states(states: DataFrame, clock: Column | None = None) -> DataFrame:
 
 def with_event_time(states: DataFrame) -> DataFrame:
     """Epoch-second ``timestamp`` as a UTC ``event_time`` timestamp."""
-    return states.withColumn("event_time", F.timestamp_seconds("timestamp"))
+    return states.withColumn("event_time", epoch_timestamp("timestamp"))
 
 
 def impute_features(states: DataFrame, value: float = 0.0) -> DataFrame:

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skywatch.functions.columns import low_airborne, overspeed, round_half_up, steep_descent
+from skywatch.functions.columns import (epoch_timestamp, low_airborne, overspeed, round_half_up,
+                                        steep_descent)
 from skywatch.operators.cleaning import impute_features
 from skywatch.schema import WINDOW_SECONDS
 
@@ -41,7 +42,7 @@ def rank_countries(stats: DataFrame, n: int | None = None) -> DataFrame:
 def window_start_of(timestamp: str = "timestamp", seconds: int = WINDOW_SECONDS):
     """Start of the tumbling window holding an epoch-second time, as a timestamp."""
     t = F.col(timestamp)
-    return F.timestamp_seconds(t - F.pmod(t, F.lit(seconds)))
+    return epoch_timestamp(t - F.pmod(t, F.lit(seconds)))
 
 
 def window_stats(cleaned: DataFrame, seconds: int = WINDOW_SECONDS) -> DataFrame:
@@ -51,7 +52,7 @@ def window_stats(cleaned: DataFrame, seconds: int = WINDOW_SECONDS) -> DataFrame
     timestamp are left out and empty windows are absent.  This is the batch form;
     the streaming job adds a watermark.
     """
-    return (cleaned.filter(F.col("timestamp").isNotNull())
+    return (cleaned.filter(epoch_timestamp("timestamp").isNotNull())
             .groupBy(window_start_of("timestamp", seconds).alias("window_start"))
             .agg(F.count("icao24").alias("flight_count"),
                  round_half_up(F.avg("vertical_rate")).alias("avg_vertical_rate"))

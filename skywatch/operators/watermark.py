@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skywatch.functions import ordered
-from skywatch.functions.columns import round_half_up
+from skywatch.functions.columns import epoch_timestamp, round_half_up
 from skywatch.operators.traffic import window_start_of
 from skywatch.session import materialize
 from skywatch.schema import ALLOWED_LATENESS_SECONDS, WINDOW_SECONDS
@@ -26,7 +26,7 @@ def watermarked_rows(cleaned: DataFrame, lateness: int = ALLOWED_LATENESS_SECOND
     ``processing_time`` identifies the batch.  ``watermark`` is null for rows of
     the first batch; ``late`` marks rows the stream drops.
     """
-    timed = (cleaned.filter(F.col("timestamp").isNotNull())
+    timed = (cleaned.filter(epoch_timestamp("timestamp").isNotNull())
              .withColumn("window_start", window_start_of("timestamp", size)))
     per_batch = materialize(timed.groupBy("processing_time").agg(F.max("timestamp").alias("_max_t")))
     marks = ordered.running_max_before(per_batch, "_max_t", ["processing_time"],
@@ -35,7 +35,7 @@ def watermarked_rows(cleaned: DataFrame, lateness: int = ALLOWED_LATENESS_SECOND
                          F.timestamp_seconds(F.col("_seen") - lateness).alias("watermark"))
     window_end = F.col("window_start") + F.make_interval(secs=F.lit(size))
     return (timed.join(marks, "processing_time")
-            .withColumn("event_time", F.timestamp_seconds("timestamp"))
+            .withColumn("event_time", epoch_timestamp("timestamp"))
             .withColumn("late", F.coalesce(window_end <= F.col("watermark"), F.lit(False))))
 
 

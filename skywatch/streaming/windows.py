@@ -17,7 +17,7 @@ def watermarked_window_stats(cleaned: DataFrame, size: str = "2 minutes", latene
     Late rows for a window the watermark has passed are dropped; rows without a
     timestamp never reach a window.
     """
-    timed = with_event_time(cleaned.filter(F.col("timestamp").isNotNull()))
+    timed = with_event_time(cleaned).filter(F.col("event_time").isNotNull())
     return (timed.withWatermark("event_time", lateness)
             .groupBy(F.window("event_time", size))
             .agg(F.count("icao24").alias("flight_count"),

@@ -136,3 +136,13 @@ def test_latest_per_aircraft_null_timestamps_last_and_null_id_one_group(spark):
         .withColumn("fetched_at", F.timestamp_seconds("snapshot_id"))
     got = {r["icao24"]: (r["snapshot_id"], r["timestamp"]) for r in training.latest_per_aircraft(df).collect()}
     assert got == {"a": (3, 10), None: (2, 7)}
+
+
+def test_impossible_event_times_count_as_missing(spark):
+    from skywatch.operators.traffic import window_stats
+
+    payloads = [message(timestamp=10 ** 15), message(timestamp=1775973600)]
+    cleaned = cleaning.clean_states(parse_messages(messages_frame(spark, payloads),
+                                                   carry=("topic_partition", "topic_offset", "broker_time")))
+    windows = window_stats(cleaned).collect()
+    assert [(w["flight_count"]) for w in windows] == [1]
