@@ -19,7 +19,7 @@ from skywatch.sources import stored, tables
 from skywatch.sources.messages import landed_message_stream
 from skywatch.streaming.country import start_country_table
 from skywatch.streaming.ingest import cleaned_stream, start_ingest
-from skywatch.streaming.pipeline import OutputLayout, await_all, start_pipeline
+from skywatch.streaming.pipeline import OutputLayout, await_all, start_alerts, start_pipeline
 from skywatch.streaming.scoring import start_scoring
 
 DRAIN = "available-now"
@@ -81,6 +81,7 @@ def score_position_stream_job(spark: SparkSession, folder: str) -> DataFrame:
                       layout.checkpoint("scoring"), DRAIN)
     if q is not None:
         await_all(spark, [q])
+        await_all(spark, [start_alerts(spark, layout, DRAIN)])
     return stored.read_scored(spark, layout.scored)
 
 
@@ -106,8 +107,10 @@ def _run_pipeline(spark: SparkSession, folder: str, with_model: bool = True) ->
     use_utc(spark)
     model = _stored_model(spark, folder) if with_model else None
     layout = _layout(spark, "monitor")
-    queries = start_pipeline(spark, lambda: message_stream(spark, folder), layout, model, DRAIN)
+    queries = start_pipeline(spark, lambda: message_stream(spark, folder), layout, model, DRAIN, alerts=False)
     await_all(spark, queries)
+    if model is not None:
+        await_all(spark, [start_alerts(spark, layout, DRAIN)])
     return layout
 
 

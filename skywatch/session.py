@@ -73,3 +73,10 @@ def materialize(df):
     path = f"{work_folder(spark, 'table')}/data"
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def ensure_folder(spark: SparkSession, path: str) -> None:
+    """Create ``path`` (and parents) on its file system if it is missing."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(hadoop_path)

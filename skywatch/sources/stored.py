@@ -14,11 +14,12 @@ from pyspark.sql import types as T
 from skywatch.schema import CLEANED_SCHEMA, SCORED_SCHEMA, WINDOW_STATS_SCHEMA
 
 SCORED_STORED_SCHEMA = T.StructType(
-    list(SCORED_SCHEMA.fields)
-    + [T.StructField("batch_id", T.LongType(), True), T.StructField("epoch", T.LongType(), True)])
+    list(SCORED_SCHEMA.fields) + [T.StructField("batch_id", T.LongType(), True)])
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read stored JSON lines; a folder written by a streaming file sink is read
+    through its commit log, so only committed files count."""
     try:
         return (spark.read.schema(schema).option("mode", "DROPMALFORMED")
                 .option("basePath", path).json(path))

@@ -1,4 +1,12 @@
-"""Scoring stream: score each micro-batch, store it idempotently, report its alerts."""
+"""Scoring stream: score every micro-batch, store it exactly once, report its alerts.
+
+Scored rows go to a file sink partitioned by broker batch (``batch_id``).  The
+sink's commit log makes the folder exactly-once: a micro-batch run again after a
+restart is recognised and not written twice, files of an attempt that did not
+commit are never read, and a broker batch that spans two micro-batches keeps
+both parts.  Alerts are reported by a second, light stream over the stored rows,
+so nothing is scored twice.
+"""
 
 from __future__ import annotations
 
@@ -9,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from skywatch.functions.columns import batch_number
 from skywatch.operators.anomaly import alert_counts, alert_rows, detect_anomalies
 from skywatch.operators.model import AnomalyModel
+from skywatch.sources.stored import SCORED_STORED_SCHEMA
 from skywatch.streaming.common import with_trigger
 
 
@@ -17,6 +26,22 @@ def broker_batch_id(processing_time: str = "processing_time"):
     return batch_number(F.col(processing_time) - F.expr("INTERVAL 1 SECOND"))
 
 
+def scored_stream(spark: SparkSession, cleaned: DataFrame, model: AnomalyModel,
+                  parallelism: int | None = None) -> DataFrame:
+    """Cleaned rows scored by the model and the rules, with their broker ``batch_id``.
+
+    Each micro-batch is first range-partitioned on (batch_id, partition, offset)
+    over ``parallelism`` tasks (the cluster's cores by default): a source with few
+    partitions (a topic with three) still scores on every core, a single busy
+    broker batch is split across tasks, and neighbouring batches share a task,
+    so the sink writes few files per batch.
+    """
+    tasks = parallelism or spark.sparkContext.defaultParallelism
+    keyed = (cleaned.withColumn("batch_id", broker_batch_id())
+             .repartitionByRange(tasks, "batch_id", "topic_partition", "topic_offset"))
+    return detect_anomalies(spark, keyed, model, keep=("batch_id",))
+
+
 def report_alerts(scored: DataFrame, show_rows: int = 50) -> int:
     """Print, per broker batch with alerts, its id and alert count, then the flagged rows.
 
@@ -32,45 +57,29 @@ def report_alerts(scored: DataFrame, show_rows: int = 50) -> int:
     return sum(r["alerts"] for r in counts)
 
 
-def write_scored_batch(spark: SparkSession, batch: DataFrame, epoch: int, model: AnomalyModel,
-                       path: str, show_rows: int = 50) -> int:
-    """Score one micro-batch and replace its own partitions under ``path``.
-
-    Output is partitioned by broker batch (``batch_id``) and, below it, by the
-    micro-batch (``epoch``): a replayed micro-batch overwrites exactly what it
-    wrote before, and a broker batch split across micro-batches keeps both parts.
-    Prints each broker batch's alert count and the flagged rows (see ``report_alerts``).
-    Returns the number of scored rows; an empty batch writes nothing.
-    """
-    scored = (detect_anomalies(spark, batch.withColumn("batch_id", broker_batch_id()), model,
-                               keep=("batch_id",))
-              .withColumn("epoch", F.lit(epoch).cast("bigint")).persist())
-    try:
-        n = scored.count()
-        if n == 0:
-            return 0
-        # Range partitioning keeps neighbouring batches together (few files) and
-        # still splits one dominant batch across tasks.
-        spread = scored.repartitionByRange(spark.sparkContext.defaultParallelism,
-                                           "batch_id", "topic_partition", "topic_offset")
-        (spread.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id", "epoch").json(path))
-        report_alerts(scored.drop("epoch"), show_rows)
-        return n
-    finally:
-        scored.unpersist()
-
-
 def start_scoring(spark: SparkSession, cleaned: DataFrame, model: AnomalyModel | None, path: str,
                   checkpoint: str, trigger: str | None = None,
                   name: str = "anomaly_detection") -> StreamingQuery | None:
-    """Start the scoring stream; without a model nothing is started (returns ``None``)."""
+    """Score the cleaned stream into ``path`` (JSON lines, one folder per ``batch_id``).
+
+    Without a model nothing is started (returns ``None``): neither scores nor rules.
+    """
     if model is None:
         return None
+    writer = (scored_stream(spark, cleaned, model).writeStream.queryName(name).outputMode("append")
+              .format("json").partitionBy("batch_id").option("path", path)
+              .option("checkpointLocation", checkpoint))
+    return with_trigger(writer, trigger).start()
+
+
+def start_alert_report(spark: SparkSession, path: str, checkpoint: str, trigger: str | None = None,
+                       show_rows: int = 50, name: str = "anomaly_alerts") -> StreamingQuery:
+    """Print each new micro-batch of stored scored rows' alerts (see ``report_alerts``)."""
+    stored = spark.readStream.schema(SCORED_STORED_SCHEMA).json(path)
 
-    def process(batch: DataFrame, epoch: int) -> None:
-        write_scored_batch(spark, batch, epoch, model, path)
+    def report(batch: DataFrame, batch_id: int) -> None:
+        report_alerts(batch, show_rows)
 
-    writer = (cleaned.writeStream.queryName(name).outputMode("append").foreachBatch(process)
+    writer = (stored.writeStream.queryName(name).foreachBatch(report)
               .option("checkpointLocation", checkpoint))
     return with_trigger(writer, trigger).start()

@@ -13,7 +13,6 @@ from skywatch.operators.model import fit_model
 from skywatch.sources import stored
 from skywatch.sources.messages import landed_message_stream
 from skywatch.streaming.ingest import cleaned_stream, start_ingest
-from skywatch.streaming.scoring import write_scored_batch
 from skywatch.streaming.windows import start_window_series
 from skywatch.streaming.pipeline import await_all
 from tests.test_forest import states_frame
@@ -84,19 +83,35 @@ def test_ingest_restart_writes_each_row_once(spark, tmp_path):
     assert rows.select("topic_offset").distinct().count() == 9
 
 
-def test_replayed_scoring_batch_replaces_its_rows(spark, tmp_path):
+def test_scoring_stream_is_exactly_once_across_restart_and_replay(spark, tmp_path, capsys):
+    from skywatch.streaming.scoring import start_alert_report, start_scoring
+
     model = fit_model(spark, states_frame(spark, 80), trees=5)
     source = tmp_path / "landed"
     source.mkdir()
-    write_batches(str(source), BATCHES[:2])
-    batch = cleaned_stream(spark.read.parquet(str(source)))
-    out = str(tmp_path / "scored")
-    assert write_scored_batch(spark, batch, 0, model, out) == 4
-    write_scored_batch(spark, batch, 0, model, out)
-    write_scored_batch(spark, batch.filter(F.lit(False)), 1, model, out)
+    write_batches(str(source), only={0, 1})
+    out, ck = str(tmp_path / "scored"), tmp_path / "ck"
+
+    def run():
+        stream = cleaned_stream(landed_message_stream(spark, str(source), max_files_per_trigger=1))
+        await_all(spark, [start_scoring(spark, stream, model, out, str(ck), "available-now")])
+
+    run()
+    assert stored.read_scored(spark, out).count() == 4
+    # Forget the last commit (a file this test's run made) so the restart runs that micro-batch again.
+    last = max(int(n) for n in os.listdir(ck / "commits") if n.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        if (ck / "commits" / name).exists():
+            os.remove(ck / "commits" / name)
+    write_batches(str(source), only={2})
+    run()
     scored = stored.read_scored(spark, out)
-    assert scored.count() == 4
+    assert scored.count() == 5 and scored.select("topic_offset").distinct().count() == 5
     assert scored.filter(F.col("anomaly_score").isNull()).count() == 0
+    assert scored.select("batch_id").distinct().count() == 3
+    await_all(spark, [start_alert_report(spark, out, str(tmp_path / "alerts"), "available-now")])
+    assert start_scoring(spark, cleaned_stream(landed_message_stream(spark, str(source))), None, out,
+                         str(tmp_path / "ck3")) is None
 
 
 def test_country_table_grows_and_ends_equal_to_the_batch_ranking(spark, tmp_path):
@@ -155,3 +170,25 @@ def test_alert_report_prints_counts_per_batch_and_nothing_without_alerts(spark,
     assert "alerts in batch 5: 2 flights" in out and "batch 6" not in out
     assert report_alerts(scored.filter("batch_id = 6")) == 0
     assert capsys.readouterr().out == ""
+
+
+def test_live_pipeline_starts_five_queries_and_stops_cleanly(spark, tmp_path):
+    from skywatch.streaming.pipeline import OutputLayout, start_pipeline
+
+    source = tmp_path / "landed"
+    source.mkdir()
+    write_batches(str(source))
+    model = fit_model(spark, states_frame(spark, 80), trees=5)
+    layout = OutputLayout(root=str(tmp_path / "out"), checkpoints=str(tmp_path / "ck"))
+    queries = start_pipeline(spark, lambda: landed_message_stream(spark, str(source)), layout, model,
+                             trigger="1 second")
+    try:
+        assert len(queries) == 5
+        for q in queries:
+            q.processAllAvailable()
+        assert stored.read_cleaned(spark, layout.cleaned).count() == 9
+        assert stored.read_scored(spark, layout.scored).count() == 9
+    finally:
+        for q in queries:
+            q.stop()
+    assert all(q.exception() is None for q in queries)
