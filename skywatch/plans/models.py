@@ -152,6 +152,15 @@ def train_anomaly_model_job(spark: SparkSession, folder: str) -> DataFrame:
     return m.parameters(spark)
 
 
+def train_on_baseline_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Train on the baseline polls only (800 aircraft or five polls), store the model, return
+    its parameters: the small-start variant of ``train_anomaly_model``."""
+    model_dir = work_folder(spark, "anomaly-model")
+    m = modeling.fit_model(spark, baseline_states(spark, folder))
+    modeling.save_model(spark, m, model_dir)
+    return m.parameters(spark)
+
+
 def training_report_job(spark: SparkSession, folder: str) -> DataFrame:
     """The trained model summarized on its own training set."""
     m = trained_model(spark, folder)
