@@ -73,7 +73,7 @@ def view_refresh(refreshes: DataFrame):
 
 
 def scored_time(scored: DataFrame) -> DataFrame:
-    return scored.withColumn("_pt", F.to_timestamp("processing_time"))
+    return scored.withColumn("_pt", F.try_to_timestamp(F.col("processing_time")))
 
 
 def dashboard_kpis(refreshes: DataFrame, cleaned: DataFrame, scored: DataFrame) -> DataFrame:
@@ -199,11 +199,16 @@ def search_patterns(refreshes: DataFrame) -> DataFrame:
 def matching_country(rows: DataFrame, pattern: str | None) -> DataFrame:
     """Rows whose country matches one search text (case-insensitive Java regex, anywhere).
 
-    An empty or missing text keeps every row; a null country never matches.
+    An empty or missing text keeps every row; a null country never matches; a
+    text that is not a valid expression matches nothing.
     """
     if not pattern:
         return rows
-    return rows.filter(F.coalesce(F.col("origin_country").rlike("(?iu)" + pattern), F.lit(False)))
+    full = "(?iu)" + pattern
+    check = rows.sparkSession.range(1).select(valid_pattern(F.lit(full)).alias("ok")).first()
+    if not check["ok"]:
+        return rows.filter(F.lit(False))
+    return rows.filter(F.coalesce(F.col("origin_country").rlike(full), F.lit(False)))
 
 
 def search_country(refreshes: DataFrame, recent: DataFrame) -> DataFrame:

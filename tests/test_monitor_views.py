@@ -127,6 +127,7 @@ def test_single_pattern_search_and_bag_union(spark):
     rows = cleaned_frame(spark, [(0, 0, "Saint Orlé", "A", 1.0, 1.0), (1, 0, None, "B", 1.0, 1.0)])
     assert monitor.matching_country(rows, "ORLÉ").count() == 1
     assert monitor.matching_country(rows, "").count() == 2
+    assert monitor.matching_country(rows, "(").count() == 0
     both = stored.union_batches(rows.select("topic_offset", "callsign"), rows.select("topic_offset"))
     assert both.count() == 4 and both.filter(F.col("callsign").isNull()).count() == 2
 
