@@ -154,17 +154,22 @@ class ForestArrays:
         return cls(feature, threshold, leaf_value, depth_limit, norm)
 
 
-def raw_score_column(spark: SparkSession, arrays: ForestArrays, z_cols: list[str]) -> Column:
-    """``raw_score`` = -2 ** (-mean path length / c(psi)); lower is more anomalous.
-
-    An iterator pandas UDF: the broadcast arrays are read once per task and every
-    Arrow batch walks all trees in ``depth_limit`` vectorised steps.
-    """
-    shared = spark.sparkContext.broadcast({
+def broadcast_arrays(spark: SparkSession, arrays: ForestArrays):
+    """Ship the node arrays to the executors once (bounded by trees * 2 ** (depth + 1))."""
+    return spark.sparkContext.broadcast({
         "feature": arrays.feature, "threshold": arrays.threshold,
         "leaf_value": arrays.leaf_value, "depth_limit": arrays.depth_limit, "norm": arrays.norm,
     })
 
+
+def raw_score_column(shared, z_cols: list[str]) -> Column:
+    """``raw_score`` = -2 ** (-mean path length / c(psi)); lower is more anomalous.
+
+    ``shared`` is the broadcast of ``broadcast_arrays``.  An iterator pandas UDF:
+    the arrays are read once per task and every Arrow batch walks all trees in
+    ``depth_limit`` vectorised steps.
+    """
+
     @F.pandas_udf("double")
     def raw_score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.Series]:
         import numpy as np

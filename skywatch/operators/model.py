@@ -34,6 +34,7 @@ class AnomalyModel:
     training_rows: int
     features: list[str] = field(default_factory=lambda: list(FEATURES))
     _arrays: forest.ForestArrays | None = None
+    _shared: dict = field(default_factory=dict)
 
     @property
     def arrays(self) -> forest.ForestArrays:
@@ -41,6 +42,13 @@ class AnomalyModel:
             self._arrays = forest.ForestArrays.from_nodes(self.nodes, self.sample_size)
         return self._arrays
 
+    def shared(self, spark: SparkSession):
+        """The node arrays broadcast once per application and reused by every scoring plan."""
+        app = spark.sparkContext.applicationId
+        if app not in self._shared:
+            self._shared[app] = forest.broadcast_arrays(spark, self.arrays)
+        return self._shared[app]
+
     def parameters(self, spark: SparkSession) -> DataFrame:
         return spark.createDataFrame(
             [(self.trees, self.sample_size, self.contamination, self.seed, self.training_rows, self.offset)],
@@ -59,7 +67,7 @@ def prepare_training_rows(states: DataFrame) -> DataFrame:
 def training_scores(spark: SparkSession, train: DataFrame, model: AnomalyModel) -> DataFrame:
     """Training rows with their standardized features and raw forest score."""
     z = scaling.standardize(train, model.scaler)
-    return z.withColumn("raw_score", forest.raw_score_column(spark, model.arrays, Z_COLS))
+    return z.withColumn("raw_score", forest.raw_score_column(model.shared(spark), Z_COLS))
 
 
 def fit_model(spark: SparkSession, states: DataFrame, trees: int = FOREST_TREES,
@@ -107,7 +115,7 @@ def anomaly_columns(spark: SparkSession, df: DataFrame, model: AnomalyModel) ->
     ``df`` must hold the six features without nulls (see ``impute_features``).
     """
     z = scaling.standardize(df, model.scaler)
-    raw = forest.raw_score_column(spark, model.arrays, Z_COLS)
+    raw = forest.raw_score_column(model.shared(spark), Z_COLS)
     scored = z.withColumn("anomaly_score", raw - F.lit(model.offset))
     return scored.withColumn("is_anomaly", F.col("anomaly_score") < 0).drop(*Z_COLS)
 
