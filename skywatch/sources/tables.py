@@ -25,8 +25,10 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spread(spark.read.parquet(table_path(folder, name)))
+def read_table(spark: SparkSession, folder: str, name: str, spread_rows: bool = True) -> DataFrame:
+    """A landed table; ``spread_rows`` spreads a few-split scan over all cores (for payload tables)."""
+    df = spark.read.parquet(table_path(folder, name))
+    return spread(df) if spread_rows else df
 
 
 def position_messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,5 +42,5 @@ def api_snapshots(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dashboard_refreshes(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per refresh of the monitoring view with its search text."""
-    return read_table(spark, folder, DASHBOARD_REFRESHES)
+    """One row per refresh of the monitoring view with its search text (small, not spread)."""
+    return read_table(spark, folder, DASHBOARD_REFRESHES, spread_rows=False)
