@@ -17,11 +17,15 @@ def spread(df: DataFrame) -> DataFrame:
     """Spread a scan over every core when it yields fewer splits than the cluster has.
 
     A large landed table arrives in many splits and is left alone; a small one
-    (e.g. a single row group) would otherwise parse on one core.
+    (e.g. a single row group) would otherwise parse on one core.  Filters are
+    normally pushed below a repartition, which would move the payload parsing
+    back into the few scan tasks; a full Bernoulli sample (fraction 1.0 keeps
+    every row) is an operator filters are not pushed through, so parsing stays
+    on all cores.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+        return df.repartition(cores).sample(fraction=1.0, seed=0)
     return df
 
 
