@@ -25,14 +25,22 @@ def parse_messages(messages: DataFrame, carry: Sequence[str] = ("topic_partition
             .select(*carry, *[F.col(f"_state.{c}").alias(c) for c in STATE_COLUMNS]))
 
 
-def kafka_source_options(servers: str, topic: str) -> dict[str, str]:
-    """Options of the live subscription: latest offsets, tolerant of lost offsets."""
-    return {
+def kafka_source_options(servers: str, topic: str, min_partitions: int | None = None) -> dict[str, str]:
+    """Options of the live subscription: latest offsets, tolerant of lost offsets.
+
+    ``min_partitions`` splits the offset ranges of a topic with few partitions
+    (three, say) into that many tasks, so parsing uses the whole cluster without
+    a shuffle.
+    """
+    options = {
         "kafka.bootstrap.servers": servers,
         "subscribe": topic,
         "startingOffsets": "latest",
         "failOnDataLoss": "false",
     }
+    if min_partitions:
+        options["minPartitions"] = str(min_partitions)
+    return options
 
 
 def kafka_source(spark: SparkSession, servers: str, topic: str) -> DataFrame:
@@ -42,7 +50,8 @@ def kafka_source(spark: SparkSession, servers: str, topic: str) -> DataFrame:
     becomes ``broker_time`` so it cannot clash with the payload's ``timestamp``.
     """
     reader = spark.readStream.format("kafka")
-    for key, value in kafka_source_options(servers, topic).items():
+    cores = spark.sparkContext.defaultParallelism
+    for key, value in kafka_source_options(servers, topic, min_partitions=cores).items():
         reader = reader.option(key, value)
     return as_landed_messages(reader.load())
 

@@ -146,3 +146,20 @@ def test_impossible_event_times_count_as_missing(spark):
                                                    carry=("topic_partition", "topic_offset", "broker_time")))
     windows = window_stats(cleaned).collect()
     assert [(w["flight_count"]) for w in windows] == [1]
+
+
+def test_broker_options():
+    from skywatch.sinks.messages import kafka_sink_options
+    from skywatch.sources.messages import kafka_source_options
+
+    options = kafka_source_options("broker:9092", "positions", min_partitions=24)
+    assert options["startingOffsets"] == "latest" and options["failOnDataLoss"] == "false"
+    assert options["subscribe"] == "positions" and options["minPartitions"] == "24"
+    assert kafka_sink_options("broker:9092") == {"kafka.bootstrap.servers": "broker:9092"}
+
+
+def test_kafka_records_are_unkeyed(spark):
+    from skywatch.sinks.messages import kafka_records
+
+    frame = spark.createDataFrame([(b"{}",)], "payload binary")
+    assert kafka_records(frame, "positions").columns == ["topic", "value"]
