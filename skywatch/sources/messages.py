@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from skywatch.schema import MESSAGE_SCHEMA, STATE_COLUMNS, STATE_SCHEMA
 
@@ -19,10 +20,30 @@ def parse_messages(messages: DataFrame, carry: Sequence[str] = ("topic_partition
     extra members are ignored.  Columns in ``carry`` pass through unchanged.
     Works on batch and streaming DataFrames.
     """
-    state = F.from_json(F.col(payload).cast("string"), STATE_SCHEMA, {"mode": "PERMISSIVE"})
-    return (messages
-            .select(*[F.col(c) for c in carry], state.alias("_state"))
-            .select(*carry, *[F.col(f"_state.{c}").alias(c) for c in STATE_COLUMNS]))
+    text = F.col(payload).cast("string")
+    state = F.from_json(text, STATE_SCHEMA, {"mode": "PERMISSIVE"})
+    parsed = messages.select(*[F.col(c) for c in carry], text.alias("_text"), state.alias("_state"))
+    fields = [string_member(c) if c in STRING_MEMBERS else F.col(f"_state.{c}").alias(c)
+              for c in STATE_COLUMNS]
+    return parsed.select(*carry, *fields)
+
+
+STRING_MEMBERS = [f.name for f in STATE_SCHEMA.fields if isinstance(f.dataType, T.StringType)]
+
+# Text that a JSON number, boolean, object or array becomes when read as a string.
+_NOT_A_STRING = r"(?s)^(-?[0-9][0-9.eE+-]*|true|false|[\[{].*)$"
+
+
+def string_member(name: str):
+    """A string member, null when the payload gave it another JSON type.
+
+    ``from_json`` returns the text of a number or object declared as a string;
+    only for such texts is the raw payload checked for a quoted value, so the
+    extra regular expression runs on few rows.
+    """
+    value = F.col(f"_state.{name}")
+    quoted = F.col("_text").rlike(r'"' + name + r'"\s*:\s*"')
+    return F.when(value.rlike(_NOT_A_STRING) & ~quoted, F.lit(None)).otherwise(value).alias(name)
 
 
 def kafka_source_options(servers: str, topic: str, min_partitions: int | None = None) -> dict[str, str]:

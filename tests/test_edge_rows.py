@@ -84,6 +84,16 @@ def test_parse_keeps_bad_payloads_and_nulls_mistyped_members(spark):
     assert labels["callsign"] == "  FL\t" and labels["origin_country"] == " Saint Orlé "
 
 
+def test_string_members_of_another_json_type_are_null(spark):
+    payloads = [message(icao24=123456, callsign="123", origin_country=True),
+                message(callsign={"a": 1}, origin_country=["x"]),
+                message(callsign="true", origin_country="[x]")]
+    rows = parse_messages(messages_frame(spark, payloads)).orderBy("topic_offset").collect()
+    assert (rows[0]["icao24"], rows[0]["callsign"], rows[0]["origin_country"]) == (None, "123", None)
+    assert (rows[1]["callsign"], rows[1]["origin_country"], rows[1]["icao24"]) == (None, None, "abc123")
+    assert (rows[2]["callsign"], rows[2]["origin_country"]) == ("true", "[x]")
+
+
 def test_trimming_removes_spaces_only(spark):
     payloads = [message(callsign="  FL\t "), message(callsign="        "), message(callsign=None),
                 message(origin_country=" Saint Orlé ")]
