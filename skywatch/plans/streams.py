@@ -60,7 +60,7 @@ def country_traffic_stream_job(spark: SparkSession, folder: str) -> DataFrame:
         ranked.write.mode("overwrite").parquet(table_path)
 
     q = start_country_table(cleaned_stream(message_stream(spark, folder)), layout.checkpoint("countries"),
-                            trigger=DRAIN, on_trigger=store)
+                            trigger=DRAIN, on_trigger=store, partitions=spark.sparkContext.defaultParallelism)
     await_all(spark, [q])
     return spark.read.parquet(table_path)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 LIVE_TRIGGER = "10 seconds"
 
 
@@ -10,3 +12,22 @@ def with_trigger(writer, trigger: str | None):
     if trigger == "available-now":
         return writer.trigger(availableNow=True)
     return writer.trigger(processingTime=trigger or LIVE_TRIGGER)
+
+
+@contextmanager
+def state_partitions(spark, partitions: int | None):
+    """Start a stateful query with ``partitions`` state partitions.
+
+    The count is fixed in the checkpoint at the first start; a running table with
+    few keys (countries, open windows) needs far fewer than the session default.
+    """
+    if not partitions:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(partitions))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, previous)

@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from skywatch.operators.traffic import country_stats, rank_countries
-from skywatch.streaming.common import with_trigger
+from skywatch.streaming.common import state_partitions, with_trigger
 
 
 def start_country_table(cleaned: DataFrame, checkpoint: str, rows: int = 30, trigger: str | None = None,
                         on_trigger: Callable[[DataFrame, int], None] | None = None,
-                        name: str = "country_aggregations") -> StreamingQuery:
+                        name: str = "country_aggregations", partitions: int | None = None) -> StreamingQuery:
     """Keep one running row per country (never evicted) and, on every trigger,
     rank the complete table and print its first ``rows`` rows untruncated.
 
@@ -29,4 +29,5 @@ def start_country_table(cleaned: DataFrame, checkpoint: str, rows: int = 30, tri
 
     writer = (country_stats(cleaned).writeStream.queryName(name).outputMode("complete")
               .foreachBatch(emit).option("checkpointLocation", checkpoint))
-    return with_trigger(writer, trigger).start()
+    with state_partitions(cleaned.sparkSession, partitions):
+        return with_trigger(writer, trigger).start()

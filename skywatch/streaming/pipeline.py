@@ -41,18 +41,23 @@ class OutputLayout:
 
 def start_pipeline(spark: SparkSession, source: Callable[[], DataFrame], layout: OutputLayout,
                    model: AnomalyModel | None = None, trigger: str | None = None,
-                   alerts: bool = True) -> list[StreamingQuery]:
+                   alerts: bool = True, state_size: int | None = None) -> list[StreamingQuery]:
     """Start cleaned, country, window and scoring queries, each resuming from its checkpoint.
 
     ``source`` builds a fresh streaming DataFrame of landed-shape messages for
     each query.  Without a model the scoring query is not started.  With
     ``alerts`` a fifth query reports the alerts of newly stored scored rows
     (a drain run rather calls ``start_alerts`` once scoring has finished).
+    ``state_size`` sets the state partitions of the country and window queries
+    at their first start (default: the cluster's cores).
     """
+    state_size = state_size or spark.sparkContext.defaultParallelism
     queries = [
         start_ingest(source(), layout.cleaned, layout.checkpoint("cleaned"), trigger),
-        start_country_table(cleaned_stream(source()), layout.checkpoint("countries"), trigger=trigger),
-        start_window_series(cleaned_stream(source()), layout.windows, layout.checkpoint("windows"), trigger),
+        start_country_table(cleaned_stream(source()), layout.checkpoint("countries"), trigger=trigger,
+                            partitions=state_size),
+        start_window_series(cleaned_stream(source()), layout.windows, layout.checkpoint("windows"), trigger,
+                            partitions=state_size),
     ]
     scoring = start_scoring(spark, cleaned_stream(source()), model, layout.scored,
                             layout.checkpoint("scoring"), trigger)

@@ -128,8 +128,11 @@ def test_country_table_grows_and_ends_equal_to_the_batch_ranking(spark, tmp_path
 
     stream = landed_message_stream(spark, str(source), max_files_per_trigger=1)
     q = start_country_table(cleaned_stream(stream), str(tmp_path / "ck"), trigger="available-now",
-                            on_trigger=keep)
+                            on_trigger=keep, partitions=3)
     await_all(spark, [q])
+    recorded = json.loads(open(tmp_path / "ck" / "offsets" / "0").read().splitlines()[1])
+    assert recorded["conf"]["spark.sql.shuffle.partitions"] == "3"
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
     assert len(emitted) == len(BATCHES)
     counts = [rows[0][2] for rows in emitted]
     assert counts == sorted(counts) and counts[-1] == 9
