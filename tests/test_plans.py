@@ -32,3 +32,16 @@ def test_top_k_views_use_a_distributed_top_k(spark, sf0001):
 def test_rule_hits_stay_in_generated_code(spark, sf0001):
     plan = plan_of(telemetry.rule_hits_by_country_job(spark, sf0001))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_no_job_pairs_every_row_with_every_row(spark, sf0001):
+    from skywatch.plans import streams
+
+    jobs = [telemetry.rank_countries_job, telemetry.window_stats_job, models.collect_baseline_job,
+            models.prepare_training_set_job, models.detect_anomalies_job, monitor.dashboard_kpis_job,
+            monitor.kpi_deltas_job, monitor.mark_flagged_job, monitor.search_country_job,
+            monitor.explore_flights_job, monitor.flagged_feed_job, monitor.top_countries_job,
+            streams.watermark_dropped_rows_job, streams.traffic_windows_stream_job]
+    for job in jobs:
+        plan = plan_of(job(spark, sf0001))
+        assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan, job.__name__
