@@ -73,7 +73,8 @@ def _stored_model(spark: SparkSession, folder: str):
 
 
 def score_position_stream_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Score every micro-batch of the message stream; the stored scored rows."""
+    """Score every micro-batch of the message stream into the scored folder (exactly once,
+    one folder per broker batch), print each batch's alerts, and return the stored rows."""
     use_utc(spark)
     model = _stored_model(spark, folder)
     layout = _layout(spark, "scoring")
