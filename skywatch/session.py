@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(app_name: str = "skywatch", master: str | None = None,
@@ -55,24 +54,28 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def work_folder(spark: SparkSession, name: str) -> str:
-    """A new, unique folder under the shared checkpoint folder for one run."""
-    path = f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
-    return path
+    """A new, unique path under the shared checkpoint folder for one run; writers create it."""
+    return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df):
-    """Write a small, reused table under the shared checkpoint folder and read it back.
+def materialize(df: DataFrame, name: str = "table") -> DataFrame:
+    """Write a reused table under the shared checkpoint folder and read it back.
 
-    Used for per-batch and per-refresh tables that ordered scans read more than
-    once: their (expensive) inputs run once, and the lineage is cut.  One write
-    job, unlike ``checkpoint()``, which recomputes its input to write it.
+    Its inputs run once and the lineage is cut, so a lost executor costs a
+    reread instead of a recomputation.  Shuffle files of the finished write are
+    released at once.  One write job, unlike ``checkpoint()``, which recomputes
+    its input to write it.
     """
     spark = df.sparkSession
-    path = f"{work_folder(spark, 'table')}/data"
-    df.write.parquet(path)
-    return spark.read.parquet(path)
+    path = f"{work_folder(spark, name)}/data"
+    release = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(release, "false")
+    spark.conf.set(release, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(release, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def ensure_folder(spark: SparkSession, path: str) -> None:
