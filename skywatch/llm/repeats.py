@@ -275,7 +275,6 @@ def later_copy(depth: int):
     return (F.coalesce("doc_id", F.lit(-(1 << 63))) != F.col("doc")) & (F.col("n_bytes") >= depth)
 
 
-@F.arrow_udf("string")
 def _whole_characters(kept: pa.Array) -> pa.Array:
     """Text of the bytes, without characters that lost some of theirs."""
     return pa.array([None if b is None else b.decode("utf-8", "ignore") for b in kept.to_pylist()], pa.string())
@@ -292,6 +291,6 @@ def cut_repeats(docs: DataFrame, depth: int = 100) -> DataFrame:
     rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("record"), "doc_id",
                        F.octet_length(text).alias("n_bytes"), F.sha2(text, 256).alias("digest"))
     return (rows.join(texts, "digest").where(~later_copy(depth) & ((F.col("left") > 0) | (F.col("n_bytes") == 0)))
-            .withColumn("cut", _whole_characters("cut"))
+            .withColumn("cut", F.arrow_udf(_whole_characters, "string")("cut"))
             .select(*[F.coalesce("cut", "record.text").alias(c) if c == "text" else F.col("record")[c].alias(c)
                       for c in docs.columns]))
