@@ -239,8 +239,9 @@ def distinct_texts_without_repeats(docs: DataFrame, depth: int = 100) -> DataFra
             .join(texts, _KEY).select(*_KEY, "text", F.explode("near").alias("n"))
             .select(*_KEY, "n.start", "n.digit",
                     F.substring("text", F.col("n.start") + 1, F.col("n.stop") - F.col("n.start")).alias("bytes")))
-    windows = (near.groupBy(F.pmod("digit", F.lit(buckets)).alias("bucket"))
-               .applyInArrow(_compare_windows(depth), "doc long, tie long, start int, stop int, digit long"))
+    windows = materialize(near.groupBy(F.pmod("digit", F.lit(buckets)).alias("bucket"))
+                          .applyInArrow(_compare_windows(depth),
+                                        "doc long, tie long, start int, stop int, digit long"), "windows")
     found = (spans.where("digit is null").unionByName(windows).groupBy(*_KEY)
              .agg(F.collect_list(F.struct("start", "stop")).alias("found")))
     return (texts.join(found, _KEY, "left").select("digest", "doc", "text", "found")
