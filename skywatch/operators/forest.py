@@ -5,9 +5,10 @@ isolates a random subsample of ``psi`` rows by random axis-parallel splits, and
 a row's anomaly score follows from its mean path length over the trees.
 
 * Sampling draws ``psi`` rows per tree as those with the smallest hash of
-  (seed, tree, row key), so the model does not depend on partitioning.  A
+  (seed, tree, row key), so the model does not depend on partitioning.  A row
+  enters only the trees where its hash is small enough to be drawn, and a
   per-partition group limit keeps at most ``psi`` rows per tree before the
-  shuffle.  For very large inputs a hash-drawn pool is cut first.
+  shuffle.
 * Growing runs one ``applyInPandas`` group per tree (``psi`` rows at most).
 * Scoring walks all trees at once with NumPy over Arrow batches, the node table
   broadcast once.  Its size is bounded by trees * (2 ** (depth + 1) - 1).
@@ -26,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skywatch.schema import FOREST_SAMPLE, FOREST_SEED, FOREST_TREES
+from skywatch.session import materialize
 
 NODE_SCHEMA = T.StructType([
     T.StructField("tree", T.IntegerType(), False),
@@ -51,38 +53,40 @@ def max_depth_for(psi: int) -> int:
     return int(math.ceil(math.log2(psi))) if psi > 1 else 0
 
 
-def _uniform(*cols: Column) -> Column:
-    """A uniform draw in [0, 1) from a 64-bit hash of the given columns."""
-    return F.shiftrightunsigned(F.xxhash64(*cols), 11).cast("double") / float(1 << 53)
-
-
 def sample_trees(train: DataFrame, key: str, z_cols: list[str], n: int,
                  trees: int = FOREST_TREES, sample: int = FOREST_SAMPLE,
-                 seed: int = FOREST_SEED, pool_factor: int = 10) -> DataFrame:
+                 seed: int = FOREST_SEED) -> DataFrame:
     """Rows of every tree's subsample: (tree, draw, key, z columns).
 
     ``key`` must identify a training row.  Each tree takes the ``min(sample, n)``
-    rows with the smallest draw.
+    rows with the smallest draw.  Rows are first offered to the trees where their
+    draw is among the lowest ``2 * sample / n`` of all hashes; should a tree get too
+    few that way, the share doubles until it has enough.
     """
     psi = min(sample, n)
     k = F.coalesce(F.col(key).cast("string"), F.lit("\u0000"))
     rows = train.select(k.alias("_key"), *z_cols)
-    pool = pool_factor * trees * psi
-    if n > pool:
-        rows = rows.filter(_uniform(F.lit(seed), F.lit("pool"), F.col("_key")) < F.lit(pool / n))
-    exploded = rows.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(trees - 1))))
-    exploded = exploded.withColumn("_draw", F.xxhash64(F.lit(seed), F.col("tree"), F.col("_key")))
     w = Window.partitionBy("tree").orderBy("_draw", "_key")
-    return (exploded.withColumn("_rn", F.row_number().over(w))
-            .filter(F.col("_rn") <= psi).drop("_rn"))
+    share = 2 * psi / max(n, 1)
+    while True:
+        last = min(2 ** 63 - 1, int(share * 2 ** 64) - 2 ** 63)
+        offered = F.filter(F.sequence(F.lit(0), F.lit(trees - 1)),
+                           lambda tree: F.xxhash64(F.lit(seed), tree, F.col("_key")) <= F.lit(last))
+        drawn = (rows.withColumn("tree", F.explode(offered))
+                 .withColumn("_draw", F.xxhash64(F.lit(seed), F.col("tree"), F.col("_key")))
+                 .withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= psi).drop("_rn"))
+        drawn = materialize(drawn, "tree-samples")
+        if share >= 1 or drawn.count() == trees * psi:
+            return drawn
+        share *= 2
 
 
 def grow_forest(samples: DataFrame, z_cols: list[str], psi: int, seed: int = FOREST_SEED) -> DataFrame:
     """Node table of every tree, grown in one pandas group per tree.
 
     Heap-numbered nodes (root 1, children 2i and 2i + 1); ``x <= threshold`` goes
-    left.  A node is a leaf at depth ceil(log2 psi), at one row, or when all its
-    rows are equal; a leaf has null feature and threshold.
+    left.  A node is a leaf at depth ceil(log2 psi), at one row, or when no
+    feature has room for a threshold between its values; a leaf has null feature and threshold.
     """
     depth_limit = max_depth_for(psi)
     columns = list(z_cols)
@@ -105,7 +109,7 @@ def grow_forest(samples: DataFrame, z_cols: list[str], psi: int, seed: int = FOR
                 continue
             sub = x[idx]
             lo, hi = sub.min(axis=0), sub.max(axis=0)
-            candidates = np.flatnonzero(hi > lo)
+            candidates = np.flatnonzero(np.nextafter(lo, hi) < hi)      # some threshold lies between
             if len(candidates) == 0:
                 out.append((tree, node, None, None, size))
                 continue

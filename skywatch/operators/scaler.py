@@ -11,16 +11,16 @@ from skywatch.schema import FEATURES
 def fit_scaler(train: DataFrame, features: list[str] = FEATURES) -> DataFrame:
     """One row per feature, in model order: mean and population standard deviation.
 
-    A feature whose values are all equal gets scale 1.  A single aggregation pass;
+    A feature whose values are all equal gets scale 1 and that value as its mean.  A single aggregation pass;
     the six rows are produced with ``stack``.
     """
     stats = train.agg(*[e for i, f in enumerate(features)
-                        for e in (F.avg(f).alias(f"m{i}"), F.stddev_pop(f).alias(f"s{i}"))])
+                        for e in (F.when(F.min(f) == F.max(f), F.min(f)).otherwise(F.avg(f)).alias(f"m{i}"),
+                                  F.when(F.min(f) == F.max(f), 1.0).otherwise(F.stddev_pop(f)).alias(f"s{i}"))])
     parts = ", ".join(f"{i}, '{f}', m{i}, s{i}" for i, f in enumerate(features))
     stacked = stats.selectExpr(f"stack({len(features)}, {parts}) AS (position, feature, mean, sd)")
-    return stacked.select(
-        F.col("position").cast("int").alias("position"), "feature", "mean",
-        F.when(F.col("sd") == 0, F.lit(1.0)).otherwise(F.col("sd")).alias("scale"))
+    return stacked.select(F.col("position").cast("int").alias("position"), "feature", "mean",
+                          F.col("sd").alias("scale"))
 
 
 def scaler_values(scaler: DataFrame) -> list[tuple[str, float, float]]:

@@ -19,6 +19,15 @@ from skywatch.session import materialize
 from skywatch.schema import ALLOWED_LATENESS_SECONDS, WINDOW_SECONDS
 
 
+def batch_watermarks(cleaned: DataFrame, lateness: int = ALLOWED_LATENESS_SECONDS) -> DataFrame:
+    """The watermark each batch (``processing_time``) starts with; null for the first."""
+    per_batch = materialize(cleaned.filter(epoch_timestamp("timestamp").isNotNull())
+                            .groupBy("processing_time").agg(F.max("timestamp").alias("_max_t")))
+    marks = ordered.running_max_before(per_batch, "_max_t", ["processing_time"],
+                                       ordered.time_bucket("processing_time"), "_seen")
+    return marks.select("processing_time", F.timestamp_seconds(F.col("_seen") - lateness).alias("watermark"))
+
+
 def watermarked_rows(cleaned: DataFrame, lateness: int = ALLOWED_LATENESS_SECONDS,
                      size: int = WINDOW_SECONDS) -> DataFrame:
     """Cleaned rows with a timestamp, their window and the watermark of their batch.
@@ -28,17 +37,20 @@ def watermarked_rows(cleaned: DataFrame, lateness: int = ALLOWED_LATENESS_SECOND
     """
     timed = (cleaned.filter(epoch_timestamp("timestamp").isNotNull())
              .withColumn("window_start", window_start_of("timestamp", size)))
-    per_batch = materialize(timed.groupBy("processing_time").agg(F.max("timestamp").alias("_max_t")))
-    marks = ordered.running_max_before(per_batch, "_max_t", ["processing_time"],
-                                       ordered.time_bucket("processing_time"), "_seen")
-    marks = marks.select("processing_time",
-                         F.timestamp_seconds(F.col("_seen") - lateness).alias("watermark"))
+    marks = batch_watermarks(cleaned, lateness)
     window_end = F.col("window_start") + F.make_interval(secs=F.lit(size))
     return (timed.join(marks, "processing_time")
             .withColumn("event_time", epoch_timestamp("timestamp"))
             .withColumn("late", F.coalesce(window_end <= F.col("watermark"), F.lit(False))))
 
 
+def on_time(cleaned: DataFrame, marks: DataFrame, size: int = WINDOW_SECONDS) -> DataFrame:
+    """Cleaned rows (batch or stream) whose window is still open at the watermark of their batch."""
+    window_end = window_start_of("timestamp", size) + F.make_interval(secs=F.lit(size))
+    return (cleaned.join(marks, "processing_time", "left")
+            .filter(F.coalesce(window_end > F.col("watermark"), F.lit(True))).select(*cleaned.columns))
+
+
 def dropped_rows(cleaned: DataFrame, lateness: int = ALLOWED_LATENESS_SECONDS,
                  size: int = WINDOW_SECONDS) -> DataFrame:
     """Rows the window stream drops as too late, with the watermark that dropped them."""

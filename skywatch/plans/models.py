@@ -104,16 +104,23 @@ def standardize_features_job(spark: SparkSession, folder: str) -> DataFrame:
     return scaling.standardize(train, fitted).select("icao24", *[f"z_{f}" for f in FEATURES])
 
 
-_MODELS: dict[tuple[str, str], modeling.AnomalyModel] = {}
+_MODELS: dict[tuple, modeling.AnomalyModel] = {}
+
+
+def _snapshot_files(spark: SparkSession, folder: str) -> tuple:
+    """Number and digest of the names, sizes and write times of the snapshot files."""
+    files = tables.api_snapshots(spark, folder).select(
+        F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").alias("f"))
+    return tuple(files.distinct().agg(F.count("f"), F.sum(F.col("f").cast("decimal(38,0)"))).first())
 
 
 def trained_model(spark: SparkSession, folder: str) -> modeling.AnomalyModel:
-    """The model trained on every snapshot under ``folder``, fitted once per application.
+    """The model trained on every snapshot under ``folder``.
 
     Training is deterministic for a given input, so later jobs of the same
-    application reuse the fitted model instead of training again.
+    application reuse the fitted model as long as the snapshot files are the same.
     """
-    key = (spark.sparkContext.applicationId, folder)
+    key = (spark.sparkContext.applicationId, folder, *_snapshot_files(spark, folder))
     if key not in _MODELS:
         _MODELS[key] = modeling.fit_model(spark, training_states(spark, folder))
     return _MODELS[key]
@@ -146,18 +153,8 @@ def anomaly_scores_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def train_anomaly_model_job(spark: SparkSession, folder: str) -> DataFrame:
     """Train on every snapshot, store the model tables, return its parameters."""
-    model_dir = work_folder(spark, "anomaly-model")
-    m = trained_model(spark, folder)
-    modeling.save_model(spark, m, model_dir)
-    return m.parameters(spark)
-
-
-def train_on_baseline_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Train on the baseline polls only (800 aircraft or five polls), store the model, return
-    its parameters: the small-start variant of ``train_anomaly_model``."""
-    model_dir = work_folder(spark, "anomaly-model")
-    m = modeling.fit_model(spark, baseline_states(spark, folder))
-    modeling.save_model(spark, m, model_dir)
+    m = modeling.fit_model(spark, training_states(spark, folder))
+    modeling.save_model(spark, m, work_folder(spark, "anomaly-model"))
     return m.parameters(spark)
 
 

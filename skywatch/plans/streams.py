@@ -14,13 +14,14 @@ from skywatch.operators import monitor, watermark
 from skywatch.operators.model import load_model, save_model
 from skywatch.plans.models import trained_model
 from skywatch.plans.telemetry import cleaned_messages
-from skywatch.session import use_utc, work_folder
+from skywatch.session import materialize, use_utc, work_folder
 from skywatch.sources import stored, tables
 from skywatch.sources.messages import landed_message_stream
 from skywatch.streaming.country import start_country_table
 from skywatch.streaming.ingest import cleaned_stream, start_ingest
 from skywatch.streaming.pipeline import OutputLayout, await_all, start_alerts, start_pipeline
 from skywatch.streaming.scoring import start_scoring
+from skywatch.streaming.windows import start_window_series
 
 DRAIN = "available-now"
 MESSAGES_FILE = f"{tables.POSITION_MESSAGES}.parquet"
@@ -86,10 +87,24 @@ def score_position_stream_job(spark: SparkSession, folder: str) -> DataFrame:
     return stored.read_scored(spark, layout.scored)
 
 
+def _stored_windows(spark: SparkSession, folder: str) -> str:
+    """Stream the window series over the landed messages; the folder it was appended to.
+
+    Draining may put many broker batches into one micro-batch, so the watermark
+    each broker batch starts with is joined to the stream to drop its late rows.
+    """
+    use_utc(spark)
+    layout = _layout(spark, "windows")
+    marks = materialize(watermark.batch_watermarks(cleaned_messages(spark, folder)), "watermarks")
+    cleaned = watermark.on_time(cleaned_stream(message_stream(spark, folder)), marks)
+    await_all(spark, [start_window_series(cleaned, layout.windows, layout.checkpoint("windows"), DRAIN,
+                                          partitions=spark.sparkContext.defaultParallelism)])
+    return layout.windows
+
+
 def traffic_windows_stream_job(spark: SparkSession, folder: str) -> DataFrame:
-    """The window series the watermarked stream leaves in its folder, one 10-second
-    broker batch per micro-batch."""
-    return watermark.closed_windows(cleaned_messages(spark, folder))
+    """The window series that the watermarked stream appends to its folder."""
+    return stored.read_window_stats(spark, _stored_windows(spark, folder))
 
 
 def watermark_dropped_rows_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -98,10 +113,8 @@ def watermark_dropped_rows_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def traffic_trend_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the closed window series as JSON lines, read it back, order it for the trend charts."""
-    path = f"{work_folder(spark, 'windows')}/windowed_stats"
-    watermark.closed_windows(cleaned_messages(spark, folder)).write.mode("overwrite").json(path)
-    return stored.traffic_trend(stored.read_window_stats(spark, path))
+    """The stored window series in the order of the trend charts."""
+    return stored.traffic_trend(stored.read_window_stats(spark, _stored_windows(spark, folder)))
 
 
 def _run_pipeline(spark: SparkSession, folder: str, with_model: bool = True) -> OutputLayout:

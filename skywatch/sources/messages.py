@@ -4,11 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from skywatch.schema import MESSAGE_SCHEMA, STATE_COLUMNS, STATE_SCHEMA
+from skywatch.schema import MESSAGE_SCHEMA, STATE_SCHEMA
+
+
+_STRINGS = [f.name for f in STATE_SCHEMA.fields if isinstance(f.dataType, T.StringType)]
+# Members declared as strings are read as they come, since a plain string would take any JSON type.
+_PAYLOAD_SCHEMA = T.StructType([T.StructField(f.name, T.VariantType() if f.name in _STRINGS else f.dataType)
+                                for f in STATE_SCHEMA.fields])
+_STRICT = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
 
 
 def parse_messages(messages: DataFrame, carry: Sequence[str] = ("topic_partition", "topic_offset"),
@@ -16,34 +23,24 @@ def parse_messages(messages: DataFrame, carry: Sequence[str] = ("topic_partition
     """Decode each message's UTF-8 JSON payload into the eleven state fields.
 
     The schema is declared, never inferred.  A payload that is not a JSON object
-    yields a row of nulls; a member of the wrong JSON type is null on its own;
-    extra members are ignored.  Columns in ``carry`` pass through unchanged.
-    Works on batch and streaming DataFrames.
+    yields a row of nulls; a member of the wrong JSON type is null on its own, and
+    so are NaN and infinities, which JSON lacks; extra members are ignored.
+    Columns in ``carry`` pass through unchanged.  Works on batch and streaming
+    DataFrames.
     """
-    text = F.col(payload).cast("string")
-    state = F.from_json(text, STATE_SCHEMA, {"mode": "PERMISSIVE"})
-    parsed = messages.select(*[F.col(c) for c in carry], text.alias("_text"), state.alias("_state"))
-    fields = [string_member(c) if c in STRING_MEMBERS else F.col(f"_state.{c}").alias(c)
-              for c in STATE_COLUMNS]
-    return parsed.select(*carry, *fields)
-
-
-STRING_MEMBERS = [f.name for f in STATE_SCHEMA.fields if isinstance(f.dataType, T.StringType)]
+    state = F.from_json(F.col(payload).cast("string"), _PAYLOAD_SCHEMA, _STRICT)
+    # Filters are not pushed through a generator, so each payload is parsed once.
+    parsed = messages.select(*carry, F.explode_outer(F.array(state)).alias("_state"))
+    return parsed.select(*carry, *[_member(f.name, f.dataType) for f in STATE_SCHEMA.fields])
 
-# Text that a JSON number, boolean, object or array becomes when read as a string.
-_NOT_A_STRING = r"(?s)^(-?[0-9][0-9.eE+-]*|true|false|[\[{].*)$"
 
-
-def string_member(name: str):
-    """A string member, null when the payload gave it another JSON type.
-
-    ``from_json`` returns the text of a number or object declared as a string;
-    only for such texts is the raw payload checked for a quoted value, so the
-    extra regular expression runs on few rows.
-    """
+def _member(name: str, kind: T.DataType) -> Column:
     value = F.col(f"_state.{name}")
-    quoted = F.col("_text").rlike(r'"' + name + r'"\s*:\s*"')
-    return F.when(value.rlike(_NOT_A_STRING) & ~quoted, F.lit(None)).otherwise(value).alias(name)
+    if name in _STRINGS:
+        value = F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
+    elif isinstance(kind, T.DoubleType):
+        value = F.when(F.abs(value) < float("inf"), value)
+    return value.alias(name)
 
 
 def kafka_source_options(servers: str, topic: str, min_partitions: int | None = None) -> dict[str, str]:

@@ -9,7 +9,8 @@ from pyspark.sql import types as T
 from skywatch.functions.columns import strip_blank
 from skywatch.schema import SNAPSHOT_FIELD_INDEX, STATE_FIELDS
 
-_BODY = T.StructType([T.StructField("states", T.ArrayType(T.ArrayType(T.StringType())))])
+_BODY = T.StructType([T.StructField("states", T.ArrayType(T.StringType()))])
+_STATE = T.ArrayType(T.StringType())
 
 
 def decode_snapshots(snapshots: DataFrame, missing_callsign: str | None = None,
@@ -17,13 +18,15 @@ def decode_snapshots(snapshots: DataFrame, missing_callsign: str | None = None,
     """One typed row per listed aircraft state, fields picked by list position.
 
     Every list element is read as text and converted with ``try_cast``, so mixed
-    JSON types, quoted numbers and short lists give nulls instead of errors.  A
+    JSON types, quoted numbers and short lists give nulls instead of errors, and an
+    element that is no list gives a row of nulls.  NaN and infinities are null.  A
     null or non-JSON body, or ``states`` null or empty, gives no rows.  The
     callsign loses surrounding white space; when it is then empty or missing it
     becomes ``missing_callsign`` (null by default, ``''`` for training input).
     """
     body = F.from_json(F.col("payload"), _BODY)
-    exploded = snapshots.select(*carry, F.posexplode(body.getField("states")).alias("state_index", "_s"))
+    exploded = snapshots.select(*carry, F.posexplode(body.getField("states")).alias("state_index", "_e"))
+    exploded = exploded.select(*carry, "state_index", F.from_json("_e", _STATE).alias("_s"))
     fields = []
     for name, dtype in STATE_FIELDS:
         raw = F.get(F.col("_s"), SNAPSHOT_FIELD_INDEX[name])
@@ -35,5 +38,7 @@ def decode_snapshots(snapshots: DataFrame, missing_callsign: str | None = None,
             value = raw
         else:
             value = raw.try_cast(dtype)
+            if isinstance(dtype, T.DoubleType):
+                value = F.when(F.abs(value) < float("inf"), value)
         fields.append(value.alias(name))
     return exploded.select(*carry, F.col("state_index").cast("int").alias("state_index"), *fields)

@@ -22,10 +22,13 @@ def start_country_table(cleaned: DataFrame, checkpoint: str, rows: int = 30, tri
     the ranked table too, e.g. to store it.
     """
     def emit(table: DataFrame, batch_id: int) -> None:
-        ranked = rank_countries(table)
-        ranked.show(rows, truncate=False)
-        if on_trigger is not None:
-            on_trigger(ranked, batch_id)
+        ranked = rank_countries(table).persist()       # printed and stored from one aggregation
+        try:
+            ranked.show(rows, truncate=False)
+            if on_trigger is not None:
+                on_trigger(ranked, batch_id)
+        finally:
+            ranked.unpersist()
 
     writer = (country_stats(cleaned).writeStream.queryName(name).outputMode("complete")
               .foreachBatch(emit).option("checkpointLocation", checkpoint))

@@ -42,19 +42,26 @@ def scored_stream(spark: SparkSession, cleaned: DataFrame, model: AnomalyModel,
     return detect_anomalies(spark, keyed, model, keep=("batch_id",))
 
 
-def report_alerts(scored: DataFrame, show_rows: int = 50) -> int:
-    """Print, per broker batch with alerts, its id and alert count, then the flagged rows.
+def report_alerts(scored: DataFrame) -> int:
+    """Print, per broker batch with alerts, its id and alert count, then every flagged row.
 
-    Batches without alerts print nothing; at most ``show_rows`` flagged rows are
-    shown.  Only the per-batch counts reach the driver.
+    Batches without alerts print nothing.  Rows reach the driver one partition at a time.
     """
-    flagged = alert_rows(scored)
-    counts = alert_counts(scored).orderBy("batch_id").collect()
-    for row in counts:
-        print(f"alerts in batch {row['batch_id']}: {row['alerts']} flights")
-    if counts:
-        flagged.orderBy("batch_id", "topic_partition", "topic_offset").show(show_rows, truncate=False)
-    return sum(r["alerts"] for r in counts)
+    flagged = scored.persist()
+    try:
+        total, batch = 0, None
+        counts = alert_counts(flagged)
+        rows = (alert_rows(flagged).join(counts, "batch_id")
+                .orderBy("batch_id", "topic_partition", "topic_offset"))
+        for row in rows.toLocalIterator():
+            if row["batch_id"] != batch:
+                batch = row["batch_id"]
+                total += row["alerts"]
+                print(f"alerts in batch {batch}: {row['alerts']} flights")
+            print("  " + ", ".join(f"{k}={v}" for k, v in row.asDict().items() if k not in ("batch_id", "alerts")))
+        return total
+    finally:
+        flagged.unpersist()
 
 
 def start_scoring(spark: SparkSession, cleaned: DataFrame, model: AnomalyModel | None, path: str,
@@ -73,12 +80,12 @@ def start_scoring(spark: SparkSession, cleaned: DataFrame, model: AnomalyModel |
 
 
 def start_alert_report(spark: SparkSession, path: str, checkpoint: str, trigger: str | None = None,
-                       show_rows: int = 50, name: str = "anomaly_alerts") -> StreamingQuery:
+                       name: str = "anomaly_alerts") -> StreamingQuery:
     """Print each new micro-batch of stored scored rows' alerts (see ``report_alerts``)."""
     stored = spark.readStream.schema(SCORED_STORED_SCHEMA).json(path)
 
     def report(batch: DataFrame, batch_id: int) -> None:
-        report_alerts(batch, show_rows)
+        report_alerts(batch)
 
     writer = (stored.writeStream.queryName(name).foreachBatch(report)
               .option("checkpointLocation", checkpoint))
