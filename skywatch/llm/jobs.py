@@ -40,7 +40,7 @@ def near_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:
 def toxicity_job(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of all documents, learned from the labels of four fifths of them."""
     docs = _table(spark, folder, "documents")
-    known = docs.where(fold(5) != 0).join(_table(spark, folder, "labels").select("doc_id", "toxic"), "doc_id")
+    known = toxicity.draw_labelled(docs.where(fold(5) != 0), _table(spark, folder, "labels"))
     score = toxicity.score(F.col("text"), toxicity.train(known), spark)
     return (docs.select("doc_id", (fold(5) == 0).alias("held_out"), score.alias("score"))
             .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))

@@ -174,15 +174,25 @@ def margins(table: WordScores, texts: list[str | None]) -> np.ndarray:
     return np.array([s.max() for s in table.of([split_words(t) for t in texts])], np.float64)
 
 
-def train(labelled: DataFrame, texts: int = TEXTS) -> Model:
-    """Train on ``text`` and ``toxic`` (0/1) of at most ``texts`` rows drawn by hash.
+def draw_labelled(docs: DataFrame, labels: DataFrame, texts: int = TEXTS) -> DataFrame:
+    """``text`` and ``toxic`` of at most ``texts`` labelled documents, drawn by the hash of ``doc_id``.
+
+    Only numbers are joined and sorted; the texts are looked up for the drawn ones.
+    """
+    drawn = (docs.select("doc_id").join(labels.where("toxic is not null").select("doc_id", "toxic"), "doc_id")
+             .groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+             .orderBy(F.xxhash64("doc_id"), "doc_id").limit(texts))
+    return docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("text", "toxic")
+
+
+def train(labelled: DataFrame) -> Model:
+    """Train on ``text`` and ``toxic`` (0/1) of a bounded sample, as ``draw_labelled`` gives it.
 
     Rows without text or label are left out.  Without any toxic or any clean
     word, every text gets the share of toxic rows as its score.
     """
     spark = labelled.sparkSession
-    sample = (labelled.where("text is not null and toxic is not null").select("text", F.col("toxic").cast("int"))
-              .orderBy(F.xxhash64("text"), "text").limit(texts))
+    sample = labelled.where("text is not null and toxic is not null").select("text", F.col("toxic").cast("int"))
 
     def count(frames):
         import pandas as pd
