@@ -23,7 +23,7 @@ ORDER = 4
 DISCOUNT = 0.75
 UNSEEN = 1e-4                                   # probability of any character before it is counted
 TEXTS_PER_LANGUAGE = 600
-MARGIN = 1.25                                   # rejection limit over the highest calibration cross-entropy
+MARGIN = 2.0                                    # rejection limit over the highest calibration cross-entropy
 START, END = "\x02", "\x03"
 _MARKS = ".,;:!?|$%&#*()[]{}\"'-_/=+@~^`\\<>0123456789"
 
