@@ -45,21 +45,17 @@ class Best:
         self.found = np.zeros((0, 3), np.int64)            # query, id, score
 
     def add(self, ids: np.ndarray, vectors: np.ndarray) -> None:
-        coarse, fine = (summary(vectors, s) for s in SEGMENTS)
         slack = 1e-6 * (1 + np.abs(self.least))            # rounding of the bounds must not lose a tie
         least = np.where(np.isfinite(self.least), self.least - slack, -np.inf)
-        query, row = np.nonzero(self.summaries[0] @ coarse.T >= least[:, None])
-        keep = self.ids[query] != ids[row]
-        query, row = query[keep], row[keep]
-        new = []
-        for at in range(0, len(query), 1 << 17):
-            q, r = query[at:at + (1 << 17)], row[at:at + (1 << 17)]
-            near = np.einsum("ij,ij->i", self.summaries[1][q], fine[r]) >= least[q]
-            q, r = q[near], r[near]
-            score = np.einsum("ij,ij->i", self.vectors[q], vectors[r])
-            good = score >= self.least[q]
-            new.append(np.column_stack([q[good], ids[r[good]], score[good].astype(np.int64)]))
-        found = np.concatenate([self.found, *new])
+        query, row = np.arange(len(self.ids)), np.arange(len(ids))
+        near = np.ones((len(query), len(row)), bool)
+        for level, segments in enumerate(SEGMENTS):        # drop rows and queries that no bound brings together
+            near &= self.summaries[level][query] @ summary(vectors[row], segments).T >= least[query, None]
+            keep_query, keep_row = near.any(1), near.any(0)
+            query, row, near = query[keep_query], row[keep_row], near[keep_query][:, keep_row]
+        score = self.vectors[query] @ vectors[row].T
+        q, r = np.nonzero(near & (score >= self.least[query, None]) & (self.ids[query, None] != ids[row]))
+        found = np.concatenate([self.found, np.column_stack([query[q], ids[row[r]], score[q, r].astype(np.int64)])])
         found = found[np.lexsort([found[:, 1], -found[:, 2], found[:, 0]])]
         first = np.searchsorted(found[:, 0], found[:, 0])
         self.found = found[np.arange(len(found)) - first < self.k]
