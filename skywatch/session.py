@@ -64,7 +64,8 @@ def materialize(df: DataFrame, name: str = "table") -> DataFrame:
     Its inputs run once and the lineage is cut, so a lost executor costs a
     reread instead of a recomputation.  Shuffle files of the finished write are
     released at once.  One write job, unlike ``checkpoint()``, which recomputes
-    its input to write it.
+    its input to write it.  Zstandard keeps the copies of whole texts small, since
+    they stay until the run's folder is cleared.
     """
     spark = df.sparkSession
     path = f"{work_folder(spark, name)}/data"
@@ -72,7 +73,7 @@ def materialize(df: DataFrame, name: str = "table") -> DataFrame:
     before = spark.conf.get(release, "false")
     spark.conf.set(release, "true")
     try:
-        df.write.parquet(path)
+        df.write.option("compression", "zstd").parquet(path)
     finally:
         spark.conf.set(release, before)
     return spark.read.schema(df.schema).parquet(path)
