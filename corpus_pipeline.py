@@ -8,7 +8,8 @@ stated in the module that does its work.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skywatch.llm import exact, language, packing, repeats, simhash
@@ -17,9 +18,21 @@ from skywatch.session import materialize
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
-    """Documents as ``record``, each with a ``row`` number of its own that later reads find again."""
-    return materialize(docs.select(F.monotonically_increasing_id().alias("row"),
-                                   F.struct(*[docs[c] for c in docs.columns]).alias("record")), "numbered")
+    """Documents as ``record``, each with a ``row`` number of its own that later reads find again.
+
+    The number is made of a document's file and its place there, so a written table
+    needs no second copy; documents that come from elsewhere are written first.
+    """
+    try:
+        docs.select(docs.metadataColumn("_metadata").getField("row_index")).schema
+    except AnalysisException:
+        docs = materialize(docs, "documents")
+    found = docs.metadataColumn("_metadata")
+    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("record"),
+                       found.getField("file_path").alias("path"), found.getField("row_index").alias("place"))
+    files = materialize(rows.select("path").distinct().select(
+        "path", F.row_number().over(Window.orderBy("path")).cast("long").alias("file")), "files")
+    return rows.join(files, "path").select((F.shiftleft("file", 36) + F.col("place")).alias("row"), "record")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
