@@ -22,8 +22,8 @@ def time_bucket(ts: str | Column, seconds: int = BUCKET_SECONDS) -> Column:
     return F.floor(F.unix_seconds(c) / seconds).cast("bigint")
 
 
-def _before(order: str) -> Window:
-    return Window.orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+def _before(order: str, by: Sequence[str] = ()) -> Window:
+    return Window.partitionBy(*by).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
 
 
 def global_position(df: DataFrame, order: Sequence[str], bucket: Column, name: str = "position") -> DataFrame:
@@ -37,14 +37,15 @@ def global_position(df: DataFrame, order: Sequence[str], bucket: Column, name: s
             .drop("_bucket", "_local", "_offset"))
 
 
-def running_total(df: DataFrame, value: str, order: Sequence[str], bucket: Column, name: str) -> DataFrame:
-    """Add the inclusive running sum of ``value`` along ``order``."""
-    w = (Window.partitionBy("_bucket").orderBy(*order)
+def running_total(df: DataFrame, value: str, order: Sequence[str], bucket: Column, name: str,
+                  by: Sequence[str] = ()) -> DataFrame:
+    """Add the inclusive running sum of ``value`` along ``order``, for each value of ``by`` (never null)."""
+    w = (Window.partitionBy(*by, "_bucket").orderBy(*order)
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     local = df.withColumn("_bucket", bucket).withColumn("_in", F.sum(value).over(w))
-    sums = local.groupBy("_bucket").agg(F.sum(value).alias("_s"))
-    carry = sums.select("_bucket", F.coalesce(F.sum("_s").over(_before("_bucket")), F.lit(0)).alias("_carry"))
-    return (local.join(carry, "_bucket")
+    sums = local.groupBy(*by, "_bucket").agg(F.sum(value).alias("_s"))
+    carry = sums.select(*by, "_bucket", F.coalesce(F.sum("_s").over(_before("_bucket", by)), F.lit(0)).alias("_carry"))
+    return (local.join(carry, [*by, "_bucket"])
             .withColumn(name, F.col("_carry") + F.col("_in"))
             .drop("_bucket", "_in", "_carry"))
 
@@ -61,16 +62,19 @@ def running_max_before(df: DataFrame, value: str, order: Sequence[str], bucket:
 
 
 def previous_values(df: DataFrame, cols: Sequence[str], order: Sequence[str], bucket: Column,
-                    prefix: str = "prev_") -> DataFrame:
-    """Add ``prev_<col>``: the values of the previous row along ``order`` (null on the first)."""
-    w = Window.partitionBy("_bucket").orderBy(*order)
+                    prefix: str = "prev_", by: Sequence[str] = ()) -> DataFrame:
+    """Add ``prev_<col>``: the values of the previous row along ``order`` (null on the first).
+
+    With ``by`` (columns without nulls) each of its values has a time line of its own.
+    """
+    w = Window.partitionBy(*by, "_bucket").orderBy(*order)
     local = (df.withColumn("_bucket", bucket)
              .withColumn("_first", F.row_number().over(w) == 1)
              .withColumns({f"_lag_{c}": F.lag(c).over(w) for c in cols}))
-    last = local.groupBy("_bucket").agg(
+    last = local.groupBy(*by, "_bucket").agg(
         F.max_by(F.struct(*[F.col(c) for c in cols]), F.struct(*[F.col(o) for o in order])).alias("_last"))
-    carry = last.select("_bucket", F.lag("_last").over(Window.orderBy("_bucket")).alias("_carry"))
-    out = local.join(carry, "_bucket")
+    carry = last.select(*by, "_bucket", F.lag("_last").over(Window.partitionBy(*by).orderBy("_bucket")).alias("_carry"))
+    out = local.join(carry, [*by, "_bucket"])
     out = out.withColumns({
         f"{prefix}{c}": F.when(F.col("_first"), F.col(f"_carry.{c}")).otherwise(F.col(f"_lag_{c}"))
         for c in cols})

@@ -39,14 +39,37 @@ def stamp_processing_time(states: DataFrame, clock: Column | None = None) -> Dat
     return states.withColumn("processing_time", clock if clock is not None else batch_end("broker_time"))
 
 
+def keep_observations(states: DataFrame) -> DataFrame:
+    """Complete and plausible rows with trimmed labels."""
+    return states.transform(drop_incomplete).transform(keep_plausible).transform(trim_labels)
+
+
+def rejected_messages(parsed: DataFrame) -> DataFrame:
+    """Parsed messages that cleaning drops, with the ``reason`` and the ``missing_fields``.
+
+    ``parsed`` still carries ``payload``: it tells an object that lacks everything
+    (incomplete) from bytes that are no JSON object (unreadable).
+    """
+    missing = F.array_compact(F.array(
+        F.when(F.col("icao24").isNull(), F.lit("icao24")),
+        *[F.when(~present(c), F.lit(c)) for c in ("latitude", "longitude", "baro_altitude")]))
+    speed_ok = F.coalesce(F.col("velocity") >= 0, F.lit(False))
+    readable = F.from_json(F.col("payload").cast("string"), "map<string,string>", {"allowSingleQuotes": "false"})
+    return (parsed.withColumn("missing", missing)
+            .filter((F.size("missing") > 0) | ~((F.col("baro_altitude") > 0) | speed_ok))
+            .withColumn("reason", F.when(readable.isNull(), "unreadable")
+                        .when(F.size("missing") > 0, "incomplete").otherwise("implausible"))
+            .withColumn("missing_fields", F.when(F.col("reason") == "incomplete", F.col("missing"))
+                        .otherwise(F.array().cast("array<string>"))))
+
+
 def clean_states(states: DataFrame, clock: Column | None = None) -> DataFrame:
     """Drop incomplete and implausible rows, trim labels, stamp the batch time.
 
     No deduplication: re-sent copies stay.  ``states`` needs ``broker_time``
     unless a ``clock`` column is given.  Works on batch and streaming input.
     """
-    out = (states.transform(drop_incomplete).transform(keep_plausible)
-           .transform(trim_labels).transform(lambda df: stamp_processing_time(df, clock)))
+    out = stamp_processing_time(keep_observations(states), clock)
     return out.drop("broker_time") if clock is None and "broker_time" in states.columns else out
 
 

@@ -11,13 +11,13 @@ Spark rounds doubles.
 # type is null on its own, a payload that is not an object gives all nulls.
 _PARSED_CTE = """
 WITH raw AS (
-  SELECT topic_partition, topic_offset, broker_time,
+  SELECT topic_partition, topic_offset, broker_time, payload,
          CASE WHEN payload IS NOT NULL AND json_valid(decode(payload))
                    AND json_type(decode(payload)) = 'OBJECT'
               THEN decode(payload) END AS j
   FROM position_messages
 ), parsed AS (
-  SELECT topic_partition, topic_offset, broker_time,
+  SELECT topic_partition, topic_offset, broker_time, payload, j,
     CASE WHEN json_type(j, '$.icao24') = 'VARCHAR' THEN json_extract_string(j, '$.icao24') END AS icao24,
     CASE WHEN json_type(j, '$.callsign') = 'VARCHAR' THEN json_extract_string(j, '$.callsign') END AS callsign,
     CASE WHEN json_type(j, '$.origin_country') = 'VARCHAR' THEN json_extract_string(j, '$.origin_country') END AS origin_country,
@@ -317,3 +317,57 @@ SELECT CAST(row_number() OVER (ORDER BY flight_count DESC, origin_country COLLAT
 FROM (SELECT origin_country, count(*) AS flight_count FROM view_rows
       WHERE origin_country IS NOT NULL GROUP BY origin_country
       ORDER BY flight_count DESC, origin_country COLLATE "binary" LIMIT 10)"""
+
+# The last observation of each aircraft and second, from messages and snapshot states cleaned alike.
+POSITION_HISTORY_SQL = _PARSED_CTE + _DECODED_CTE.replace("WITH snaps", ", snaps", 1) + """
+, observed AS (
+  SELECT icao24, callsign, origin_country, longitude, latitude, baro_altitude, velocity, vertical_rate, heading,
+         on_ground, "timestamp", broker_time AS arrived, 1 AS feed, topic_offset AS a, topic_partition AS b FROM parsed
+  UNION ALL
+  SELECT icao24, callsign, origin_country, longitude, latitude, baro_altitude, velocity, vertical_rate, heading,
+         on_ground, "timestamp", fetched_at, 0, snapshot_id, -state_index FROM decoded
+)
+SELECT lower(icao24) AS icao24, "timestamp", trim(callsign, ' ') AS callsign, trim(origin_country, ' ') AS origin_country,
+       longitude, latitude, baro_altitude, velocity, vertical_rate, heading, on_ground,
+       count(*) OVER (PARTITION BY lower(icao24), "timestamp") AS observations
+FROM observed
+WHERE "timestamp" IS NOT NULL AND icao24 IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL
+  AND baro_altitude IS NOT NULL AND coalesce(baro_altitude > 0 OR velocity >= 0, false)
+QUALIFY row_number() OVER (PARTITION BY lower(icao24), "timestamp" ORDER BY arrived DESC, feed DESC, a DESC, b DESC) = 1"""
+
+_TRACKS_CTE = """
+WITH history AS (""" + POSITION_HISTORY_SQL + """), steps AS (
+  SELECT *, coalesce("timestamp" - lag("timestamp") OVER w > 900, true) AS starts,
+         lag(latitude) OVER w AS lat, lag(longitude) OVER w AS lon,
+         coalesce(vertical_rate < -15, false) AS descent, coalesce(velocity > 400, false) AS fast,
+         coalesce(baro_altitude < 500 AND NOT on_ground, false) AS low
+  FROM history WINDOW w AS (PARTITION BY icao24 ORDER BY "timestamp")
+), numbered AS (
+  SELECT *, sum(starts::INT) OVER w AS track_number,
+         sum((starts OR NOT (descent OR low OR fast))::INT) OVER w AS run
+  FROM steps WINDOW w AS (PARTITION BY icao24 ORDER BY "timestamp")
+)"""
+
+FLIGHT_TRACKS_SQL = _TRACKS_CTE + """
+SELECT icao24, track_number::INT AS track_number, min("timestamp") AS first_seen, max("timestamp") AS last_seen,
+       count(*) AS positions,
+       sum(CASE WHEN starts THEN 0.0 ELSE 2 * 6371.0 * asin(sqrt(least(1.0, sin(radians(latitude - lat) / 2) ** 2
+           + cos(radians(lat)) * cos(radians(latitude)) * sin(radians(longitude - lon) / 2) ** 2))) END) AS distance_km,
+       max(baro_altitude) AS max_altitude, max_by(callsign, "timestamp") FILTER (WHERE callsign <> '') AS callsign
+FROM numbered GROUP BY icao24, track_number"""
+
+SAFETY_INCIDENTS_SQL = _TRACKS_CTE + """
+SELECT icao24, min("timestamp") AS started_at, max("timestamp") AS ended_at, count(*) AS positions,
+       bool_or(descent) AS descent, bool_or(low) AS low, bool_or(fast) AS fast
+FROM numbered WHERE descent OR low OR fast GROUP BY icao24, run"""
+
+QUARANTINE_MESSAGES_SQL = _PARSED_CTE + """, judged AS (
+  SELECT *, list_filter([CASE WHEN icao24 IS NULL THEN 'icao24' END, CASE WHEN latitude IS NULL THEN 'latitude' END,
+                         CASE WHEN longitude IS NULL THEN 'longitude' END,
+                         CASE WHEN baro_altitude IS NULL THEN 'baro_altitude' END], lambda x: x IS NOT NULL) AS missing
+  FROM parsed
+)
+SELECT topic_partition, topic_offset, broker_time,
+       CASE WHEN j IS NULL THEN 'unreadable' WHEN len(missing) > 0 THEN 'incomplete' ELSE 'implausible' END AS reason,
+       CASE WHEN j IS NULL THEN [] ELSE missing END AS missing_fields, payload
+FROM judged WHERE len(missing) > 0 OR NOT coalesce(baro_altitude > 0 OR velocity >= 0, false)"""

@@ -11,12 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skywatch.operators import monitor
-from skywatch.plans.models import scored_history
+from skywatch.operators.anomaly import detect_anomalies
+from skywatch.plans.models import scored_history, trained_model
 from skywatch.plans.telemetry import cleaned_messages
 from skywatch.schema import CLEANED_SCHEMA, STATE_COLUMNS
 from skywatch.session import use_utc
 from skywatch.sources import tables
 
+FEED_ROWS = 20
 CLEANED_COLUMNS = [f.name for f in CLEANED_SCHEMA.fields]
 
 
@@ -85,23 +87,22 @@ def top_countries_job(spark: SparkSession, folder: str) -> DataFrame:
     return monitor.top_countries(rows)
 
 
-def _feed(spark: SparkSession, folder: str, alerts_only: bool) -> DataFrame:
-    _, view = _view(spark, folder)
-    scored = scored_history(spark, folder)
-    if view is None:
-        scored = scored.filter(F.lit(False))
-        return monitor.anomaly_feed(scored, None, alerts_only=alerts_only)
-    return monitor.anomaly_feed(scored, view["refreshed_at"], alerts_only=alerts_only)
-
-
 def anomaly_feed_job(spark: SparkSession, folder: str) -> DataFrame:
-    """The last twenty scored rows up to the view time, flagged or not, oldest first."""
-    return _feed(spark, folder, alerts_only=False)
+    """The last twenty scored rows up to the view time, flagged or not, oldest first.
+
+    Every cleaned row is scored, so the last twenty are found first and only they are scored.
+    """
+    _, view = _view(spark, folder)
+    until = view and view["refreshed_at"]
+    cleaned = cleaned_messages(spark, folder).filter(F.col("processing_time") <= F.lit(until).cast("timestamp"))
+    latest = monitor.last_rows(cleaned, FEED_ROWS, "feed_position").drop("feed_position")
+    return monitor.anomaly_feed(detect_anomalies(spark, latest, trained_model(spark, folder)), until, FEED_ROWS)
 
 
 def flagged_feed_job(spark: SparkSession, folder: str) -> DataFrame:
     """The last twenty alerts up to the view time, oldest first."""
-    return _feed(spark, folder, alerts_only=True)
+    _, view = _view(spark, folder)
+    return monitor.anomaly_feed(scored_history(spark, folder), view and view["refreshed_at"], FEED_ROWS, alerts_only=True)
 
 
 def recent_flights(spark: SparkSession, folder: str, cleaned: DataFrame | None = None) -> DataFrame:

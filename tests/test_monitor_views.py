@@ -140,3 +140,15 @@ def test_kpis_without_any_speed_give_zero(spark):
     got = {r["refresh_id"]: (r["flights"], r["anomalies"], r["alt"], r["vel"])
            for r in monitor.dashboard_kpis(refreshes, cleaned, scored).collect()}
     assert got == {1: (2, 0, 200.0, 0.0), 2: (0, 0, 0.0, 0.0)}
+
+
+def test_feed_holds_the_last_scored_rows_of_the_view(spark, sf0001):
+    from skywatch.plans import models
+
+    until = max(r["refreshed_at"] for r in monitor_jobs.refreshes_of(spark, sf0001).collect())
+    scored = [r.asDict() for r in models.detect_anomalies_job(spark, sf0001).collect()]
+    scored = sorted((r for r in scored if dt.datetime.fromisoformat(r["processing_time"]) <= until),
+                    key=lambda r: (r["processing_time"], r["topic_partition"], r["topic_offset"]))[-20:]
+    feed = [r.asDict() for r in monitor_jobs.anomaly_feed_job(spark, sf0001).orderBy("feed_position").collect()]
+    assert [r.pop("feed_position") for r in feed] == list(range(1, len(scored) + 1)) and feed
+    assert feed == [{k: r[k] for k in monitor.FEED_COLUMNS} for r in scored]
