@@ -371,3 +371,26 @@ SELECT topic_partition, topic_offset, broker_time,
        CASE WHEN j IS NULL THEN 'unreadable' WHEN len(missing) > 0 THEN 'incomplete' ELSE 'implausible' END AS reason,
        CASE WHEN j IS NULL THEN [] ELSE missing END AS missing_fields, payload
 FROM judged WHERE len(missing) > 0 OR NOT coalesce(baro_altitude > 0 OR velocity >= 0, false)"""
+
+# Both sides' values counted per feature, and the greatest gap between their running shares.
+FEATURE_DRIFT_SQL = f"""
+WITH train AS ({LATEST_PER_AIRCRAFT_SQL}), live AS ({IMPUTE_FEATURES_SQL}), fitted AS ({FIT_SCALER_SQL}),
+both_sides AS (
+  SELECT 1 AS t, 0 AS l, baro_altitude, velocity, vertical_rate, heading, longitude, latitude FROM train
+  UNION ALL
+  SELECT 0, 1, baro_altitude, velocity, vertical_rate, heading, longitude, latitude FROM live
+), counted AS (
+  SELECT feature, value, sum(t) AS t, sum(l) AS l
+  FROM both_sides UNPIVOT (value FOR feature IN
+       (baro_altitude, velocity, vertical_rate, heading, longitude, latitude))
+  GROUP BY feature, value
+), shares AS (
+  SELECT *, sum(t) OVER upto / sum(t) OVER (PARTITION BY feature) AS t_share,
+         sum(l) OVER upto / sum(l) OVER (PARTITION BY feature) AS l_share
+  FROM counted WINDOW upto AS (PARTITION BY feature ORDER BY value)
+)
+SELECT position, feature, CAST(sum(t) AS BIGINT) AS training_rows, CAST(sum(l) AS BIGINT) AS live_rows,
+       sum(value * l) / sum(l) AS live_mean,
+       (sum(value * l) / sum(l) - any_value(mean)) / any_value(scale) AS shift,
+       max(abs(t_share - l_share)) AS ks
+FROM shares JOIN fitted USING (feature) GROUP BY position, feature"""

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skywatch.operators import anomaly, model as modeling, scaler as scaling, training
+from skywatch.operators import anomaly, drift, model as modeling, scaler as scaling, training
+from skywatch.operators.cleaning import impute_features
 from skywatch.plans.telemetry import cleaned_messages
 from skywatch.schema import BASELINE_MAX_CALLS, BASELINE_TARGET, FEATURES, STATE_COLUMNS
 from skywatch.session import use_utc, work_folder
@@ -104,6 +105,11 @@ def standardize_features_job(spark: SparkSession, folder: str) -> DataFrame:
     return scaling.standardize(train, fitted).select("icao24", *[f"z_{f}" for f in FEATURES])
 
 
+def feature_drift_job(spark: SparkSession, folder: str) -> DataFrame:
+    """How far live traffic has moved from the training set, to decide on retraining."""
+    return drift.feature_drift(training_set(spark, folder), impute_features(cleaned_messages(spark, folder)))
+
+
 _MODELS: dict[tuple, modeling.AnomalyModel] = {}
 
 
