@@ -19,7 +19,7 @@ from skywatch.sources import stored, tables
 from skywatch.sources.messages import landed_message_stream
 from skywatch.streaming.country import start_country_table
 from skywatch.streaming.ingest import cleaned_stream, start_ingest
-from skywatch.streaming.pipeline import OutputLayout, await_all, start_alerts, start_pipeline
+from skywatch.streaming.pipeline import OutputLayout, await_all, start_pipeline
 from skywatch.streaming.scoring import start_scoring
 from skywatch.streaming.windows import start_window_series
 
@@ -74,8 +74,8 @@ def _stored_model(spark: SparkSession, folder: str):
 
 
 def score_position_stream_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Score every micro-batch of the message stream into the scored folder (exactly once,
-    one folder per broker batch), print each batch's alerts, and return the stored rows."""
+    """Score every micro-batch of the message stream into the scored folder (one folder
+    per broker batch), print each batch's alerts, and return the stored rows."""
     use_utc(spark)
     model = _stored_model(spark, folder)
     layout = _layout(spark, "scoring")
@@ -83,7 +83,6 @@ def score_position_stream_job(spark: SparkSession, folder: str) -> DataFrame:
                       layout.checkpoint("scoring"), DRAIN)
     if q is not None:
         await_all(spark, [q])
-        await_all(spark, [start_alerts(spark, layout, DRAIN)])
     return stored.read_scored(spark, layout.scored)
 
 
@@ -121,10 +120,8 @@ def _run_pipeline(spark: SparkSession, folder: str, with_model: bool = True) ->
     use_utc(spark)
     model = _stored_model(spark, folder) if with_model else None
     layout = _layout(spark, "monitor")
-    queries = start_pipeline(spark, lambda: message_stream(spark, folder), layout, model, DRAIN, alerts=False)
+    queries = start_pipeline(spark, lambda: message_stream(spark, folder), layout, model, DRAIN)
     await_all(spark, queries)
-    if model is not None:
-        await_all(spark, [start_alerts(spark, layout, DRAIN)])
     return layout
 
 

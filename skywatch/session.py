@@ -77,10 +77,3 @@ def materialize(df: DataFrame, name: str = "table") -> DataFrame:
     finally:
         spark.conf.set(release, before)
     return spark.read.schema(df.schema).parquet(path)
-
-
-def ensure_folder(spark: SparkSession, path: str) -> None:
-    """Create ``path`` (and parents) on its file system if it is missing."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(hadoop_path)

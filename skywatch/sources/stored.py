@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from skywatch.schema import CLEANED_SCHEMA, SCORED_SCHEMA, WINDOW_STATS_SCHEMA
 
 SCORED_STORED_SCHEMA = T.StructType(
-    list(SCORED_SCHEMA.fields) + [T.StructField("batch_id", T.LongType(), True)])
+    list(SCORED_SCHEMA.fields) + [T.StructField(c, T.LongType(), True) for c in ("batch_id", "micro_batch", "run")])
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -33,9 +33,13 @@ def read_cleaned(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_scored(spark: SparkSession, path: str) -> DataFrame:
-    """All scored rows stored by the scoring stream, with their broker ``batch_id``."""
+    """All scored rows stored by the scoring stream, with their broker ``batch_id``.
+
+    Of a micro-batch that ran more than once, the newest run counts.
+    """
     rows = read_json_lines(spark, path, SCORED_STORED_SCHEMA)
-    return rows.select("batch_id", *[f.name for f in SCORED_SCHEMA.fields])
+    newest = rows.groupBy("micro_batch").agg(F.max("run").alias("run"))
+    return rows.join(newest, ["micro_batch", "run"], "left_semi").select("batch_id", *[f.name for f in SCORED_SCHEMA.fields])
 
 
 def read_window_stats(spark: SparkSession, path: str) -> DataFrame:

@@ -4,9 +4,24 @@ from __future__ import annotations
 
 from contextlib import contextmanager
 
+from pyspark.sql import SparkSession
+
 LIVE_TRIGGER = "10 seconds"
 
 
+def require_own_output(spark: SparkSession, path: str, checkpoint: str) -> None:
+    """Refuse to start anew on a folder that another checkpoint's stream has filled.
+
+    Micro-batches are numbered by the checkpoint: with a new one, the first of them
+    would count as runs of batches already stored, and their rows would be lost.
+    """
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    output, started = jvm.org.apache.hadoop.fs.Path(path), jvm.org.apache.hadoop.fs.Path(checkpoint, "metadata")
+    files = output.getFileSystem(conf)
+    if files.exists(output) and len(files.listStatus(output)) and not started.getFileSystem(conf).exists(started):
+        raise ValueError(f"{path} holds the output of another checkpoint; name that one, or a new output folder")
+
+
 def with_trigger(writer, trigger: str | None):
     """``None`` or a duration runs continuously; ``"available-now"`` drains and stops."""
     if trigger == "available-now":

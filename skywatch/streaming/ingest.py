@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from skywatch.operators.cleaning import clean_states
 from skywatch.schema import CLEANED_SCHEMA
 from skywatch.sources.messages import parse_messages
-from skywatch.streaming.common import with_trigger
+from skywatch.streaming.common import require_own_output, with_trigger
 
 CLEANED_COLUMNS = [f.name for f in CLEANED_SCHEMA.fields]
 
@@ -26,6 +26,7 @@ def start_ingest(messages: DataFrame, path: str, checkpoint: str, trigger: str |
     The file sink commits each micro-batch once, so a restart neither loses nor
     repeats rows.
     """
+    require_own_output(messages.sparkSession, path, checkpoint)
     writer = (cleaned_stream(messages).writeStream.queryName(name).outputMode("append")
               .format("json").option("path", path).option("checkpointLocation", checkpoint))
     return with_trigger(writer, trigger).start()

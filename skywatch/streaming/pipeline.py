@@ -9,10 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from skywatch.operators.model import AnomalyModel
-from skywatch.session import ensure_folder
 from skywatch.streaming.country import start_country_table
 from skywatch.streaming.ingest import cleaned_stream, start_ingest
-from skywatch.streaming.scoring import start_alert_report, start_scoring
+from skywatch.streaming.scoring import start_scoring
 from skywatch.streaming.windows import start_window_series
 
 
@@ -41,13 +40,11 @@ class OutputLayout:
 
 def start_pipeline(spark: SparkSession, source: Callable[[], DataFrame], layout: OutputLayout,
                    model: AnomalyModel | None = None, trigger: str | None = None,
-                   alerts: bool = True, state_size: int | None = None) -> list[StreamingQuery]:
+                   state_size: int | None = None) -> list[StreamingQuery]:
     """Start cleaned, country, window and scoring queries, each resuming from its checkpoint.
 
     ``source`` builds a fresh streaming DataFrame of landed-shape messages for
-    each query.  Without a model the scoring query is not started.  With
-    ``alerts`` a fifth query reports the alerts of newly stored scored rows
-    (a drain run rather calls ``start_alerts`` once scoring has finished).
+    each query.  Without a model the scoring query is not started.
     ``state_size`` sets the state partitions of the country and window queries
     at their first start (default: the cluster's cores).
     """
@@ -63,17 +60,9 @@ def start_pipeline(spark: SparkSession, source: Callable[[], DataFrame], layout:
                             layout.checkpoint("scoring"), trigger)
     if scoring is not None:
         queries.append(scoring)
-        if alerts:
-            queries.append(start_alerts(spark, layout, trigger))
     return queries
 
 
-def start_alerts(spark: SparkSession, layout: OutputLayout, trigger: str | None = None) -> StreamingQuery:
-    """Report alerts of the stored scored rows as they arrive."""
-    ensure_folder(spark, layout.scored)
-    return start_alert_report(spark, layout.scored, layout.checkpoint("alerts"), trigger)
-
-
 def await_all(spark: SparkSession, queries: list[StreamingQuery], poll_seconds: float = 1.0) -> None:
     """Wait until every query in ``queries`` stops; re-raise the first failure among them.
 

@@ -1,15 +1,15 @@
-"""Scoring stream: score every micro-batch, store it exactly once, report its alerts.
-
-Scored rows go to a file sink partitioned by broker batch (``batch_id``).  The
-sink's commit log makes the folder exactly-once: a micro-batch run again after a
-restart is recognised and not written twice, files of an attempt that did not
-commit are never read, and a broker batch that spans two micro-batches keeps
-both parts.  Alerts are reported by a second, light stream over the stored rows,
-so nothing is scored twice.
+"""Scoring stream: score every micro-batch, store it, print its alerts.
+
+Each run of a micro-batch appends its rows, marked with the micro-batch and the
+time of the run, to one folder per broker batch (``batch_id``).  Readers take the
+newest run of every micro-batch (``read_scored``), so one that runs again after a
+restart replaces its own rows and no others, and nothing stored is deleted.
 """
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -17,8 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from skywatch.functions.columns import batch_number
 from skywatch.operators.anomaly import alert_counts, alert_rows, detect_anomalies
 from skywatch.operators.model import AnomalyModel
-from skywatch.sources.stored import SCORED_STORED_SCHEMA
-from skywatch.streaming.common import with_trigger
+from skywatch.streaming.common import require_own_output, with_trigger
 
 
 def broker_batch_id(processing_time: str = "processing_time"):
@@ -26,15 +25,14 @@ def broker_batch_id(processing_time: str = "processing_time"):
     return batch_number(F.col(processing_time) - F.expr("INTERVAL 1 SECOND"))
 
 
-def scored_stream(spark: SparkSession, cleaned: DataFrame, model: AnomalyModel,
-                  parallelism: int | None = None) -> DataFrame:
+def scored_rows(spark: SparkSession, cleaned: DataFrame, model: AnomalyModel,
+                parallelism: int | None = None) -> DataFrame:
     """Cleaned rows scored by the model and the rules, with their broker ``batch_id``.
 
-    Each micro-batch is first range-partitioned on (batch_id, partition, offset)
-    over ``parallelism`` tasks (the cluster's cores by default): a source with few
-    partitions (a topic with three) still scores on every core, a single busy
-    broker batch is split across tasks, and neighbouring batches share a task,
-    so the sink writes few files per batch.
+    Rows are range-partitioned on (batch_id, partition, offset) over ``parallelism``
+    tasks (the cluster's cores by default): a topic with three partitions still
+    scores on every core, a busy broker batch is split across tasks, and
+    neighbouring batches share a task, so few files are written per batch.
     """
     tasks = parallelism or spark.sparkContext.defaultParallelism
     keyed = (cleaned.withColumn("batch_id", broker_batch_id())
@@ -47,46 +45,41 @@ def report_alerts(scored: DataFrame) -> int:
 
     Batches without alerts print nothing.  Rows reach the driver one partition at a time.
     """
-    flagged = scored.persist()
-    try:
-        total, batch = 0, None
-        counts = alert_counts(flagged)
-        rows = (alert_rows(flagged).join(counts, "batch_id")
-                .orderBy("batch_id", "topic_partition", "topic_offset"))
-        for row in rows.toLocalIterator():
-            if row["batch_id"] != batch:
-                batch = row["batch_id"]
-                total += row["alerts"]
-                print(f"alerts in batch {batch}: {row['alerts']} flights")
-            print("  " + ", ".join(f"{k}={v}" for k, v in row.asDict().items() if k not in ("batch_id", "alerts")))
-        return total
-    finally:
-        flagged.unpersist()
+    total, batch = 0, None
+    rows = (alert_rows(scored).join(alert_counts(scored), "batch_id")
+            .orderBy("batch_id", "topic_partition", "topic_offset"))
+    for row in rows.toLocalIterator():
+        if row["batch_id"] != batch:
+            batch = row["batch_id"]
+            total += row["alerts"]
+            print(f"alerts in batch {batch}: {row['alerts']} flights")
+        print("  " + ", ".join(f"{k}={v}" for k, v in row.asDict().items() if k not in ("batch_id", "alerts")))
+    return total
 
 
 def start_scoring(spark: SparkSession, cleaned: DataFrame, model: AnomalyModel | None, path: str,
                   checkpoint: str, trigger: str | None = None,
                   name: str = "anomaly_detection") -> StreamingQuery | None:
-    """Score the cleaned stream into ``path`` (JSON lines, one folder per ``batch_id``).
+    """Score the cleaned stream into ``path`` (JSON lines, one folder per ``batch_id``) and print alerts.
 
     Without a model nothing is started (returns ``None``): neither scores nor rules.
+    A micro-batch without cleaned rows writes nothing.
     """
     if model is None:
         return None
-    writer = (scored_stream(spark, cleaned, model).writeStream.queryName(name).outputMode("append")
-              .format("json").partitionBy("batch_id").option("path", path)
-              .option("checkpointLocation", checkpoint))
-    return with_trigger(writer, trigger).start()
-
-
-def start_alert_report(spark: SparkSession, path: str, checkpoint: str, trigger: str | None = None,
-                       name: str = "anomaly_alerts") -> StreamingQuery:
-    """Print each new micro-batch of stored scored rows' alerts (see ``report_alerts``)."""
-    stored = spark.readStream.schema(SCORED_STORED_SCHEMA).json(path)
-
-    def report(batch: DataFrame, batch_id: int) -> None:
-        report_alerts(batch)
-
-    writer = (stored.writeStream.queryName(name).foreachBatch(report)
-              .option("checkpointLocation", checkpoint))
+    require_own_output(spark, path, checkpoint)
+
+    def store(batch: DataFrame, number: int) -> None:
+        arrived = batch.persist()               # range partitioning reads its input twice
+        scored = scored_rows(spark, arrived, model).persist()
+        try:
+            if not scored.isEmpty():
+                (scored.withColumns({"micro_batch": F.lit(number), "run": F.lit(time.time_ns())})
+                 .write.mode("append").partitionBy("batch_id").json(path))
+                report_alerts(scored)
+        finally:
+            scored.unpersist()
+            arrived.unpersist()
+
+    writer = cleaned.writeStream.queryName(name).foreachBatch(store).option("checkpointLocation", checkpoint)
     return with_trigger(writer, trigger).start()

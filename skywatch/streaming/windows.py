@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from skywatch.functions.columns import round_half_up
 from skywatch.operators.cleaning import with_event_time
-from skywatch.streaming.common import state_partitions, with_trigger
+from skywatch.streaming.common import require_own_output, state_partitions, with_trigger
 
 
 def watermarked_window_stats(cleaned: DataFrame, size: str = "2 minutes", lateness: str = "1 minute") -> DataFrame:
@@ -30,6 +30,7 @@ def start_window_series(cleaned: DataFrame, path: str, checkpoint: str, trigger:
                         size: str = "2 minutes", lateness: str = "1 minute",
                         name: str = "windowed_stats", partitions: int | None = None) -> StreamingQuery:
     """Append each closed window once to ``path`` as JSON lines; state lives in the checkpoint."""
+    require_own_output(cleaned.sparkSession, path, checkpoint)
     writer = (watermarked_window_stats(cleaned, size, lateness).writeStream.queryName(name)
               .outputMode("append").format("json").option("path", path)
               .option("checkpointLocation", checkpoint))

@@ -83,37 +83,71 @@ def test_ingest_restart_writes_each_row_once(spark, tmp_path):
     assert rows.select("topic_offset").distinct().count() == 9
 
 
-def test_scoring_stream_is_exactly_once_across_restart_and_replay(spark, tmp_path, capsys):
-    from skywatch.streaming.scoring import start_alert_report, start_scoring
+def test_scoring_replay_replaces_its_own_rows_only(spark, tmp_path, capsys):
+    from skywatch.streaming.scoring import start_scoring
 
-    model = fit_model(spark, states_frame(spark, 80), trees=5)
+    first, second = (fit_model(spark, states_frame(spark, 80), trees=t) for t in (5, 7))
     source = tmp_path / "landed"
     source.mkdir()
-    write_batches(str(source), only={0, 1})
+    write_batches(str(source), [[10, 130, None], [200], [400]], only={0, 1})
     out, ck = str(tmp_path / "scored"), tmp_path / "ck"
 
-    def run():
+    def run(model):
         stream = cleaned_stream(landed_message_stream(spark, str(source), max_files_per_trigger=1))
         await_all(spark, [start_scoring(spark, stream, model, out, str(ck), "available-now")])
+        return {r["topic_offset"]: r["anomaly_score"] for r in stored.read_scored(spark, out).collect()}
 
-    run()
-    assert stored.read_scored(spark, out).count() == 4
+    before = run(first)
+    assert sorted(before) == [0, 1, 2, 3]
     # Forget the last commit (a file this test's run made) so the restart runs that micro-batch again.
     last = max(int(n) for n in os.listdir(ck / "commits") if n.isdigit())
     for name in (str(last), f".{last}.crc"):
         if (ck / "commits" / name).exists():
             os.remove(ck / "commits" / name)
-    write_batches(str(source), only={2})
-    run()
-    scored = stored.read_scored(spark, out)
-    assert scored.count() == 5 and scored.select("topic_offset").distinct().count() == 5
-    assert scored.filter(F.col("anomaly_score").isNull()).count() == 0
-    assert scored.select("batch_id").distinct().count() == 3
-    await_all(spark, [start_alert_report(spark, out, str(tmp_path / "alerts"), "available-now")])
+    write_batches(str(source), [[10, 130, None], [200], [400]], only={2})
+    after = run(second)
+    assert stored.read_scored(spark, out).count() == 5 and sorted(after) == [0, 1, 2, 3, 4]
+    assert [after[k] for k in (0, 1, 2)] == [before[k] for k in (0, 1, 2)] and after[3] != before[3]
     assert start_scoring(spark, cleaned_stream(landed_message_stream(spark, str(source))), None, out,
                          str(tmp_path / "ck3")) is None
 
 
+def test_broker_batch_split_over_micro_batches_keeps_both_parts_and_prints_every_alert(spark, tmp_path, capsys):
+    from skywatch.streaming.scoring import start_scoring
+
+    source = tmp_path / "landed"
+    source.mkdir()
+    write_batches(str(source), [[10] * 40, [10] * 30])
+    for k in (0, 1):                            # made-up overspeed flights, all in one broker batch
+        path = str(source / f"batch-{k:03d}.parquet")
+        rows = pq.read_table(path).to_pylist()
+        for row in rows:
+            row["payload"] = row["payload"].replace(b'"velocity": 200.0', b'"velocity": 450.0')
+            row["broker_time"] = dt.datetime.fromtimestamp(BASE, dt.timezone.utc)
+        pq.write_table(pa.Table.from_pylist(rows, SCHEMA), path)
+    stream = cleaned_stream(landed_message_stream(spark, str(source), max_files_per_trigger=1))
+    model = fit_model(spark, states_frame(spark, 80), trees=5)
+    out = str(tmp_path / "scored")
+    await_all(spark, [start_scoring(spark, stream, model, out, str(tmp_path / "ck"), "available-now")])
+    rows = stored.read_scored(spark, out)
+    assert rows.count() == 70 and rows.select("batch_id").distinct().count() == 1
+    printed = capsys.readouterr().out
+    assert printed.count("topic_offset=") == 70
+    assert "40 flights" in printed and "30 flights" in printed
+
+
+def test_new_checkpoint_on_filled_output_is_refused(spark, tmp_path):
+    import pytest
+
+    source = tmp_path / "landed"
+    source.mkdir()
+    write_batches(str(source), only={0})
+    out = str(tmp_path / "cleaned")
+    await_all(spark, [start_ingest(landed_message_stream(spark, str(source)), out, str(tmp_path / "a"), "available-now")])
+    with pytest.raises(ValueError, match="another checkpoint"):
+        start_ingest(landed_message_stream(spark, str(source)), out, str(tmp_path / "b"), "available-now")
+
+
 def test_country_table_grows_and_ends_equal_to_the_batch_ranking(spark, tmp_path):
     from skywatch.operators.traffic import country_stats, rank_countries
     from skywatch.streaming.country import start_country_table
@@ -175,7 +209,7 @@ def test_alert_report_prints_counts_per_batch_and_nothing_without_alerts(spark,
     assert capsys.readouterr().out == ""
 
 
-def test_live_pipeline_starts_five_queries_and_stops_cleanly(spark, tmp_path):
+def test_live_pipeline_starts_four_queries_and_stops_cleanly(spark, tmp_path):
     from skywatch.streaming.pipeline import OutputLayout, start_pipeline
 
     source = tmp_path / "landed"
@@ -186,7 +220,7 @@ def test_live_pipeline_starts_five_queries_and_stops_cleanly(spark, tmp_path):
     queries = start_pipeline(spark, lambda: landed_message_stream(spark, str(source)), layout, model,
                              trigger="1 second")
     try:
-        assert len(queries) == 5
+        assert len(queries) == 4
         for q in queries:
             q.processAllAvailable()
         assert stored.read_cleaned(spark, layout.cleaned).count() == 9
