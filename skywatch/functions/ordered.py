@@ -22,6 +22,16 @@ def time_bucket(ts: str | Column, seconds: int = BUCKET_SECONDS) -> Column:
     return F.floor(F.unix_seconds(c) / seconds).cast("bigint")
 
 
+def range_shares(ranges: int = 256) -> list[float]:
+    """Shares at which ``percentile_approx`` cuts values into ranges of about equal size."""
+    return [i / ranges for i in range(1, ranges)]
+
+
+def value_range(value: str, cuts: Column) -> Column:
+    """Number of the range between ``cuts`` that holds ``value``: a bucket for values instead of times."""
+    return F.size(F.filter(cuts, lambda c: c < F.col(value)))
+
+
 def _before(order: str, by: Sequence[str] = ()) -> Window:
     return Window.partitionBy(*by).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
 

@@ -4,42 +4,28 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skywatch.functions.ordered import range_shares, running_total, value_range
 
-def exact_percentile(df: DataFrame, column: str, p: float, accuracy: int = 10000) -> float | None:
+
+def exact_percentile(df: DataFrame, column: str, p: float) -> float | None:
     """The ``p`` quantile of ``column``, linearly interpolated at rank p * (n - 1).
 
-    Matches NumPy's default percentile.  ``percentile_approx`` first brackets the
-    two ranks needed (its rank error is at most n / accuracy); a counting pass
-    checks the bracket, and only the distinct values inside it are ordered.  If
-    the check fails the bracket widens to everything, so the answer stays exact.
+    Matches NumPy's default percentile.  Values are counted first, and the counts
+    added up in ranges of about equal size, so no task orders them all.
     """
-    lo_q, hi_q = max(0.0, p - 2.0 / accuracy), min(1.0, p + 2.0 / accuracy)
-    first = df.agg(F.count(column).alias("n"),
-                   F.percentile_approx(column, [lo_q, hi_q], accuracy).alias("b")).first()
-    n = int(first["n"])
+    n, cuts = df.agg(F.count(column), F.percentile_approx(column, range_shares())).first()
     if n == 0:
         return None
     rank = p * (n - 1)
     lo_rank = int(math.floor(rank))
     hi_rank = min(lo_rank + 1, n - 1)
-    low, high = first["b"]
-    check = df.agg(F.count_if(F.col(column) < low).alias("below"),
-                   F.count_if(F.col(column) <= high).alias("upto")).first()
-    below = int(check["below"])
-    if not (below <= lo_rank and int(check["upto"]) > hi_rank):
-        low, high, below = -math.inf, math.inf, 0
-    inside = (df.filter((F.col(column) >= low) & (F.col(column) <= high))
-              .groupBy(column).agg(F.count(F.lit(1)).alias("k")))
-    running = Window.orderBy(column).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = inside.withColumn("upto", F.sum("k").over(running) + F.lit(below))
-    picked = ranked.agg(
-        F.min(F.when(F.col("upto") > lo_rank, F.col(column))).alias("v_lo"),
-        F.min(F.when(F.col("upto") > hi_rank, F.col(column))).alias("v_hi")).first()
-    v_lo, v_hi = float(picked["v_lo"]), float(picked["v_hi"])
-    return v_lo + (rank - lo_rank) * (v_hi - v_lo)
+    counts = df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("k"))
+    ranked = running_total(counts, "k", [column], value_range(column, F.lit(cuts)), "upto")
+    v_lo, v_hi = ranked.agg(*[F.min(F.when(F.col("upto") > r, F.col(column))) for r in (lo_rank, hi_rank)]).first()
+    return float(v_lo) + (rank - lo_rank) * (float(v_hi) - float(v_lo))
 
 
 def approx_percentile(df: DataFrame, column: str, p: float, rank_error: float = 0.01) -> float | None:

@@ -5,13 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skywatch.functions.ordered import running_total
+from skywatch.functions.ordered import range_shares, running_total, value_range
 from skywatch.operators.scaler import fit_scaler
 from skywatch.schema import FEATURES
 from skywatch.session import materialize
 
-BUCKETS = 256
-
 
 def _values(rows: DataFrame, features: list[str], training: int) -> DataFrame:
     return rows.select(F.posexplode(F.array(*[F.col(f).cast("double") for f in features])).alias("position", "value"),
@@ -34,11 +32,11 @@ def feature_drift(train: DataFrame, live: DataFrame, features: list[str] = FEATU
     sides = counts.groupBy("position").agg(
         F.sum("training").alias("training_rows"), F.sum("live").alias("live_rows"),
         F.try_divide(F.sum(F.col("value") * F.col("live")), F.sum("live")).alias("live_mean"),
-        F.percentile_approx("value", [i / BUCKETS for i in range(1, BUCKETS)]).alias("cuts"))
+        F.percentile_approx("value", range_shares()).alias("cuts"))
     whole = {c: F.col(c).cast("decimal(18,0)") for c in ("training", "live", "training_rows", "live_rows")}
     steps = counts.join(F.broadcast(sides), "position").select(                 # one row per feature
         "position", "value", (whole["training"] * whole["live_rows"] - whole["live"] * whole["training_rows"]).alias("step"),
-        F.size(F.filter("cuts", lambda c: c < F.col("value"))).alias("range"))
+        value_range("value", F.col("cuts")).alias("range"))
     gaps = (running_total(steps, "step", ["value"], F.col("range"), "gap", by=["position"])
             .groupBy("position").agg(F.max(F.abs("gap")).cast("double").alias("gap")))
     rows = fit_scaler(train, features).join(sides, "position", "left").join(gaps, "position", "left")

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from skywatch.operators import monitor
 from skywatch.operators.anomaly import detect_anomalies
 from skywatch.plans.models import scored_history, trained_model
-from skywatch.plans.telemetry import cleaned_messages
-from skywatch.schema import CLEANED_SCHEMA, STATE_COLUMNS
+from skywatch.plans.telemetry import cleaned_between, cleaned_messages
+from skywatch.schema import BATCH_SECONDS, CLEANED_SCHEMA, STATE_COLUMNS
 from skywatch.session import use_utc
 from skywatch.sources import tables
 
@@ -36,14 +36,29 @@ def _view(spark: SparkSession, folder: str):
     return refreshes, monitor.view_refresh(refreshes)
 
 
+def _newest_batches(spark: SparkSession, folder: str, until: int) -> int:
+    """Start (epoch seconds) of the last broker batches with cleaned rows that the view shows before ``until``.
+
+    Looks back ten minutes, and further only while there are too few such batches.
+    """
+    oldest = tables.position_messages(spark, folder).agg(F.min(F.unix_seconds("broker_time"))).first()[0]
+    span = 600
+    while True:
+        ends = (cleaned_between(spark, folder, until - span, until).select(F.unix_seconds("processing_time").alias("t"))
+                .distinct().orderBy(F.desc("t")).limit(monitor.RECENT_BATCHES).collect())
+        if len(ends) == monitor.RECENT_BATCHES or oldest is None or until - span <= oldest:
+            return min((r["t"] for r in ends), default=until) - BATCH_SECONDS
+        span *= 8
+
+
 def _view_rows(spark: SparkSession, folder: str):
     """The rows the view shows now, and the view's refresh (None without refreshes)."""
-    refreshes, view = _view(spark, folder)
-    cleaned = _cleaned(spark, folder)
+    _, view = _view(spark, folder)
     if view is None:
-        return cleaned.limit(0).withColumn("refresh_id", F.lit(None).cast("bigint")), None
-    current = refreshes.filter(F.col("refresh_id") == F.lit(view["refresh_id"]))
-    return monitor.recent_rows(current, cleaned), view
+        return _cleaned(spark, folder).limit(0).withColumn("refresh_id", F.lit(None).cast("bigint")), None
+    until = int(view["refreshed_at"].timestamp()) // BATCH_SECONDS * BATCH_SECONDS      # batches that have ended
+    rows = cleaned_between(spark, folder, _newest_batches(spark, folder, until), until)
+    return rows.select(F.lit(view["refresh_id"]).cast("bigint").alias("refresh_id"), *CLEANED_COLUMNS), view
 
 
 def dashboard_kpis_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,6 +6,7 @@ Each job reads the landed tables under ``folder`` and returns a lazy DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skywatch.operators import anomaly, cleaning, traffic
 from skywatch.session import use_utc
@@ -25,6 +26,18 @@ def cleaned_messages(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.clean_states(parsed_messages(spark, folder, with_broker_time=True))
 
 
+def cleaned_between(spark: SparkSession, folder: str, start: int, end: int) -> DataFrame:
+    """Cleaned observations of messages landed from ``start`` until before ``end`` (epoch seconds).
+
+    Both bounds reach the Parquet scan, so older and newer row groups are not read.
+    """
+    use_utc(spark)
+    landed = F.col("broker_time")
+    messages = tables.position_messages(spark, folder).filter(
+        (landed >= F.timestamp_seconds(F.lit(start))) & (landed < F.timestamp_seconds(F.lit(end))))
+    return cleaning.clean_states(parse_messages(messages, carry=["topic_partition", "topic_offset", "broker_time"]))
+
+
 def parse_messages_job(spark: SparkSession, folder: str) -> DataFrame:
     """Every landed message parsed into the eleven typed state fields."""
     return parsed_messages(spark, folder)

@@ -152,3 +152,10 @@ def test_feed_holds_the_last_scored_rows_of_the_view(spark, sf0001):
     feed = [r.asDict() for r in monitor_jobs.anomaly_feed_job(spark, sf0001).orderBy("feed_position").collect()]
     assert [r.pop("feed_position") for r in feed] == list(range(1, len(scored) + 1)) and feed
     assert feed == [{k: r[k] for k in monitor.FEED_COLUMNS} for r in scored]
+
+
+def test_current_view_equals_the_recent_rows_of_its_refresh(spark, sf001):
+    rows, view = monitor_jobs._view_rows(spark, sf001)
+    expected = monitor_jobs.recent_flights(spark, sf001).filter(F.col("refresh_id") == view["refresh_id"]).select(*rows.columns)
+    assert rows.count() == expected.count() > 0
+    assert rows.exceptAll(expected).count() == 0

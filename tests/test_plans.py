@@ -29,6 +29,11 @@ def test_top_k_views_use_a_distributed_top_k(spark, sf0001):
     assert "TakeOrderedAndProject" in plan
 
 
+def test_current_view_reads_only_its_own_time_span(spark, sf0001):
+    plan = plan_of(monitor.top_countries_job(spark, sf0001))
+    assert "GreaterThanOrEqual(broker_time" in plan and "LessThan(broker_t" in plan
+
+
 def test_rule_hits_stay_in_generated_code(spark, sf0001):
     plan = plan_of(telemetry.rule_hits_by_country_job(spark, sf0001))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
