@@ -175,24 +175,30 @@ def margins(table: WordScores, texts: list[str | None]) -> np.ndarray:
 
 
 def draw_labelled(docs: DataFrame, labels: DataFrame, texts: int = TEXTS) -> DataFrame:
-    """``text`` and ``toxic`` of at most ``texts`` labelled documents, drawn by the hash of ``doc_id``.
+    """``text`` and ``toxic`` of at most ``texts`` distinct labelled texts, drawn by their hash.
 
-    Only numbers are joined and sorted; the texts are looked up for the drawn ones.
+    A text that several documents share is drawn once, with the label that most of
+    them have (toxic if as many have either).  Only numbers are joined and sorted;
+    the texts are looked up for the drawn ones.
     """
-    drawn = (docs.select("doc_id").join(labels.where("toxic is not null").select("doc_id", "toxic"), "doc_id")
-             .groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-             .orderBy(F.xxhash64("doc_id"), "doc_id").limit(texts))
-    return docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("text", "toxic")
+    hashed = docs.where("text is not null").select("doc_id", F.xxhash64("text").alias("hash"), "text")
+    known = labels.where("toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    drawn = (hashed.select("doc_id", "hash").join(known, "doc_id")
+             .groupBy("hash").agg(F.min("doc_id").alias("doc_id"), (F.avg("toxic") >= 0.5).cast("int").alias("toxic"))
+             .orderBy("hash").limit(texts))
+    return hashed.join(F.broadcast(drawn), ["doc_id", "hash"]).select("text", "toxic").distinct()
 
 
 def train(labelled: DataFrame) -> Model:
     """Train on ``text`` and ``toxic`` (0/1) of a bounded sample, as ``draw_labelled`` gives it.
 
-    Rows without text or label are left out.  Without any toxic or any clean
-    word, every text gets the share of toxic rows as its score.
+    Rows without text or label are left out, and copies of a text count once, with
+    the label that most of them have.  Without any toxic or any clean word, every
+    text gets the share of toxic texts as its score.
     """
     spark = labelled.sparkSession
-    sample = labelled.where("text is not null and toxic is not null").select("text", F.col("toxic").cast("int"))
+    sample = (labelled.where("text is not null and toxic is not null")
+              .groupBy("text").agg((F.avg("toxic") >= 0.5).cast("int").alias("toxic")))
 
     def count(frames):
         import pandas as pd

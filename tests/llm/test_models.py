@@ -1,5 +1,6 @@
 """Language and toxicity models: held-out accuracy on the landed tables, and odd rows."""
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from skywatch.llm import jobs, language, toxicity
@@ -46,6 +47,23 @@ def test_disguised_insults_are_tolerated():
     assert "idiot" in toxicity.split_words("you i d i o t there")
 
 
+def test_copies_of_a_text_teach_toxicity_once(spark):
+    # Made-up insults among made-up words; one toxic text is copied 200 times.
+    rows = [(i, f"common{i % 7} word{i % 5} " + ("idiot" if i % 3 == 0 else f"fine{i % 11}"), int(i % 3 == 0)) for i in range(60)]
+    copied = "harmless orchard idiot"
+    once, often = ([*rows, *((100 + i, copied, 1) for i in range(n))] for n in (1, 200))
+    models = []
+    for given in (once, often):
+        table = spark.createDataFrame(given, "doc_id long, text string, toxic int").repartition(3)
+        drawn = toxicity.draw_labelled(table.select("doc_id", "text"), table.select("doc_id", "toxic"), 1000)
+        assert drawn.count() == len({text for _, text, _ in given})
+        models += [toxicity.train(drawn), toxicity.train(table)]
+    for model in models[1:]:
+        assert np.allclose(model.weights, models[0].weights, atol=1e-4)
+        assert np.allclose([model.offset, model.slope, model.middle],
+                           [models[0].offset, models[0].slope, models[0].middle], rtol=1e-3)
+
+
 def test_toxicity_without_labels_or_texts(spark):
     rows = [(1, None, None, 0), (2, "", None, 1), (3, "plain words", None, 0)]
     model = toxicity.train(frame(spark, rows).withColumnRenamed("record", "toxic"))
