@@ -63,8 +63,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Pack the documents' token ids into sequences of 2048."""
-    return packing.pack_documents(docs, tokenizer_file("word_bpe_49k.json").decode(), capacity=2048)
+    """Pack the documents' token ids into sequences of 2048; the ids are part of the result."""
+    return packing.pack_documents(docs, tokenizer_file("word_bpe_49k.json").decode(), capacity=2048, keep_ids=True)
 
 
 STAGES = [
