@@ -34,8 +34,9 @@ class WordIds(dict):
             self.clear()
             self._runs = {"": b""}
         # A plain word is a run of letters between runs of marks, each a token run of its own.
+        # Lower case can add a mark that splits the run (İ).
         letters = word.strip(_MARKS)
-        if letters.isalpha() and max(letters) < "ɐ" and "<|" not in word:
+        if letters.isalpha() and max(letters) < "ɐ" and letters.lower().isalpha() and "<|" not in word:
             at = word.index(letters)
             ids = (self._run(word[:at], False) + self._run(letters.lower(), True)
                    + self._run(word[at + len(letters):], False))

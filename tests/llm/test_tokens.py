@@ -37,7 +37,7 @@ def test_word_table_equals_tokenizer(word_file):
         assert np.frombuffer(table.text(text), "<u4").tolist() == expected
 
     same()
-    for text in ("<|endoftext|> we'll 'tis", "ÉTÉ||$$ (straße)", "x'll'd"):
+    for text in ("<|endoftext|> we'll 'tis", "ÉTÉ||$$ (straße)", "x'll'd", "İstanbul, DİYARBAKIR"):
         assert np.frombuffer(table.text(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
 
 
