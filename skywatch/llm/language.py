@@ -117,14 +117,16 @@ def cross_entropies(table: WordScores, texts: list[str | None]) -> np.ndarray:
 
 
 def train(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE) -> Model:
-    """Fit on a bounded sample: ``texts_per_language`` whole texts of each ``lang``, drawn by hash.
+    """Fit on a bounded sample: ``texts_per_language`` distinct whole texts of each ``lang``, drawn by hash.
 
     Nine tenths are counted; the rest set the rejection limits.  Rows without
     text or ``lang`` are left out.
     """
-    drawn = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
-    sample = (labelled.where("text is not null and lang is not null").select("text", "lang")
-              .withColumn("drawn", F.row_number().over(drawn)).where(F.col("drawn") <= texts_per_language))
+    known = labelled.where("text is not null and lang is not null").select("lang", F.xxhash64("text").alias("hash"), "text")
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
+    drawn = (known.select("lang", "hash").distinct().withColumn("drawn", place)
+             .where(F.col("drawn") <= texts_per_language))
+    sample = known.join(F.broadcast(drawn), ["lang", "hash"]).select("text", "lang", "drawn").distinct()
 
     def count(frames):
         for frame in frames:

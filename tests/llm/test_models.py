@@ -24,6 +24,17 @@ def test_language_of_odd_texts(spark, sf001):
     assert found[4].lang_pred == "en" and not found[4].rejected
 
 
+def test_copies_of_a_text_leave_the_language_model_as_it_is(spark):
+    # Made-up texts; the copied one comes first in the order in which texts are drawn.
+    texts = [f"word{chr(97 + i)} {'lorem ipsum dolor sit amet'[i:]} {chr(97 + i) * 4}" for i in range(20)]
+    table = spark.createDataFrame([(t, "x") for t in texts], "text string, lang string")
+    first = table.orderBy(F.xxhash64("text")).first().text
+    copies = spark.createDataFrame([(first, "x")] * 100, table.schema)
+    once, often = (language.train(t, 20) for t in (table, table.union(copies).repartition(3)))
+    assert all(np.array_equal(a, b) for x, y in zip(once.grams, often.grams) for a, b in zip(x, y))
+    assert once.limits.tolist() == often.limits.tolist()
+
+
 def test_kneser_ney_prefers_seen_words():
     rates = language.fit({"x": {"abab": 3, "abba": 1, "b": 2}, "y": {"cdcd": 5}}).rate(["abab", "cdcd", "12"])
     assert rates[0, 0] > rates[0, 1] and rates[1, 1] > rates[1, 0]
