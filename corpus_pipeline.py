@@ -36,8 +36,14 @@ def _numbered(docs: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that no language model recognises; the models learn from the labelled rows."""
-    found = language.identify(F.col("text"), language.train(docs), spark)
+    """Drop documents that no language model recognises; the models learn from the labelled rows.
+
+    Without any labelled text there is nothing to judge by, and all documents stay.
+    """
+    model = language.train(docs)
+    if not model.languages:
+        return docs
+    found = language.identify(F.col("text"), model, spark)
     return (docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("record"), found.alias("found"))
             .where("not found.rejected").select("record.*"))
 

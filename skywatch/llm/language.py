@@ -120,7 +120,7 @@ def train(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE) ->
     """Fit on a bounded sample: ``texts_per_language`` distinct whole texts of each ``lang``, drawn by hash.
 
     Nine tenths are counted; the rest set the rejection limits.  Rows without
-    text or ``lang`` are left out.
+    text or ``lang`` are left out.  If no row is left, the model has no languages.
     """
     known = labelled.where("text is not null and lang is not null").select("lang", F.xxhash64("text").alias("hash"), "text")
     place = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
@@ -145,7 +145,7 @@ def train(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE) ->
         if row.word is not None:
             words.setdefault(row.lang, {})[row.word] = row.times
     if not words:
-        raise ValueError("no labelled text to learn a language from")
+        return Model([], [], [], np.zeros(0, np.float32))
     model = fit(words)
     held = [r for r in rows if r.held is not None and r.lang in words]
     if held:
@@ -167,7 +167,8 @@ def identify(text: Column, model: Model, spark) -> Column:
     """Struct ``lang_pred``, ``score``, ``cross_entropy``, ``rejected`` of a text column.
 
     ``lang_pred`` is a learned language, or ``und`` (score 0, rejected) for a null
-    text or one without a letter; ties go to the first language by name.
+    text or one without a letter, and for every text if the model has no languages;
+    ties go to the first language by name.
     ``score`` is the winner's share of probability at the length-normalised
     cross-entropies of ten characters.
     """
@@ -181,7 +182,9 @@ def identify(text: Column, model: Model, spark) -> Column:
         for batch in batches:
             found = []
             for at in range(0, len(batch), 512):
-                rates = cross_entropies(table, batch.slice(at, 512).to_pylist())
+                part = batch.slice(at, 512)
+                rates = (cross_entropies(table, part.to_pylist()) if model.languages
+                         else np.full((len(part), 1), np.nan))
                 for rate in rates:
                     if np.isnan(rate[0]):
                         found.append(("und", 0.0, None, True))

@@ -3,6 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from skywatch.llm import jobs, language, toxicity
 from tests.llm.helpers import frame
 
@@ -35,6 +36,15 @@ def test_copies_of_a_text_leave_the_language_model_as_it_is(spark):
     assert once.limits.tolist() == often.limits.tolist()
 
 
+def test_language_without_labelled_texts(spark):
+    docs = spark.createDataFrame([(1, "some words", None), (2, None, "en")], "doc_id long, text string, lang string")
+    for given in (docs, docs.where("false")):
+        model = language.train(given)
+        found = [r.found for r in docs.select(language.identify(F.col("text"), model, spark).alias("found")).collect()]
+        assert [(f.lang_pred, f.score, f.rejected) for f in found] == [("und", 0.0, True)] * 2
+        assert corpus_pipeline.keep_known_languages(spark, given, "").count() == given.count()
+
+
 def test_kneser_ney_prefers_seen_words():
     rates = language.fit({"x": {"abab": 3, "abba": 1, "b": 2}, "y": {"cdcd": 5}}).rate(["abab", "cdcd", "12"])
     assert rates[0, 0] > rates[0, 1] and rates[1, 1] > rates[1, 0]
