@@ -6,7 +6,10 @@ least hash among its 32-byte grams.  Neighbouring windows share it, so a run of
 them travels as one record, and only runs whose digit occurs again go on.  Equal
 runs repeat as a whole.  Runs that differ but share a first digit are compared
 window by window, most significant digits first; a group that falls to one
-window is dropped.
+window is dropped.  A passage that many documents share gives each of them runs
+of one digit; the windows of such a digit are dealt out by a hash of all their
+bytes instead, and each batch passes on only its first window of a kind, so no
+task has to hold all of them.
 
 The order of documents is that of ``doc_id``.  A text that several documents
 share is examined once, for the smallest ``doc_id``.
@@ -28,6 +31,8 @@ from skywatch.session import materialize
 GRAM = 32
 PART_BYTES = 1 << 21
 BUCKET_BYTES = 24 << 20                         # text per bucket of first digits
+BUCKET_WINDOWS = 1 << 20                        # windows per bucket when they are compared one by one
+RUNS_PER_DIGIT = 1000                           # runs of one digit that are compared in one group
 _KEY = ["doc", "tie"]                           # smallest doc_id with a text; tells texts of one doc_id apart
 _RUN = np.dtype([("digit", "<u8"), ("whole", "<u8"), ("doc", "<i8"), ("tie", "<i8"), ("start", "<i4"), ("count", "u1")])
 _SPAN = pa.schema([("doc", pa.int64()), ("tie", pa.int64()), ("start", pa.int32()), ("stop", pa.int32()),
@@ -138,8 +143,38 @@ def _split_first(found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return found[by[new]], found[by[~new]]
 
 
+def _shared_digits(first: np.ndarray) -> np.ndarray:
+    """Whether a neighbour, in order of digits, has the same one."""
+    shared = np.zeros(len(first), bool)
+    shared[1:] = first["digit"][1:] == first["digit"][:-1]
+    shared[:-1] |= shared[1:]
+    return shared
+
+
+def _packed(kinds: list[tuple[int, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+    """Runs of each kind as one packed array per bucket."""
+    rows = []
+    for kind, found, bucket in kinds:
+        by = np.argsort(bucket, kind="stable")
+        cuts = np.flatnonzero(np.diff(bucket[by])) + 1
+        rows += [(int(bucket[part[0]]), kind, found[part].tobytes()) for part in np.split(by, cuts) if len(part)]
+    return pa.RecordBatch.from_arrays(
+        [pa.array(c, t) for c, t in zip(zip(*rows) if rows else ([], [], []),
+                                        (pa.int64(), pa.int32(), pa.binary()))], ["bucket", "kind", "runs"])
+
+
+def _unpacked(table: pa.Table, kind: int) -> np.ndarray:
+    return np.frombuffer(b"".join(r.as_py() for r, k in zip(table["runs"], table["kind"]) if k.as_py() == kind), _RUN)
+
+
 def _record_runs(depth: int, buckets: int):
-    """Runs of a batch of texts as packed arrays by bucket; those that repeat within the batch are set apart."""
+    """Runs of a batch of texts as packed arrays by bucket, of four kinds.
+
+    0: the only run of its digit in the batch, 1: a run that repeats within the
+    batch, 2: one of several different runs of a digit, 3: one mark for each such
+    digit.  Kinds 0 and 3 go to their digit's bucket, a bounded number per batch;
+    the others need no company and are spread evenly.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             doc, tie = (batch.column(k).to_numpy(zero_copy_only=False) for k in _KEY)
@@ -158,15 +193,37 @@ def _record_runs(depth: int, buckets: int):
             if not parts:
                 continue
             first, later = _split_first(np.concatenate(parts))
-            rows = []
-            for kind, found in ((0, first), (1, later)):
-                bucket = found["digit"] % np.uint64(buckets)
-                by = np.argsort(bucket, kind="stable")
-                cuts = np.flatnonzero(np.diff(bucket[by])) + 1
-                rows += [(int(bucket[part[0]]), kind, found[part].tobytes()) for part in np.split(by, cuts) if len(part)]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(zip(*rows) if rows else ([], [], []),
-                                                (pa.int64(), pa.int32(), pa.binary()))], ["bucket", "kind", "runs"])
+            shared = _shared_digits(first)
+            single, near = first[~shared], first[shared]
+            marks = near[np.unique(near["digit"], return_index=True)[1]]
+            yield _packed([(0, single, single["digit"] % np.uint64(buckets)), (1, later, np.arange(len(later)) % buckets),
+                           (2, near, np.arange(len(near)) % buckets), (3, marks, marks["digit"] % np.uint64(buckets))])
+    return run
+
+
+def _record_windows(depth: int, buckets: int):
+    """Windows of a batch of runs, packed by a hash of all their bytes: 0 the first of each kind, 1 its repeats."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            strings = batch.column("bytes").to_pylist()
+            data = np.frombuffer(b"".join(strings), np.uint8)
+            lengths = np.array([len(s) for s in strings], np.int64)
+            counts = lengths - depth + 1
+            string = np.repeat(np.arange(len(strings)), counts)
+            offset = np.arange(len(string)) - np.repeat(np.cumsum(counts) - counts, counts)
+            power, inverse, value = _powers(1 << max(22, len(data).bit_length()))
+            sums = np.zeros(len(data) + 1, np.uint64)
+            np.cumsum(value[data] * power[:len(data)], out=sums[1:])
+            at = (np.cumsum(lengths) - lengths)[string] + offset
+            found = np.empty(len(string), _RUN)
+            for name in (*_KEY, "start", "digit"):
+                found[name] = batch.column(name).to_numpy().astype(_RUN[name])[string]
+            found["start"] += offset.astype(np.int32)
+            found["whole"], found["count"] = _mixed((sums[at + depth] - sums[at]) * inverse[at]), 1
+            first, later = _split_first(found)
+            yield _packed([(0, first, first["whole"] % np.uint64(buckets)), (1, later, np.arange(len(later)) % buckets)])
     return run
 
 
@@ -179,18 +236,21 @@ def _spans(found: np.ndarray, depth: int, digit: np.ndarray | None = None) -> pa
 def _compare_runs(depth: int):
     """Spans of equal runs, and with their digit the runs to compare window by window."""
     def run(table: pa.Table) -> pa.Table:
-        packed = [b"".join(r.as_py() for r, k in zip(table["runs"], table["kind"]) if k.as_py() == kind)
-                  for kind in (0, 1)]
-        first, later = _split_first(np.frombuffer(packed[0], _RUN))
-        shared = np.zeros(len(first), bool)
-        shared[1:] = first["digit"][1:] == first["digit"][:-1]
-        shared[:-1] |= shared[1:]
-        near = first[shared]
-        return pa.concat_tables([_spans(np.frombuffer(packed[1], _RUN), depth), _spans(later, depth),
+        first, later = _split_first(_unpacked(table, 0))
+        shared = _shared_digits(first) | np.isin(first["digit"], _unpacked(table, 3)["digit"])
+        near = np.concatenate([first[shared], _unpacked(table, 2)])
+        return pa.concat_tables([_spans(_unpacked(table, 1), depth), _spans(later, depth),
                                  _spans(near, depth, near["digit"].copy())])
     return run
 
 
+def _repeated_of_packed(depth: int):
+    """Spans of packed windows that occur earlier."""
+    def run(table: pa.Table) -> pa.Table:
+        return pa.concat_tables([_spans(_unpacked(table, 1), depth), _spans(_split_first(_unpacked(table, 0))[1], depth)])
+    return run
+
+
 def _compare_windows(depth: int):
     """Spans of single windows that occur earlier."""
     def run(table: pa.Table) -> pa.Table:
@@ -230,18 +290,28 @@ def distinct_texts_without_repeats(docs: DataFrame, depth: int = 100) -> DataFra
                         .withColumn("tie", F.xxhash64("digest")), "texts")
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = size // BUCKET_BYTES + 8
-    spans = materialize(texts.select(*_KEY, "text")
-                        .mapInArrow(_record_runs(depth, buckets), "bucket long, kind int, runs binary")
-                        .groupBy("bucket").applyInArrow(_compare_runs(depth),
-                                                        "doc long, tie long, start int, stop int, digit long"), "spans")
-    near = (spans.where("digit is not null").groupBy(*_KEY)
-            .agg(F.collect_list(F.struct("start", "stop", "digit")).alias("near"))
-            .join(texts, _KEY).select(*_KEY, "text", F.explode("near").alias("n"))
-            .select(*_KEY, "n.start", "n.digit",
-                    F.substring("text", F.col("n.start") + 1, F.col("n.stop") - F.col("n.start")).alias("bytes")))
-    windows = materialize(near.groupBy(F.pmod("digit", F.lit(buckets)).alias("bucket"))
-                          .applyInArrow(_compare_windows(depth),
-                                        "doc long, tie long, start int, stop int, digit long"), "windows")
+    packed, span = "bucket long, kind int, runs binary", "doc long, tie long, start int, stop int, digit long"
+    spans = materialize(texts.select(*_KEY, "text").mapInArrow(_record_runs(depth, buckets), packed)
+                        .groupBy("bucket").applyInArrow(_compare_runs(depth), span), "spans")
+
+    def with_bytes(near: DataFrame) -> DataFrame:
+        return (near.groupBy(*_KEY).agg(F.collect_list(F.struct("start", "stop", "digit")).alias("near"))
+                .join(texts, _KEY).select(*_KEY, "text", F.explode("near").alias("n"))
+                .select(*_KEY, "n.start", "n.digit",
+                        F.substring("text", F.col("n.start") + 1, F.col("n.stop") - F.col("n.start")).alias("bytes")))
+
+    near = spans.where("digit is not null")
+    common = materialize(near.groupBy("digit").agg(F.count("*").alias("runs"), F.sum(
+        F.col("stop") - F.col("start") - (depth - 1)).alias("windows")).where(F.col("runs") > RUNS_PER_DIGIT), "common")
+    windows = materialize(with_bytes(near.join(F.broadcast(common), "digit", "left_anti"))
+                          .groupBy(F.pmod("digit", F.lit(buckets)).alias("bucket"))
+                          .applyInArrow(_compare_windows(depth), span), "windows")
+    many = common.agg(F.sum("windows")).first()[0]
+    if many:
+        windows = windows.unionByName(materialize(
+            with_bytes(near.join(F.broadcast(common), "digit", "left_semi"))
+            .mapInArrow(_record_windows(depth, many // BUCKET_WINDOWS + 8), packed)
+            .groupBy("bucket").applyInArrow(_repeated_of_packed(depth), span), "windows"))
     found = (spans.where("digit is null").unionByName(windows).groupBy(*_KEY)
              .agg(F.collect_list(F.struct("start", "stop")).alias("found")))
     return (texts.join(found, _KEY, "left").select("digest", "doc", "text", "found")

@@ -5,6 +5,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 
 from skywatch.llm import components, exact, repeats, simhash
@@ -104,6 +105,38 @@ def test_repeated_passages(spark):
     assert repeats.remove_repeats(frame(spark, [])).count() == 0
 
 
+def shared_passage(count):
+    """Made-up documents with one passage in common and words of their own around it."""
+    draw = np.random.default_rng(2)
+    own = lambda: " ".join(map(str, draw.integers(0, 1 << 40, 12)))
+    passage = "All rights to this made-up notice are reserved, and nobody may print, sell or lend it without asking us first."
+    return [(i, f"{own()} {passage} {own()}", None, 0) for i in range(count)]
+
+
+def test_a_common_passage_is_compared_in_many_groups(spark, monkeypatch):
+    rows = shared_passage(300)
+    expected = plain_repeats(rows)
+    for most in (5, 1000):
+        monkeypatch.setattr(repeats, "RUNS_PER_DIGIT", most)
+        found = repeats.remove_repeats(frame(spark, rows)).collect()
+        assert {r[0]: tuple(r[1:]) for r in found} == expected
+
+
+def test_no_bucket_grows_with_the_documents_that_share_a_passage():
+    def largest(count):
+        rows = shared_passage(count)
+        batches = [pa.RecordBatch.from_pydict({"doc": [r[0] for r in part], "tie": [0] * len(part),
+                                               "text": [r[1].encode() for r in part]})
+                   for part in (rows[:count // 2], rows[count // 2:])]
+        sizes = Counter()
+        for batch in repeats._record_runs(100, 997)(iter(batches)):
+            for row in batch.to_pylist():
+                sizes[row["bucket"]] += len(row["runs"])
+        return max(sizes.values()) / sum(sizes.values())
+
+    assert largest(2000) < 0.01
+
+
 def test_cut_texts_keep_columns_and_whole_characters(spark):
     docs = frame(spark)
     found = repeats.cut_repeats(docs)
