@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skywatch.llm import (exact, language, packing, repeats, sentencepieces, sharding, simhash, topk, toxicity)
+from skywatch.llm import (exact, language, packing, repeats, sentencepieces, sharding, simhash, tokencounts, topk,
+                          toxicity, whitening)
 from skywatch.session import use_utc
 
 
@@ -83,3 +84,17 @@ def shuffle_into_shards_job(spark: SparkSession, folder: str) -> DataFrame:
     placed = sharding.shuffle_into_shards(_table(spark, folder, "documents"), shards=24)
     return placed.select("record.doc_id", "size", F.crc32(F.coalesce("record.text", F.lit(""))).alias("text_crc32"),
                          F.lit("key").alias("law"), "shard", F.col("slot").cast("long").alias("slot"), "grown_shard")
+
+
+def count_tokens_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of tokens of every document, and whether it has more than 1024."""
+    return tokencounts.count_tokens(_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json").decode())
+
+
+def whiten_vectors_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Coordinates of every vector on eight whitened principal components.
+
+    A ``deviation`` that is too large for a long number is null.
+    """
+    return (whitening.whiten(_table(spark, folder, "embeddings"))
+            .withColumn("deviation", F.col("deviation").try_cast("long")))
