@@ -13,13 +13,13 @@ from __future__ import annotations
 import argparse
 import sys
 
-from skywatch.plans import models, monitor, streams, telemetry
+from skywatch.plans import history, models, monitor, streams, telemetry
 from skywatch.session import build_session
 
 
 def available_jobs() -> dict:
     jobs = {}
-    for module in (telemetry, models, monitor, streams):
+    for module in (telemetry, models, monitor, streams, history):
         for attr in dir(module):
             if attr.endswith("_job"):
                 jobs[attr[: -len("_job")]] = getattr(module, attr)

@@ -71,3 +71,21 @@ def alert_counts(scored: DataFrame, by: str = "batch_id") -> DataFrame:
 def flagged_callsigns(scored: DataFrame) -> DataFrame:
     """Distinct non-null callsigns of rows flagged by the model or a rule."""
     return alert_rows(scored).select("callsign").filter(F.col("callsign").isNotNull()).distinct()
+
+
+def batch_totals(scored: DataFrame) -> DataFrame:
+    """One row per broker batch of scored rows: what the headline numbers and the feeds need to know.
+
+    ``scored`` still carries ``known_velocity``, since unknown speeds don't count in means.
+    """
+    return scored.groupBy("batch_id", "processing_time").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum("baro_altitude").alias("alt_sum"), F.count("baro_altitude").alias("alt_n"),
+        F.sum("known_velocity").alias("vel_sum"), F.count("known_velocity").alias("vel_n"),
+        F.count_if("is_anomaly").alias("anomalies"), F.count_if(is_alert()).alias("alerts"))
+
+
+def first_alerts(scored: DataFrame) -> DataFrame:
+    """Flagged callsigns with the processing time of their first alert."""
+    return (alert_rows(scored).filter(F.col("callsign").isNotNull())
+            .groupBy("callsign").agg(F.min("processing_time").alias("first_alert")))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from skywatch.functions.columns import batch_end, epoch_timestamp, present, trim_spaces
 from skywatch.schema import FEATURES
+from skywatch.sources.messages import json_object
 
 
 def drop_incomplete(states: DataFrame) -> DataFrame:
@@ -54,7 +55,7 @@ def rejected_messages(parsed: DataFrame) -> DataFrame:
         F.when(F.col("icao24").isNull(), F.lit("icao24")),
         *[F.when(~present(c), F.lit(c)) for c in ("latitude", "longitude", "baro_altitude")]))
     speed_ok = F.coalesce(F.col("velocity") >= 0, F.lit(False))
-    readable = F.from_json(F.col("payload").cast("string"), "map<string,string>", {"allowSingleQuotes": "false"})
+    readable = json_object(F.col("payload").cast("string"))
     return (parsed.withColumn("missing", missing)
             .filter((F.size("missing") > 0) | ~((F.col("baro_altitude") > 0) | speed_ok))
             .withColumn("reason", F.when(readable.isNull(), "unreadable")

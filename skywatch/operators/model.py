@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from itertools import product
 
 import pandas as pd
 import pyarrow as pa
@@ -120,6 +121,23 @@ def anomaly_columns(spark: SparkSession, df: DataFrame, model: AnomalyModel) ->
     return scored.withColumn("is_anomaly", F.col("anomaly_score") < 0).drop(*Z_COLS)
 
 
+def compare_models(spark: SparkSession, flagged: DataFrame, models: dict[str, AnomalyModel]) -> DataFrame:
+    """How many observations each combination of the models' verdicts has, and how many of them break a rule.
+
+    ``flagged`` holds the filled features and ``rule_based_anomaly``.  Every combination
+    returns a row, also one without observations; ``<name>_anomaly`` is a model's verdict.
+    """
+    verdicts = [f"{name}_anomaly" for name in models]
+    rows = flagged
+    for verdict, model in zip(verdicts, models.values()):
+        rows = anomaly_columns(spark, rows, model).drop("anomaly_score").withColumnRenamed("is_anomaly", verdict)
+    counted = rows.groupBy(*verdicts).agg(F.count(F.lit(1)).alias("observations"),
+                                          F.count_if("rule_based_anomaly").alias("rule_hits"))
+    all_verdicts = spark.createDataFrame(list(product([False, True], repeat=len(models))),
+                                         ", ".join(f"{v} boolean" for v in verdicts))
+    return all_verdicts.join(counted, verdicts, "left").fillna(0, ["observations", "rule_hits"])
+
+
 def node_table(spark: SparkSession, model: AnomalyModel) -> DataFrame:
     """The node table as a DataFrame, handed over as one Arrow table."""
     nodes = model.nodes

@@ -21,19 +21,19 @@ RECENT_BATCHES = 5
 
 
 def batch_timeline(cleaned: DataFrame) -> DataFrame:
-    """One row per processing batch with its size and sums, numbered along time (``batch_seq``).
+    """One row per processing batch, numbered along time (``batch_seq``)."""
+    return numbered_batches(cleaned.select("processing_time").distinct())
+
+
+def numbered_batches(batches: DataFrame) -> DataFrame:
+    """Processing batches numbered along time (``batch_seq``).
 
     The table has one row per 10-second batch, whatever the row volume; it is
     written to the shared checkpoint folder once, because every refresh lookup
-    reads it several times and recomputing it would re-read all cleaned rows.
+    reads it several times and recomputing it would re-read its input.
     """
-    stats = cleaned.groupBy("processing_time").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.sum("baro_altitude").alias("alt_sum"), F.count("baro_altitude").alias("alt_n"),
-        F.sum("velocity").alias("vel_sum"), F.count("velocity").alias("vel_n"))
-    numbered = ordered.global_position(stats, ["processing_time"], ordered.time_bucket("processing_time"),
-                                       name="batch_seq")
-    return materialize(numbered)
+    return materialize(ordered.global_position(batches, ["processing_time"], ordered.time_bucket("processing_time"),
+                                               name="batch_seq"))
 
 
 def refresh_anchors(refreshes: DataFrame, timeline: DataFrame) -> DataFrame:
@@ -76,19 +76,15 @@ def scored_time(scored: DataFrame) -> DataFrame:
     return scored.withColumn("_pt", F.try_to_timestamp(F.col("processing_time")))
 
 
-def dashboard_kpis(refreshes: DataFrame, cleaned: DataFrame, scored: DataFrame) -> DataFrame:
+def dashboard_kpis(refreshes: DataFrame, totals: DataFrame) -> DataFrame:
     """Per refresh: recent rows, model anomalies to date, mean altitude and speed of recent rows.
 
-    Uses per-batch sums only: the recent slice is five batch rows per refresh.
-    Anomalies count ``is_anomaly`` alone over all scored history up to the refresh.
+    ``totals`` holds one row per processing batch (``skywatch.sources.stored.read_batch_totals``):
+    the recent slice is five of them, and no observation is read.  Anomalies count
+    ``is_anomaly`` alone over all scored history up to the refresh.
     """
-    timeline = batch_timeline(cleaned)
-    per_batch_anomalies = materialize(
-        scored_time(scored).groupBy("_pt").agg(F.count_if(F.col("is_anomaly")).alias("anomalies"))
-        .withColumnRenamed("_pt", "processing_time"))
-    with_anomalies = (timeline.join(per_batch_anomalies, "processing_time", "left")
-                      .withColumn("anomalies", F.coalesce("anomalies", F.lit(0))))
-    cumulative = ordered.running_total(with_anomalies, "anomalies", ["processing_time"],
+    timeline = numbered_batches(totals)
+    cumulative = ordered.running_total(timeline, "anomalies", ["processing_time"],
                                        ordered.time_bucket("processing_time"), "anomalies_to_date")
     anchors = refresh_anchors(refreshes, timeline)
     pairs = refresh_batches(refreshes, timeline, anchors=anchors)
@@ -123,11 +119,13 @@ def scored_until(scored: DataFrame, view_time) -> DataFrame:
     return scored_time(scored).filter(F.col("_pt") <= F.lit(view_time)).drop("_pt")
 
 
-def flagged_before(scored: DataFrame, view_time) -> DataFrame:
-    """Distinct non-null callsigns flagged in scored rows at or before the view time."""
-    return (scored_until(scored, view_time)
-            .filter(is_alert() & F.col("callsign").isNotNull())
-            .select("callsign").distinct())
+def newest_batches(totals: DataFrame, view_time, candidates: str, n: int) -> list[int]:
+    """Numbers of the ``n`` newest batches up to ``view_time`` with any rows counted in ``candidates``.
+
+    They hold the last ``n`` such rows.
+    """
+    shown = totals.filter((F.col("processing_time") <= F.lit(view_time).cast("timestamp")) & (F.col(candidates) > 0))
+    return [r["batch_id"] for r in shown.orderBy(F.desc("processing_time")).limit(n).collect()]
 
 
 def mark_flagged(rows: DataFrame, flagged: DataFrame) -> DataFrame:

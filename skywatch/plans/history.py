@@ -8,31 +8,35 @@ from skywatch.operators import history
 from skywatch.operators.cleaning import rejected_messages
 from skywatch.plans.models import decoded_states
 from skywatch.plans.telemetry import parsed_messages
-from skywatch.session import materialize, use_utc
+from skywatch.session import materialize, store_lasting, tables_folder, use_utc
 from skywatch.sources import tables
 from skywatch.sources.messages import parse_messages
 
 
+def _history(spark: SparkSession, folder: str) -> DataFrame:
+    return history.position_history(parsed_messages(spark, folder, with_broker_time=True), decoded_states(spark, folder))
+
+
 def position_history_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Store one row per aircraft and second of both feeds; each run stores a whole table of its own."""
-    return materialize(history.position_history(parsed_messages(spark, folder, with_broker_time=True),
-                                                decoded_states(spark, folder)), "position-history")
+    """Store one row per aircraft and second of both feeds as a lasting table, and read it back."""
+    return store_lasting(_history(spark, folder), f"{tables_folder(spark, folder)}/position_history")
 
 
 def flight_tracks_job(spark: SparkSession, folder: str) -> DataFrame:
     """Tracks of every aircraft, cut where contact was lost for over 15 minutes."""
-    return history.flight_tracks(position_history_job(spark, folder))
+    return history.flight_tracks(materialize(_history(spark, folder), "position-history"))
 
 
 def safety_incidents_job(spark: SparkSession, folder: str) -> DataFrame:
     """Stretches in which an aircraft breaks a safety rule without a break."""
-    return history.safety_incidents(position_history_job(spark, folder))
+    return history.safety_incidents(materialize(_history(spark, folder), "position-history"))
 
 
 def quarantine_messages_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the messages that cleaning rejects apart, with the reason and the original bytes."""
+    """Store the messages that cleaning rejects as a lasting table, with the reason and the original bytes."""
     use_utc(spark)
     parsed = parse_messages(tables.position_messages(spark, folder),
                             carry=("topic_partition", "topic_offset", "broker_time", "payload"))
-    return materialize(rejected_messages(parsed).select(
-        "topic_partition", "topic_offset", "broker_time", "reason", "missing_fields", "payload"), "quarantine")
+    return store_lasting(rejected_messages(parsed).select(
+        "topic_partition", "topic_offset", "broker_time", "reason", "missing_fields", "payload"),
+        f"{tables_folder(spark, folder)}/rejected_messages")

@@ -113,20 +113,25 @@ def feature_drift_job(spark: SparkSession, folder: str) -> DataFrame:
 _MODELS: dict[tuple, modeling.AnomalyModel] = {}
 
 
-def _snapshot_files(spark: SparkSession, folder: str) -> tuple:
-    """Number and digest of the names, sizes and write times of the snapshot files."""
-    files = tables.api_snapshots(spark, folder).select(
+def landed_files(files_of: DataFrame) -> tuple:
+    """Number and digest of the names, sizes and write times of a table's files."""
+    files = files_of.select(
         F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").alias("f"))
     return tuple(files.distinct().agg(F.count("f"), F.sum(F.col("f").cast("decimal(38,0)"))).first())
 
 
+def model_key(spark: SparkSession, folder: str) -> tuple:
+    """Changes with the application, the folder and its snapshot files."""
+    return (spark.sparkContext.applicationId, folder, *landed_files(tables.api_snapshots(spark, folder)))
+
+
 def trained_model(spark: SparkSession, folder: str) -> modeling.AnomalyModel:
     """The model trained on every snapshot under ``folder``.
 
     Training is deterministic for a given input, so later jobs of the same
     application reuse the fitted model as long as the snapshot files are the same.
     """
-    key = (spark.sparkContext.applicationId, folder, *_snapshot_files(spark, folder))
+    key = model_key(spark, folder)
     if key not in _MODELS:
         _MODELS[key] = modeling.fit_model(spark, training_states(spark, folder))
     return _MODELS[key]
@@ -159,11 +164,22 @@ def anomaly_scores_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def train_anomaly_model_job(spark: SparkSession, folder: str) -> DataFrame:
     """Train on every snapshot, store the model tables, return its parameters."""
-    m = modeling.fit_model(spark, training_states(spark, folder))
+    m = _MODELS[model_key(spark, folder)] = modeling.fit_model(spark, training_states(spark, folder))
     modeling.save_model(spark, m, work_folder(spark, "anomaly-model"))
     return m.parameters(spark)
 
 
+def compare_models_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Live observations by what the model of the baseline polls and that of all polls say about them.
+
+    Both models are stored, each in a folder of its own, once both are trained.
+    """
+    fitted = {"baseline": modeling.fit_model(spark, baseline_states(spark, folder)), "full": trained_model(spark, folder)}
+    for name, model in fitted.items():
+        modeling.save_model(spark, model, work_folder(spark, f"anomaly-model-{name}"))
+    return modeling.compare_models(spark, anomaly.rule_flags(cleaned_messages(spark, folder)), fitted)
+
+
 def training_report_job(spark: SparkSession, folder: str) -> DataFrame:
     """The trained model summarized on its own training set."""
     m = trained_model(spark, folder)
@@ -208,13 +224,3 @@ def alert_severity_job(spark: SparkSession, folder: str) -> DataFrame:
     """Display label of every scored message by alert source."""
     return anomaly.alert_severity(detect_anomalies_job(spark, folder)).select(
         "topic_partition", "topic_offset", "severity")
-
-
-def alert_counts_by_batch_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Flagged scored messages per broker batch."""
-    return anomaly.alert_counts(scored_history(spark, folder))
-
-
-def flagged_callsigns_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Callsigns ever flagged by the model or a rule."""
-    return anomaly.flagged_callsigns(scored_history(spark, folder))

@@ -1,8 +1,8 @@
 """Jobs behind the monitoring view, over landed messages, snapshots and refreshes.
 
-Cleaned rows are what the ingest stream stores; scored rows are what the
-scoring stream stores (every cleaned row scored by a model trained on the
-snapshots).  Both are computed here in batch from the landed tables.
+Scores, alerts and the totals behind the headline numbers are read as the scoring
+stream stored them; no observation is scored again.  Recent observations are those
+of the few newest batches, cleaned from the landed messages.
 """
 
 from __future__ import annotations
@@ -11,12 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skywatch.operators import monitor
-from skywatch.operators.anomaly import detect_anomalies
-from skywatch.plans.models import scored_history, trained_model
+from skywatch.plans.streams import scored_folder
 from skywatch.plans.telemetry import cleaned_between, cleaned_messages
 from skywatch.schema import BATCH_SECONDS, CLEANED_SCHEMA, STATE_COLUMNS
 from skywatch.session import use_utc
-from skywatch.sources import tables
+from skywatch.sources import stored, tables
 
 FEED_ROWS = 20
 CLEANED_COLUMNS = [f.name for f in CLEANED_SCHEMA.fields]
@@ -63,8 +62,8 @@ def _view_rows(spark: SparkSession, folder: str):
 
 def dashboard_kpis_job(spark: SparkSession, folder: str) -> DataFrame:
     """The four headline numbers at every refresh."""
-    return monitor.dashboard_kpis(refreshes_of(spark, folder), _cleaned(spark, folder),
-                                  scored_history(spark, folder))
+    return monitor.dashboard_kpis(refreshes_of(spark, folder),
+                                  stored.read_batch_totals(spark, scored_folder(spark, folder)))
 
 
 def kpi_deltas_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,22 +71,34 @@ def kpi_deltas_job(spark: SparkSession, folder: str) -> DataFrame:
     return monitor.kpi_deltas(dashboard_kpis_job(spark, folder))
 
 
-def mark_flagged_job(spark: SparkSession, folder: str) -> DataFrame:
-    """The rows the view shows now, marked when their callsign was ever flagged."""
+def alert_counts_by_batch_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Flagged scored messages per broker batch; batches without any are absent."""
+    return (stored.read_batch_totals(spark, scored_folder(spark, folder)).filter("alerts > 0")
+            .select("batch_id", "alerts"))
+
+
+def flagged_callsigns_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Callsigns ever flagged by the model or a rule."""
+    return stored.read_flagged_callsigns(spark, scored_folder(spark, folder)).select("callsign")
+
+
+def _marked_view(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows the view shows now, ``flagged`` if their callsign had an alert by then."""
     rows, view = _view_rows(spark, folder)
     if view is None:
-        return rows.select("topic_partition", "topic_offset", "callsign", F.lit(False).alias("flagged"))
-    flagged = monitor.flagged_before(scored_history(spark, folder), view["refreshed_at"])
-    return monitor.mark_flagged(rows, flagged).select("topic_partition", "topic_offset", "callsign", "flagged")
+        return rows.withColumn("flagged", F.lit(False))
+    alerts = stored.read_flagged_callsigns(spark, scored_folder(spark, folder))
+    return monitor.mark_flagged(rows, alerts.filter(F.col("first_alert") <= F.lit(view["refreshed_at"])))
+
+
+def mark_flagged_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows the view shows now, marked when their callsign was ever flagged."""
+    return _marked_view(spark, folder).select("topic_partition", "topic_offset", "callsign", "flagged")
 
 
 def flight_map_points_job(spark: SparkSession, folder: str) -> DataFrame:
     """Map layer: the view's positions with flagged mark and colour."""
-    rows, view = _view_rows(spark, folder)
-    if view is None:
-        return monitor.map_points(rows.withColumn("flagged", F.lit(False)))
-    flagged = monitor.flagged_before(scored_history(spark, folder), view["refreshed_at"])
-    return monitor.map_points(monitor.mark_flagged(rows, flagged))
+    return monitor.map_points(_marked_view(spark, folder))
 
 
 def map_center_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -102,22 +113,22 @@ def top_countries_job(spark: SparkSession, folder: str) -> DataFrame:
     return monitor.top_countries(rows)
 
 
-def anomaly_feed_job(spark: SparkSession, folder: str) -> DataFrame:
-    """The last twenty scored rows up to the view time, flagged or not, oldest first.
-
-    Every cleaned row is scored, so the last twenty are found first and only they are scored.
-    """
+def _feed(spark: SparkSession, folder: str, candidates: str) -> DataFrame:
+    """The last scored rows up to the view time, read from the few batches that can hold them."""
     _, view = _view(spark, folder)
-    until = view and view["refreshed_at"]
-    cleaned = cleaned_messages(spark, folder).filter(F.col("processing_time") <= F.lit(until).cast("timestamp"))
-    latest = monitor.last_rows(cleaned, FEED_ROWS, "feed_position").drop("feed_position")
-    return monitor.anomaly_feed(detect_anomalies(spark, latest, trained_model(spark, folder)), until, FEED_ROWS)
+    until, path = view and view["refreshed_at"], scored_folder(spark, folder)
+    batches = monitor.newest_batches(stored.read_batch_totals(spark, path), until, candidates, FEED_ROWS)
+    return monitor.anomaly_feed(stored.read_scored(spark, path, batches), until, FEED_ROWS, alerts_only=candidates == "alerts")
+
+
+def anomaly_feed_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The last twenty scored rows up to the view time, flagged or not, oldest first."""
+    return _feed(spark, folder, "rows")
 
 
 def flagged_feed_job(spark: SparkSession, folder: str) -> DataFrame:
     """The last twenty alerts up to the view time, oldest first."""
-    _, view = _view(spark, folder)
-    return monitor.anomaly_feed(scored_history(spark, folder), view and view["refreshed_at"], FEED_ROWS, alerts_only=True)
+    return _feed(spark, folder, "alerts")
 
 
 def recent_flights(spark: SparkSession, folder: str, cleaned: DataFrame | None = None) -> DataFrame:

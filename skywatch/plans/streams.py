@@ -12,18 +12,18 @@ from pyspark.sql import functions as F
 
 from skywatch.operators import monitor, watermark
 from skywatch.operators.model import load_model, save_model
-from skywatch.plans.models import trained_model
+from skywatch.plans.models import landed_files, model_key, trained_model
 from skywatch.plans.telemetry import cleaned_messages
 from skywatch.session import materialize, use_utc, work_folder
 from skywatch.sources import stored, tables
 from skywatch.sources.messages import landed_message_stream
+from skywatch.streaming.common import DRAIN
 from skywatch.streaming.country import start_country_table
 from skywatch.streaming.ingest import cleaned_stream, start_ingest
 from skywatch.streaming.pipeline import OutputLayout, await_all, start_pipeline
 from skywatch.streaming.scoring import start_scoring
 from skywatch.streaming.windows import start_window_series
 
-DRAIN = "available-now"
 MESSAGES_FILE = f"{tables.POSITION_MESSAGES}.parquet"
 
 
@@ -73,17 +73,34 @@ def _stored_model(spark: SparkSession, folder: str):
     return load_model(spark, path)
 
 
-def score_position_stream_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Score every micro-batch of the message stream into the scored folder (one folder
-    per broker batch), print each batch's alerts, and return the stored rows."""
+_SCORED: dict[tuple, str] = {}
+
+
+def _scored_key(spark: SparkSession, folder: str) -> tuple:
+    return *model_key(spark, folder), *landed_files(tables.position_messages(spark, folder))
+
+
+def _score_all(spark: SparkSession, folder: str) -> str:
+    """Run the scoring stream over all landed messages; the folder it stored them in."""
     use_utc(spark)
-    model = _stored_model(spark, folder)
     layout = _layout(spark, "scoring")
-    q = start_scoring(spark, cleaned_stream(message_stream(spark, folder)), model, layout.scored,
-                      layout.checkpoint("scoring"), DRAIN)
-    if q is not None:
-        await_all(spark, [q])
-    return stored.read_scored(spark, layout.scored)
+    await_all(spark, [start_scoring(spark, cleaned_stream(message_stream(spark, folder)), _stored_model(spark, folder),
+                                    layout.scored, layout.checkpoint("scoring"), DRAIN)])
+    _SCORED[_scored_key(spark, folder)] = layout.scored
+    return layout.scored
+
+
+def scored_folder(spark: SparkSession, folder: str) -> str:
+    """Where the scoring stream stored the scores and summaries of the landed messages.
+
+    The stream runs once for the same files in an application; later jobs only read.
+    """
+    return _SCORED.get(_scored_key(spark, folder)) or _score_all(spark, folder)
+
+
+def score_position_stream_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every micro-batch of the message stream, store it, print each batch's alerts; the stored rows."""
+    return stored.read_scored(spark, _score_all(spark, folder))
 
 
 def _stored_windows(spark: SparkSession, folder: str) -> str:
@@ -120,7 +137,7 @@ def _run_pipeline(spark: SparkSession, folder: str, with_model: bool = True) ->
     use_utc(spark)
     model = _stored_model(spark, folder) if with_model else None
     layout = _layout(spark, "monitor")
-    queries = start_pipeline(spark, lambda: message_stream(spark, folder), layout, model, DRAIN)
+    queries = start_pipeline(spark, message_stream(spark, folder), layout, model, DRAIN)
     await_all(spark, queries)
     return layout
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -77,3 +78,39 @@ def materialize(df: DataFrame, name: str = "table") -> DataFrame:
     finally:
         spark.conf.set(release, before)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def _versions(spark: SparkSession, table: str, pattern: str) -> list[int]:
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    found = jvm.org.apache.hadoop.fs.Path(f"{table}/{pattern}")
+    return [int(m.group(1)) for f in found.getFileSystem(conf).globStatus(found) or []
+            if (m := re.search(r"/version=(\d+)", f.getPath().toString()))]
+
+
+def lasting_table(spark: SparkSession, table: str) -> DataFrame | None:
+    """The current version of a lasting table; none if no version was completed."""
+    complete = _versions(spark, table, "version=*/_SUCCESS")
+    return spark.read.parquet(f"{table}/version={max(complete):06d}") if complete else None
+
+
+def store_lasting(df: DataFrame, table: str) -> DataFrame:
+    """Store ``df`` as the next version of the lasting table in the folder ``table`` and read it back.
+
+    Readers see a version once Spark has marked its write as complete, so a run that
+    stops halfway leaves the table as it was.  Earlier versions stay until they are
+    cleared by hand.
+    """
+    spark = df.sparkSession
+    number = max(_versions(spark, table, "version=*"), default=0) + 1
+    df.write.parquet(f"{table}/version={number:06d}")
+    return lasting_table(spark, table)
+
+
+def tables_folder(spark: SparkSession, source: str) -> str:
+    """Where the lasting tables made from the folder ``source`` are kept.
+
+    The place stays the same in later applications if ``spark.checkpoint.dir`` is set.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)
+    name = re.sub(r"\W+", "-", source.rstrip("/")).strip("-")
+    return f"{root.rstrip('/')}/tables/{name}"

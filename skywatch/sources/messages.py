@@ -16,6 +16,22 @@ _STRINGS = [f.name for f in STATE_SCHEMA.fields if isinstance(f.dataType, T.Stri
 _PAYLOAD_SCHEMA = T.StructType([T.StructField(f.name, T.VariantType() if f.name in _STRINGS else f.dataType)
                                 for f in STATE_SCHEMA.fields])
 _STRICT = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
+_END = "end of payload"
+
+
+def json_object(payload: Column, members: T.StructType | None = None) -> Column:
+    """The ``members`` of a payload that is one JSON object and nothing else; otherwise null.
+
+    Spark's parser stops after the first value.  So the payload is parsed as the first
+    item of a list, and a mark of its own must follow as the second: text or another
+    object after the payload then breaks the list or moves the mark.
+    """
+    item = T.StructType([*(members.fields if members else []), T.StructField(_END, T.StringType())])
+    mark = F.hex(F.xxhash64(payload))
+    items = F.from_json(F.concat(F.lit("["), payload, F.lit(f',{{"{_END}":"'), mark, F.lit('"}]')),
+                        T.ArrayType(item), _STRICT)
+    whole = (F.size(items) == 2) & (F.get(items, F.lit(1)).getField(_END) == mark)
+    return F.when(whole, F.get(items, F.lit(0)))
 
 
 def parse_messages(messages: DataFrame, carry: Sequence[str] = ("topic_partition", "topic_offset"),
@@ -28,7 +44,7 @@ def parse_messages(messages: DataFrame, carry: Sequence[str] = ("topic_partition
     Columns in ``carry`` pass through unchanged.  Works on batch and streaming
     DataFrames.
     """
-    state = F.from_json(F.col(payload).cast("string"), _PAYLOAD_SCHEMA, _STRICT)
+    state = json_object(F.col(payload).cast("string"), _PAYLOAD_SCHEMA)
     # Filters are not pushed through a generator, so each payload is parsed once.
     parsed = messages.select(*carry, F.explode_outer(F.array(state)).alias("_state"))
     return parsed.select(*carry, *[_member(f.name, f.dataType) for f in STATE_SCHEMA.fields])

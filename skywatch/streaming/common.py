@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 LIVE_TRIGGER = "10 seconds"
+DRAIN = "available-now"
 
 
 def require_own_output(spark: SparkSession, path: str, checkpoint: str) -> None:
@@ -24,7 +25,7 @@ def require_own_output(spark: SparkSession, path: str, checkpoint: str) -> None:
 
 def with_trigger(writer, trigger: str | None):
     """``None`` or a duration runs continuously; ``"available-now"`` drains and stops."""
-    if trigger == "available-now":
+    if trigger == DRAIN:
         return writer.trigger(availableNow=True)
     return writer.trigger(processingTime=trigger or LIVE_TRIGGER)
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from skywatch.operators.cleaning import clean_states
@@ -30,3 +30,14 @@ def start_ingest(messages: DataFrame, path: str, checkpoint: str, trigger: str |
     writer = (cleaned_stream(messages).writeStream.queryName(name).outputMode("append")
               .format("json").option("path", path).option("checkpointLocation", checkpoint))
     return with_trigger(writer, trigger).start()
+
+
+def stored_stream(spark: SparkSession, path: str) -> DataFrame:
+    """The cleaned rows that ``start_ingest`` appends to ``path``, as a stream of their own.
+
+    Only committed files are read.  The folder is created if ingest has not written yet.
+    """
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(conf).mkdirs(folder)
+    return spark.readStream.schema(CLEANED_SCHEMA).json(path)

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from skywatch.plans import models, telemetry
+from skywatch.plans import models, monitor, telemetry
 from skywatch.sources.messages import parse_messages
 
 
@@ -23,7 +23,7 @@ def test_alert_rows_counts_and_severity(spark, sf001, scored):
     rule_rows = scored.filter("rule_based_anomaly").count()
     assert alerts.filter("rule_based_anomaly").count() == rule_rows
     assert alerts.filter("NOT rule_based_anomaly AND anomaly_score >= 0").count() == 0
-    per_batch = models.alert_counts_by_batch_job(spark, sf001)
+    per_batch = monitor.alert_counts_by_batch_job(spark, sf001)
     rules = scored.filter("rule_based_anomaly").groupBy("batch_id").agg(F.count(F.lit(1)).alias("r"))
     assert per_batch.join(rules, "batch_id", "right").filter(
         F.coalesce(F.col("alerts"), F.lit(0)) < F.col("r")).count() == 0
@@ -33,7 +33,7 @@ def test_alert_rows_counts_and_severity(spark, sf001, scored):
 
 
 def test_flagged_callsigns_cover_rule_hits(spark, sf001, scored):
-    flagged = models.flagged_callsigns_job(spark, sf001)
+    flagged = monitor.flagged_callsigns_job(spark, sf001)
     missing = (scored.filter("rule_based_anomaly AND callsign IS NOT NULL").select("callsign").distinct()
                .join(flagged, "callsign", "left_anti"))
     assert missing.count() == 0

@@ -6,6 +6,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from skywatch.operators import monitor
+from skywatch.operators.anomaly import batch_totals
 from skywatch.plans import monitor as monitor_jobs
 from skywatch.sources import stored
 
@@ -27,6 +28,13 @@ def refreshes_frame(spark, rows):
                                  "refresh_id long, refreshed_at timestamp, search_text string")
 
 
+def totals_of(cleaned, is_anomaly):
+    """Batch totals as the scoring stream stores them, every row scored alike."""
+    return batch_totals(cleaned.withColumns({
+        "batch_id": F.unix_seconds("processing_time"), "known_velocity": F.col("velocity"),
+        "is_anomaly": F.lit(is_anomaly), "rule_based_anomaly": F.lit(False)}))
+
+
 def brute_recent(cleaned: pd.DataFrame, refreshes: pd.DataFrame):
     out = {}
     for _, r in refreshes.iterrows():
@@ -47,9 +55,7 @@ def test_recent_rows_match_brute_force(spark):
     expected = brute_recent(cleaned.toPandas(), refreshes.toPandas())
     assert {k: v for k, v in expected.items() if v} == got
 
-    kpis = monitor.dashboard_kpis(refreshes, cleaned, cleaned.withColumn("is_anomaly", F.lit(True))
-                                  .withColumn("rule_based_anomaly", F.lit(False))
-                                  .withColumn("processing_time", F.date_format("processing_time", "yyyy-MM-dd HH:mm:ss")))
+    kpis = monitor.dashboard_kpis(refreshes, totals_of(cleaned, is_anomaly=True))
     pdf = cleaned.toPandas()
     for k in kpis.collect():
         subset = pdf[pdf["topic_offset"].isin(expected[k["refresh_id"]])]
@@ -134,11 +140,9 @@ def test_single_pattern_search_and_bag_union(spark):
 
 def test_kpis_without_any_speed_give_zero(spark):
     cleaned = cleaned_frame(spark, [(0, 0, "C", "F", 100.0, None), (1, 0, "C", "F", 300.0, None)])
-    scored = (cleaned.withColumn("is_anomaly", F.lit(False)).withColumn("rule_based_anomaly", F.lit(False))
-              .withColumn("processing_time", F.date_format("processing_time", "yyyy-MM-dd HH:mm:ss")))
     refreshes = refreshes_frame(spark, [(1, 5, None), (2, -5, None)])
     got = {r["refresh_id"]: (r["flights"], r["anomalies"], r["alt"], r["vel"])
-           for r in monitor.dashboard_kpis(refreshes, cleaned, scored).collect()}
+           for r in monitor.dashboard_kpis(refreshes, totals_of(cleaned, is_anomaly=False)).collect()}
     assert got == {1: (2, 0, 200.0, 0.0), 2: (0, 0, 0.0, 0.0)}
 
 
@@ -159,3 +163,33 @@ def test_current_view_equals_the_recent_rows_of_its_refresh(spark, sf001):
     expected = monitor_jobs.recent_flights(spark, sf001).filter(F.col("refresh_id") == view["refresh_id"]).select(*rows.columns)
     assert rows.count() == expected.count() > 0
     assert rows.exceptAll(expected).count() == 0
+
+
+def test_views_read_stored_scores_without_parsing_or_scoring(spark, sf0001, monkeypatch):
+    from skywatch.plans import models, streams, telemetry
+    from skywatch.streaming import scoring
+
+    scored = models.scored_history(spark, sf0001)
+    alerts = scored.filter("is_anomaly or rule_based_anomaly")
+    expected_counts = {tuple(r) for r in alerts.groupBy("batch_id").count().collect()}
+    expected_names = {r[0] for r in alerts.select("callsign").distinct().collect()} - {None}
+    view = max((r["refreshed_at"], r["refresh_id"]) for r in monitor_jobs.refreshes_of(spark, sf0001).collect())
+    last = (alerts.filter(F.to_timestamp("processing_time") <= F.lit(view[0]))
+            .orderBy(*[F.desc(c) for c in ("processing_time", "topic_partition", "topic_offset")]).limit(20).collect())
+    streams.scored_folder(spark, sf0001)
+
+    def refuse(*args, **kwargs):
+        raise AssertionError("stored scores must do")
+
+    for module, name in ((models, "trained_model"), (streams, "trained_model"), (scoring, "detect_anomalies"),
+                         (telemetry, "parse_messages")):
+        monkeypatch.setattr(module, name, refuse)
+    assert {tuple(r) for r in monitor_jobs.alert_counts_by_batch_job(spark, sf0001).collect()} == expected_counts
+    assert {r[0] for r in monitor_jobs.flagged_callsigns_job(spark, sf0001).collect()} == expected_names
+    feed = monitor_jobs.flagged_feed_job(spark, sf0001).orderBy(F.desc("feed_position")).collect()
+    assert [(r["topic_partition"], r["topic_offset"]) for r in feed] == [(r["topic_partition"], r["topic_offset"]) for r in last]
+    assert monitor_jobs.anomaly_feed_job(spark, sf0001).count() == 20
+    kpis = monitor_jobs.dashboard_kpis_job(spark, sf0001)
+    assert kpis.count() == monitor_jobs.refreshes_of(spark, sf0001).count()
+    newest = {r["refresh_id"]: r["anomalies"] for r in kpis.collect()}[view[1]]
+    assert newest == scored.filter(F.col("is_anomaly") & (F.to_timestamp("processing_time") <= F.lit(view[0]))).count()

@@ -217,11 +217,11 @@ def test_live_pipeline_starts_four_queries_and_stops_cleanly(spark, tmp_path):
     write_batches(str(source))
     model = fit_model(spark, states_frame(spark, 80), trees=5)
     layout = OutputLayout(root=str(tmp_path / "out"), checkpoints=str(tmp_path / "ck"))
-    queries = start_pipeline(spark, lambda: landed_message_stream(spark, str(source)), layout, model,
+    queries = start_pipeline(spark, landed_message_stream(spark, str(source)), layout, model,
                              trigger="1 second")
     try:
         assert len(queries) == 4
-        for q in queries:
+        for q in queries:                        # ingest comes first; the others read what it stored
             q.processAllAvailable()
         assert stored.read_cleaned(spark, layout.cleaned).count() == 9
         assert stored.read_scored(spark, layout.scored).count() == 9
