@@ -116,6 +116,20 @@ def cross_entropies(table: WordScores, texts: list[str | None]) -> np.ndarray:
         return -sums[:, :-1] / np.where(sums[:, -1:] > 0, sums[:, -1:], np.nan)
 
 
+def _least_hashes(texts: DataFrame, count: int) -> DataFrame:
+    """The ``count`` least hashes of each ``lang``, numbered as ``drawn``.
+
+    Hashes are counted by range first, so that only the ranges that hold the least ones
+    are put in order: a language with most of the texts does not end up in one task.
+    """
+    texts = texts.withColumn("range", F.shiftright("hash", 52))
+    lower = F.sum("count").over(Window.partitionBy("lang").orderBy("range")) - F.col("count")
+    needed = texts.groupBy("lang", "range").count().withColumn("lower", lower).where(F.col("lower") < count)
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
+    return (texts.join(needed.select("lang", "range"), ["lang", "range"], "left_semi").drop("range")
+            .withColumn("drawn", place).where(F.col("drawn") <= count))
+
+
 def train(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE) -> Model:
     """Fit on a bounded sample: ``texts_per_language`` distinct whole texts of each ``lang``, drawn by hash.
 
@@ -123,9 +137,7 @@ def train(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE) ->
     text or ``lang`` are left out.  If no row is left, the model has no languages.
     """
     known = labelled.where("text is not null and lang is not null").select("lang", F.xxhash64("text").alias("hash"), "text")
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
-    drawn = (known.select("lang", "hash").distinct().withColumn("drawn", place)
-             .where(F.col("drawn") <= texts_per_language))
+    drawn = _least_hashes(known.select("lang", "hash").distinct(), texts_per_language)
     sample = known.join(F.broadcast(drawn), ["lang", "hash"]).select("text", "lang", "drawn").distinct()
 
     def count(frames):

@@ -32,7 +32,7 @@ def shuffle_into_shards(docs: DataFrame, shards: int = 24, seed: int = 0, bucket
     ``size`` is the text's UTF-8 bytes (null: none) plus 8; ``slot`` counts from 0
     in each shard without gaps; ``grown_shard`` is the shard if there were one
     more.  All rows of one ``doc_id`` share a shard, over as many buckets as they
-    need.  Columns must be of orderable types.
+    need.
     """
     sized = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("record"), "doc_id",
                         (F.coalesce(F.octet_length("text"), F.lit(0)) + 8).cast("long").alias("size"))
@@ -47,7 +47,9 @@ def shuffle_into_shards(docs: DataFrame, shards: int = 24, seed: int = 0, bucket
               .withColumn("before", F.sum("count").over(Window.partitionBy("shard").orderBy("bucket")) - F.col("count"))
               .drop("count"))
     gathered = (scattered.groupBy("shard", "bucket")
-                .agg(F.sort_array(F.collect_list(F.struct("row", "record", "size", "grown_shard"))).alias("held")))
+                .agg(F.collect_list(F.struct("row", "record", "size", "grown_shard")).alias("unsorted"))
+                .withColumn("places", F.sort_array(F.transform("unsorted", lambda r, i: F.struct(r["row"], i.alias("i")))))
+                .select("shard", "bucket", F.transform("places", lambda p: F.get("unsorted", p["i"])).alias("held")))
     return (gathered.join(before, ["shard", "bucket"])
             .select("shard", "before", F.posexplode(F.shuffle("held", F.lit(seed))).alias("place", "r"))
             .select("r.record", "r.size", "shard", (F.col("before") + F.col("place")).alias("slot"), "r.grown_shard"))

@@ -6,9 +6,10 @@ allowed and weakens the match, so ``id-iot`` or ``idxiot`` still resembles
 words.  As the kernel is a product of subsequence weights, the trained machine
 folds into one weight per subsequence, which rates a word in one pass.
 
-Labels hold for whole texts.  A text is a bag of words and is as toxic as its
-worst word, so training takes words that occur in toxic texts alone as positives
-and words of clean texts as negatives.
+Labels hold for whole texts.  Training takes words that occur in toxic texts almost
+alone as positives and words found mostly in clean texts as negatives.  A text is then judged by its two
+worst words: how much each of them counts is fitted to the labels, so one odd word in a
+clean text weighs less than two insults.
 """
 
 from __future__ import annotations
@@ -28,12 +29,13 @@ from skywatch.session import materialize
 
 DECAY = 0.6                                     # weight of each character a subsequence spans beyond three
 SPAN = 7
-LANDMARKS = 48                                  # of each of three kinds
+LANDMARKS = 96                                  # of each of three kinds
 TEXTS = 12_000                                  # labelled texts drawn for training
-WORDS = 30_000                                  # training words of each kind
+WORST = 2                                       # words a text is judged by
+FIRST_WORDS = 20_000                            # clean words the machine starts with
 _LETTERS = 48
 _STEPS = [(a, b) for b in range(2, SPAN) for a in range(1, b)]
-_MARKS = ".,;:!?|\"()[]{}'"
+_MARKS = ".,;:!?|\"()[]{}'#$%&*@~^_=+-/\\<>`"
 _SPELLED = re.compile(r"(?<!\S)\S(?: \S){3,}(?!\S)")
 
 
@@ -46,9 +48,9 @@ def split_words(text: str | None) -> list[str]:
 
 
 def _codes(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Character classes (0 between words) and each word's number of characters."""
-    bare = [w.strip(_MARKS).lower() for w in words]
-    text = "\0" + "".join([w.replace("\0", " ") + "\0" * SPAN for w in bare])
+    """Character classes (0 between words) of each word between marks of its start and end, and its length."""
+    bare = ["\x01" + w.strip(_MARKS).lower().replace("\0", " ") + "\x02" for w in words]
+    text = "\0" + "".join([w + "\0" * SPAN for w in bare])
     codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
     return np.where(codes == 0, 0, codes % (_LETTERS - 1) + 1), np.array([len(w) for w in bare])
 
@@ -95,21 +97,18 @@ def spread(words: list[str]) -> np.ndarray:
 
 @dataclass
 class Model:
-    """Subsequence weights and offset of the machine; slope and offset of the calibrated probability."""
+    """Subsequence weights and offset of the machine; what each of a text's worst words adds to its log odds."""
 
     weights: np.ndarray
     offset: float
-    slope: float = 1.0
-    middle: float = 0.0
+    shares: tuple[float, ...] = (1.0,) + (0.0,) * (WORST - 1)
+    start: float = 0.0
 
     def rate(self, words: list[str]) -> np.ndarray:
         return (kernel(words, self.weights) + self.offset).reshape(-1, 1)
 
-    def probability(self, margin: np.ndarray) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip(self.slope * (margin - self.middle), -30, 30)))
 
-
-def _machine(features: np.ndarray, labels: np.ndarray, importance: np.ndarray, penalty: float = 1e-3):
+def _machine(features: np.ndarray, labels: np.ndarray, importance: np.ndarray, penalty: float = 1e-5):
     """Linear support vector machine with squared hinge loss, by Newton steps on the violators."""
     x = np.column_stack([features, np.ones(len(features))]).astype(np.float64)
     beta = np.zeros(x.shape[1])
@@ -137,8 +136,8 @@ def least_texts(toxic_share: float, words: int) -> int:
     return max(3, math.ceil(math.log(0.5 / max(words, 1)) / math.log(toxic_share)))
 
 
-def fit(toxic: dict[str, int], clean: list[str]) -> Model:
-    """Train on toxic words, with the number of texts each occurs in, and clean words.
+def fit(toxic: dict[str, int], clean: dict[str, int]) -> Model:
+    """Train on toxic and on clean words, with the number of texts that each occurs in.
 
     Landmarks are the commonest toxic words, others spread over all toxic words,
     and the clean words that a first machine takes for toxic.
@@ -147,31 +146,57 @@ def fit(toxic: dict[str, int], clean: list[str]) -> Model:
         return Model(np.zeros(_LETTERS ** 3, np.float32), 0.0)
     common = sorted(toxic, key=lambda w: (-toxic[w], w))
     toxic = {v: toxic[w] for w in reversed(common) for v in (*disguised(w), w)}
-    words = [*common, *(v for v in toxic if v not in set(common))]
-    common, words = words, words + clean
-    labels = np.r_[np.ones(len(common)), -np.ones(len(clean))]
-    times = np.sqrt([toxic[w] for w in common])
-    importance = np.r_[times / times.sum(), np.full(len(clean), 6 / len(clean))]
+    common = [*common, *(v for v in toxic if v not in set(common))]
+    times, clean_times = np.sqrt([toxic[w] for w in common]), np.sqrt(list(clean.values()))
+    clean = list(clean)
     even = np.unique(np.linspace(0, len(common) - 1, LANDMARKS).astype(int))
     chosen = common[:LANDMARKS] + [common[i] for i in even]
     likely = clean[:LANDMARKS]
     for _ in range(2):
-        landmarks = list(dict.fromkeys(chosen + likely))
-        basis = spread(landmarks)
-        within = kernel(landmarks, basis)
-        values, vectors = np.linalg.eigh((within + within.T) / 2)
-        strong = values > 1e-4 * values.max()
-        project = vectors[:, strong] / np.sqrt(values[strong])
-        features = np.concatenate([kernel(words[i:i + 1000], basis) for i in range(0, len(words), 1000)]) @ project
-        beta, offset = _machine(features, labels, importance)
-        rated = features[len(common):] @ beta
-        likely = [clean[i] for i in np.argsort(-rated, kind="stable")[:LANDMARKS]]
-    return Model((basis @ (project @ beta)).astype(np.float32), float(offset))
+        model = _fit_on_landmarks(common, times / times.sum(), clean, 2 * clean_times / clean_times.sum(),
+                                   list(dict.fromkeys(chosen + likely)))
+        likely = [clean[i] for i in np.argsort(-_rated(clean, model), kind="stable")[:LANDMARKS]]
+    return model
+
+
+def _rated(words: list[str], model: Model) -> np.ndarray:
+    return np.concatenate([model.rate(words[i:i + 20_000])[:, 0] for i in range(0, len(words), 20_000)])
+
+
+def _fit_on_landmarks(toxic: list[str], importance: np.ndarray, clean: list[str], clean_importance: np.ndarray,
+                      landmarks: list[str]) -> Model:
+    """The machine on Nystroem features of the landmarks, trained on all clean words.
+
+    Words beyond their margin have no part in the solution.  So it is found on some clean
+    words first, and those of all others that violate it join until none does.
+    """
+    basis = spread(landmarks)
+    within = kernel(landmarks, basis)
+    values, vectors = np.linalg.eigh((within + within.T) / 2)
+    strong = values > 1e-4 * values.max()
+    project = (vectors[:, strong] / np.sqrt(values[strong])).astype(np.float32)
+    features = lambda words: np.concatenate([kernel(words[i:i + 1000], basis) @ project for i in range(0, len(words), 1000)])
+    held, joined = features(toxic), np.zeros(len(clean), bool)
+    new = np.arange(min(FIRST_WORDS, len(clean)))
+    while True:
+        joined[new] = True
+        held = np.concatenate([held, features([clean[i] for i in new])])
+        importance = np.concatenate([importance, clean_importance[new]])
+        labels = np.r_[np.ones(len(toxic)), -np.ones(len(held) - len(toxic))]
+        beta, offset = _machine(held, labels, importance)
+        model = Model((basis @ (project @ beta)).astype(np.float32), float(offset))
+        new = np.flatnonzero((_rated(clean, model) > -1 + 1e-3) & ~joined)
+        if not len(new):
+            return model
 
 
 def margins(table: WordScores, texts: list[str | None]) -> np.ndarray:
-    """Margin of each text's worst word."""
-    return np.array([s.max() for s in table.of([split_words(t) for t in texts])], np.float64)
+    """Margins of each text's worst words, the worst first; 0 stands for words that are clean or missing."""
+    out = np.zeros((len(texts), WORST))
+    for row, found in zip(out, table.of([split_words(t) for t in texts])):
+        worst = np.unique(found)[::-1][:WORST]                       # a repeated word counts once
+        row[:len(worst)] = np.maximum(worst, 0)
+    return out
 
 
 def draw_labelled(docs: DataFrame, labels: DataFrame, texts: int = TEXTS) -> DataFrame:
@@ -212,47 +237,47 @@ def train(labelled: DataFrame) -> Model:
     words = materialize(sample.mapInPandas(count, "word string, toxic int").where(F.length("word") > 2)
                         .groupBy("word").agg(F.count("*").alias("texts"), F.sum("toxic").alias("toxic")), "words")
     least = least_texts(sample.agg(F.avg("toxic")).first()[0] or 0.0, words.count())
-    always = words.where((F.col("toxic") == F.col("texts")) & (F.col("texts") >= least)).orderBy(F.desc("texts"), "word").limit(WORDS)
-    never = words.where("toxic = 0").orderBy(F.xxhash64("word"), "word").limit(WORDS)
-    toxic = {r.word: r.texts for r in always.collect()}
-    clean = [r.word for r in never.collect()]
-    model = fit(toxic, clean)
-    rated = (sample.select("toxic", margin(F.col("text"), model, spark).alias("margin"))).toPandas()
-    return calibrate(model, rated["margin"].to_numpy(), rated["toxic"].to_numpy())
-
-
-def calibrate(model: Model, margin: np.ndarray, toxic: np.ndarray) -> Model:
-    """Fit the probability of a label to margins, by Newton steps of a logistic regression."""
-    x = np.column_stack([margin, np.ones(len(margin))])
-    beta = np.array([1.0, 0.0])
+    # A label may be wrong, so one text in twenty may disagree.
+    toxic = words.where((20 * (F.col("texts") - F.col("toxic")) <= F.col("texts")) & (F.col("toxic") >= least))
+    clean = words.where("2 * toxic < texts").orderBy(F.xxhash64("word"), "word")
+    model = fit({r.word: r.texts for r in toxic.collect()}, {r.word: r.texts for r in clean.collect()})
+    rated = sample.select("toxic", worst_margins(F.col("text"), model, spark).alias("margins")).toPandas()
+    return calibrate(model, np.array(rated["margins"].tolist()).reshape(-1, WORST), rated["toxic"].to_numpy())
+
+
+def calibrate(model: Model, margins: np.ndarray, toxic: np.ndarray) -> Model:
+    """Fit the probability of a label to the margins, by Newton steps of a logistic regression."""
+    x = np.column_stack([margins, np.ones(len(margins))])
+    beta = np.append(model.shares, 0.0)
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(x @ beta, -30, 30)))
-        slope = (x * (p * (1 - p))[:, None]).T @ x + 1e-2 * np.eye(2)
+        slope = (x * (p * (1 - p))[:, None]).T @ x + 1e-2 * np.eye(len(beta))
         step = np.linalg.solve(slope, x.T @ (toxic - p) - 1e-2 * beta)
         beta += np.clip(step, -5, 5)
         if np.abs(step).max() < 1e-6:
             break
-    model.slope = max(float(beta[0]), 1e-6)
-    model.middle = -float(beta[1]) / model.slope
+    model.shares, model.start = tuple(np.maximum(beta[:-1], 0).tolist()), float(beta[-1])
     return model
 
 
-def margin(text: Column, model: Model, spark) -> Column:
-    """The machine's margin for the worst word of a text; null texts count as empty."""
+def worst_margins(text: Column, model: Model, spark) -> Column:
+    """The machine's margins for the worst words of a text; null texts count as empty."""
     source = spark.sparkContext.broadcast(model)
     held: dict[str, WordScores] = {}
 
-    @F.arrow_udf("double")
+    @F.arrow_udf("array<double>")
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         table = held.setdefault("table", WordScores(source.value.rate, 1))
         for batch in batches:
-            yield pa.array(np.concatenate([margins(table, batch.slice(at, 512).to_pylist())
-                                           for at in range(0, len(batch), 512)]))
+            rows = np.concatenate([margins(table, batch.slice(at, 512).to_pylist()) for at in range(0, len(batch), 512)])
+            yield pa.array(rows.tolist(), pa.list_(pa.float64()))
 
     return run(text)
 
 
 def score(text: Column, model: Model, spark) -> Column:
     """Probability from 0 to 1 that a text is toxic; a null or empty text has no toxic word."""
-    scaled = F.lit(model.slope) * (margin(text, model, spark) - F.lit(model.middle))
-    return 1 / (1 + F.exp(-F.greatest(F.lit(-30.0), F.least(F.lit(30.0), scaled))))
+    found = worst_margins(text, model, spark)
+    odds = F.aggregate(F.zip_with(found, F.array(*map(F.lit, model.shares)), lambda m, share: m * share),
+                       F.lit(model.start), lambda total, part: total + part)
+    return 1 / (1 + F.exp(-F.greatest(F.lit(-30.0), F.least(F.lit(30.0), odds))))

@@ -36,6 +36,12 @@ def test_copies_of_a_text_leave_the_language_model_as_it_is(spark):
     assert once.limits.tolist() == often.limits.tolist()
 
 
+def test_least_hashes_are_those_of_a_full_sort(spark):
+    rows = [(lang, hash(f"{lang}{i}") * 7919 % 2 ** 64 - 2 ** 63) for lang, n in (("a", 5000), ("b", 30), ("c", 300)) for i in range(n)]
+    found = {(r.lang, r.hash, r.drawn) for r in language._least_hashes(spark.createDataFrame(rows, "lang string, hash long"), 100).collect()}
+    assert found == {(lang, h, i + 1) for lang in "abc" for i, h in enumerate(sorted(h for x, h in rows if x == lang)[:100])}
+
+
 def test_language_without_labelled_texts(spark):
     docs = spark.createDataFrame([(1, "some words", None), (2, None, "en")], "doc_id long, text string, lang string")
     for given in (docs, docs.where("false")):
@@ -51,18 +57,20 @@ def test_kneser_ney_prefers_seen_words():
     assert rates[:, 2].tolist() == [5, 5, 0]               # characters with the word's end; none without letters
 
 
-def test_toxicity_on_held_out_documents(spark, sf001):
-    found = jobs.toxicity_job(spark, sf001)
-    labels = spark.read.parquet(f"{sf001}/labels.parquet")
-    held = found.where("held_out").join(labels, "doc_id").collect()
-    assert sum(r.predicted == r.toxic for r in held) >= 0.95 * len(held)
+def test_toxicity_on_held_out_documents(spark, sf01):
+    found = jobs.toxicity_job(spark, sf01)
+    labels = spark.read.parquet(f"{sf01}/labels.parquet")
+    held = found.where("held_out").join(labels, "doc_id").select("predicted", "toxic").toPandas()
+    toxic, clean = held[held.toxic == 1].predicted, held[held.toxic == 0].predicted
+    assert toxic.mean() >= 0.85                            # some labels are wrong, so not all can be found
+    assert clean.mean() <= 0.015
     assert found.where("score < 0 or score > 1 or score is null").count() == 0
 
 
 def test_disguised_insults_are_tolerated():
     # Made-up insults among made-up words.
     clean = [a + b for a in ("the", "ing", "ond", "ere", "ati", "ble") for b in ("re", "an", "on", "sh", "ha", "nt", "ea")]
-    model = toxicity.fit({"idiot": 9, "moron": 8}, clean)
+    model = toxicity.fit({"idiot": 9, "moron": 8}, dict.fromkeys(clean, 3))
     rate = lambda w: float(model.rate([w])[0, 0])
     assert min(map(rate, ("idiot", "id*iot", "idi-ot", "Moron!", "i-d-i-o-t"))) > max(map(rate, clean))
     assert "idiot" in toxicity.split_words("you i d i o t there")
@@ -81,12 +89,22 @@ def test_copies_of_a_text_teach_toxicity_once(spark):
         models += [toxicity.train(drawn), toxicity.train(table)]
     for model in models[1:]:
         assert np.allclose(model.weights, models[0].weights, atol=1e-4)
-        assert np.allclose([model.offset, model.slope, model.middle],
-                           [models[0].offset, models[0].slope, models[0].middle], rtol=1e-3)
+        assert np.allclose([model.offset, *model.shares, model.start],
+                           [models[0].offset, *models[0].shares, models[0].start], rtol=1e-3)
+
+
+def test_every_clean_word_has_its_say(monkeypatch):
+    # Made-up words; the machine starts with few of them and must end where it does with all.
+    clean = [a + b + c for a in ("the", "mor", "ond", "idi") for b in ("re", "an", "on", "ot") for c in ("", "s", "al", "en")]
+    times = {w: 1 + i % 5 for i, w in enumerate(clean)}
+    whole = toxicity.fit({"idiot": 9, "moron": 8}, times)
+    monkeypatch.setattr(toxicity, "FIRST_WORDS", 5)
+    assert np.allclose(toxicity.fit({"idiot": 9, "moron": 8}, times).rate(clean), whole.rate(clean), atol=0.02)
 
 
 def test_toxicity_without_labels_or_texts(spark):
-    rows = [(1, None, None, 0), (2, "", None, 1), (3, "plain words", None, 0)]
+    rows = [(1, None, None, 0), (2, "", None, 1), (3, "plain words", None, 0), (4, "long text " * 50_000, None, 0)]
     model = toxicity.train(frame(spark, rows).withColumnRenamed("record", "toxic"))
     scores = frame(spark, rows).select(toxicity.score(F.col("text"), model, spark).alias("s")).collect()
-    assert all(0 <= r.s <= 1 for r in scores)
+    assert len(scores) == 4 and all(0 <= r.s <= 1 for r in scores)
+    assert frame(spark, []).select(toxicity.score(F.col("text"), model, spark)).count() == 0

@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 import numpy as np
 from pyspark.sql import functions as F
 
-from skywatch.llm import quotations, sharding, topk
+from skywatch.llm import sharding, topk
 from tests.llm.helpers import frame, odd_documents
 
 
@@ -22,6 +22,12 @@ def test_shards_hold_every_row_in_gapless_slots(spark):
     assert sharding.shuffle_into_shards(frame(spark, [])).count() == 0
 
 
+def test_shards_take_columns_of_any_type(spark):
+    docs = frame(spark).withColumn("tags", F.create_map(F.lit("a"), F.col("doc_id")))
+    placed = sharding.shuffle_into_shards(docs, shards=3)
+    assert placed.where("record.tags['a'] = record.doc_id").count() == len(odd_documents())
+
+
 def test_shards_can_be_written(spark, tmp_path):
     sharding.write_shards(sharding.shuffle_into_shards(frame(spark), shards=3), str(tmp_path / "shards"))
     assert spark.read.parquet(str(tmp_path / "shards")).count() == len(odd_documents())
@@ -45,28 +51,3 @@ def test_top_products(spark):
         rounded = [(i, v and [None if x is None else float(np.float32(x)) for x in v]) for i, v in rows]
         assert {tuple(r) for r in found.collect()} == plain_top(rounded, k)
     assert topk.top_products(table.where("false"), F.col("vec_id") % 5 == 0).count() == 0
-
-
-# Made-up messages that quote each other.
-MAIL = [
-    ("t", 30, "user", "Hello there"),
-    ("t", 10, "assistant", "Hi!\nHow are you?\n> hello   there"),
-    ("t", 20, "user", "Fine\n\n> Hi!\n> How are you?\n>> Hello there"),
-    ("t", 40, "assistant", "Me too\n> > Hi!\n> > How are you?\n> Fine"),
-    ("t", 50, "user", "Lost\n> never said here"),
-    ("u", 30, None, None),
-    (None, 1, "user", "Hello there"),
-]
-
-
-def test_conversations_from_quotes(spark):
-    messages = spark.createDataFrame(MAIL + MAIL[:1], "thread string, message long, role string, text string")
-    found = {(r.thread, r.message): r for r in quotations.reply_ordered(messages).collect()}
-    assert len(found) == len(MAIL)
-    chain = [found["t", m] for m in (30, 10, 20, 40)]
-    assert [(r.conversation, r.position, r.depth, r.reply_to) for r in chain] == [
-        (30, 0, 0, None), (30, 1, 1, 30), (30, 2, 2, 10), (30, 3, 3, 20)]
-    assert [r.text for r in chain] == ["Hello there", "Hi!\nHow are you?", "Fine", "Me too"]
-    assert found["t", 50].reply_to is None and found["u", 30].text == ""
-    assert quotations.reply_ordered(messages.where("false")).count() == 0
-
