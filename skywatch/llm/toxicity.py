@@ -29,10 +29,10 @@ from skywatch.session import materialize
 
 DECAY = 0.6                                     # weight of each character a subsequence spans beyond three
 SPAN = 7
-LANDMARKS = 96                                  # of each of three kinds
-TEXTS = 12_000                                  # labelled texts drawn for training
+LANDMARKS = 72                                  # of each of three kinds
+TEXTS = 6_000                                   # labelled texts drawn for training
 WORST = 2                                       # words a text is judged by
-FIRST_WORDS = 20_000                            # clean words the machine starts with
+FIRST_WORDS = 6_000                             # clean words the machine starts with
 _LETTERS = 48
 _STEPS = [(a, b) for b in range(2, SPAN) for a in range(1, b)]
 _MARKS = ".,;:!?|\"()[]{}'#$%&*@~^_=+-/\\<>`"
@@ -71,28 +71,38 @@ def _norms(lengths: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(squares, 1.0))
 
 
-def kernel(words: list[str], weights: np.ndarray) -> np.ndarray:
-    """Products of each word's subsequence weights with the columns of ``weights``."""
+def kernel(words: list[str], weights: np.ndarray, row: np.ndarray | None = None) -> np.ndarray:
+    """Products of each word's subsequence weights with the columns of ``weights``.
+
+    ``row`` tells which row of ``weights`` belongs to a subsequence, if not all have one.
+    """
     codes, lengths = _codes(words)
     total = np.zeros((len(codes), *weights.shape[1:]), np.float32)
     for key, weight in _subsequences(codes):
-        total += np.float32(weight) * weights[key]
+        total += np.float32(weight) * weights[key if row is None else row[key]]
     starts = np.concatenate([[0], np.cumsum(lengths + SPAN)[:-1]]) + 1
     starts[0] = 0
     sums = np.add.reduceat(total, starts)
     return sums / _norms(lengths).reshape(-1, *[1] * (weights.ndim - 1)).astype(np.float32)
 
 
-def spread(words: list[str]) -> np.ndarray:
-    """One column of subsequence weights per word, scaled by its norm."""
-    out = np.zeros((_LETTERS ** 3, len(words)), np.float32)
-    for column, word in enumerate(words):
-        codes, lengths = _codes([word])
-        for key, weight in _subsequences(codes):
-            np.add.at(out[:, column], key, weight)
-        out[:, column] /= _norms(lengths)[0]
+def spread(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """One column of subsequence weights per word, scaled by its norm, with rows for the subsequences that occur.
+
+    Also returns the row of every subsequence; row 0 is empty and stands for all others.
+    """
+    codes, lengths = _codes(words)
+    word = np.repeat(np.arange(len(words)), lengths + SPAN)
+    word = np.append(0, word)[:len(codes)]
+    found = [(key, word, np.full(len(key), weight)) for key, weight in _subsequences(codes)]
+    keys, owners, weights = (np.concatenate(part) for part in zip(*found))
+    occurring = np.unique(np.append(keys, 0))
+    row = np.zeros(_LETTERS ** 3, np.int32)
+    row[occurring] = np.arange(len(occurring))
+    out = np.zeros((len(occurring), len(words)), np.float32)
+    np.add.at(out, (row[keys], owners), weights)
     out[0] = 0
-    return out
+    return out / _norms(lengths).astype(np.float32), row
 
 
 @dataclass
@@ -110,13 +120,18 @@ class Model:
 
 def _machine(features: np.ndarray, labels: np.ndarray, importance: np.ndarray, penalty: float = 1e-5):
     """Linear support vector machine with squared hinge loss, by Newton steps on the violators."""
-    x = np.column_stack([features, np.ones(len(features))]).astype(np.float64)
+    x = np.column_stack([features, np.ones(len(features), np.float32)]).astype(np.float32, copy=False)
     beta = np.zeros(x.shape[1])
     ridge = penalty * np.eye(x.shape[1])
     for _ in range(30):
-        wrong = labels * (x @ beta) < 1
-        weighted = x[wrong] * importance[wrong, None]
-        new = np.linalg.solve(weighted.T @ x[wrong] + ridge, weighted.T @ labels[wrong])
+        wrong = labels * (x @ beta.astype(np.float32)) < 1
+        square, target = ridge.copy(), np.zeros(len(beta))
+        for part in np.array_split(np.flatnonzero(wrong), len(x) // 4096 + 1):
+            rows = x[part].astype(np.float64)
+            weighted = rows * importance[part, None]
+            square += weighted.T @ rows
+            target += weighted.T @ labels[part]
+        new = np.linalg.solve(square, target)
         if np.allclose(new, beta, atol=1e-6):
             break
         beta = new
@@ -160,7 +175,7 @@ def fit(toxic: dict[str, int], clean: dict[str, int]) -> Model:
 
 
 def _rated(words: list[str], model: Model) -> np.ndarray:
-    return np.concatenate([model.rate(words[i:i + 20_000])[:, 0] for i in range(0, len(words), 20_000)])
+    return np.concatenate([model.rate(words[i:i + 5000])[:, 0] for i in range(0, len(words), 5000)])
 
 
 def _fit_on_landmarks(toxic: list[str], importance: np.ndarray, clean: list[str], clean_importance: np.ndarray,
@@ -170,12 +185,12 @@ def _fit_on_landmarks(toxic: list[str], importance: np.ndarray, clean: list[str]
     Words beyond their margin have no part in the solution.  So it is found on some clean
     words first, and those of all others that violate it join until none does.
     """
-    basis = spread(landmarks)
-    within = kernel(landmarks, basis)
+    basis, row = spread(landmarks)
+    within = kernel(landmarks, basis, row)
     values, vectors = np.linalg.eigh((within + within.T) / 2)
     strong = values > 1e-4 * values.max()
     project = (vectors[:, strong] / np.sqrt(values[strong])).astype(np.float32)
-    features = lambda words: np.concatenate([kernel(words[i:i + 1000], basis) @ project for i in range(0, len(words), 1000)])
+    features = lambda words: np.concatenate([kernel(words[i:i + 1000], basis, row) @ project for i in range(0, len(words), 1000)])
     held, joined = features(toxic), np.zeros(len(clean), bool)
     new = np.arange(min(FIRST_WORDS, len(clean)))
     while True:
@@ -184,7 +199,7 @@ def _fit_on_landmarks(toxic: list[str], importance: np.ndarray, clean: list[str]
         importance = np.concatenate([importance, clean_importance[new]])
         labels = np.r_[np.ones(len(toxic)), -np.ones(len(held) - len(toxic))]
         beta, offset = _machine(held, labels, importance)
-        model = Model((basis @ (project @ beta)).astype(np.float32), float(offset))
+        model = Model((basis @ (project @ beta)).astype(np.float32)[row], float(offset))
         new = np.flatnonzero((_rated(clean, model) > -1 + 1e-3) & ~joined)
         if not len(new):
             return model
@@ -237,10 +252,11 @@ def train(labelled: DataFrame) -> Model:
     words = materialize(sample.mapInPandas(count, "word string, toxic int").where(F.length("word") > 2)
                         .groupBy("word").agg(F.count("*").alias("texts"), F.sum("toxic").alias("toxic")), "words")
     least = least_texts(sample.agg(F.avg("toxic")).first()[0] or 0.0, words.count())
-    # A label may be wrong, so one text in twenty may disagree.
+    # A label may be wrong, so one text in twenty may disagree; a word of one text says nothing about either kind.
     toxic = words.where((20 * (F.col("texts") - F.col("toxic")) <= F.col("texts")) & (F.col("toxic") >= least))
-    clean = words.where("2 * toxic < texts").orderBy(F.xxhash64("word"), "word")
-    model = fit({r.word: r.texts for r in toxic.collect()}, {r.word: r.texts for r in clean.collect()})
+    clean = words.where("2 * toxic < texts and texts > 1").orderBy(F.xxhash64("word"), "word")
+    counted = lambda words: dict(zip(*(c.to_pylist() for c in words.select("word", "texts").toArrow().columns)))
+    model = fit(counted(toxic), counted(clean))
     rated = sample.select("toxic", worst_margins(F.col("text"), model, spark).alias("margins")).toPandas()
     return calibrate(model, np.array(rated["margins"].tolist()).reshape(-1, WORST), rated["toxic"].to_numpy())
 
