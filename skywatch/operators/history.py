@@ -6,6 +6,8 @@ share of all positions does not end up in one task.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,15 +21,14 @@ TRACK_GAP_SECONDS = 900
 EARTH_RADIUS_KM = 6371.0
 
 
-def position_history(messages: DataFrame, states: DataFrame) -> DataFrame:
-    """One row per aircraft and second from parsed messages and decoded snapshot states.
+def last_observations(messages: DataFrame, states: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """One row per aircraft and second of both feeds, from the rows that ``keep`` leaves.
 
-    Both feeds are cleaned alike; rows without a ``timestamp`` are left out.  The
-    observation that arrived last gives the values, a message before a state, and
-    ``observations`` counts all of them.
+    The observation that arrived last gives the values, a message before a state, and
+    ``observations`` counts all of them.  Rows without a ``timestamp`` are left out.
     """
     def arrived(rows: DataFrame, *order: Column) -> DataFrame:
-        return keep_observations(rows).select(*STATE_COLUMNS, F.struct(*[
+        return keep(rows).select(*STATE_COLUMNS, F.struct(*[
             c.alias(n) for c, n in zip(order, ("time", "feed", "number", "place"))]).alias("arrival"))
 
     both = arrived(messages, F.col("broker_time"), F.lit(1), F.col("topic_offset"), F.col("topic_partition")).unionByName(
@@ -38,7 +39,12 @@ def position_history(messages: DataFrame, states: DataFrame) -> DataFrame:
             .select("icao24", "timestamp", *[f"last.{c}" for c in values], "observations"))
 
 
-def _hour() -> Column:
+def position_history(messages: DataFrame, states: DataFrame) -> DataFrame:
+    """One row per aircraft and second from parsed messages and decoded snapshot states, both cleaned alike."""
+    return last_observations(messages, states, keep_observations)
+
+
+def hour() -> Column:
     return F.floor(F.col("timestamp") / 3600)
 
 
@@ -51,7 +57,7 @@ def distance_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Colum
 
 def with_track_starts(history: DataFrame, gap: int = TRACK_GAP_SECONDS) -> DataFrame:
     """Add the previous position and ``starts``: contact was lost for more than ``gap`` seconds before."""
-    rows = ordered.previous_values(history, ["timestamp", "latitude", "longitude"], ["timestamp"], _hour(), by=["icao24"])
+    rows = ordered.previous_values(history, ["timestamp", "latitude", "longitude"], ["timestamp"], hour(), by=["icao24"])
     lost = F.try_subtract("timestamp", "prev_timestamp") > gap          # null: no row before, or too far to count
     return rows.withColumn("starts", F.coalesce(lost, F.lit(True)))
 
@@ -61,7 +67,7 @@ def flight_tracks(history: DataFrame, gap: int = TRACK_GAP_SECONDS) -> DataFrame
     rows = materialize(with_track_starts(history, gap).withColumn("start", F.col("starts").cast("int")), "steps")
     step = distance_km(F.col("prev_latitude"), F.col("prev_longitude"), F.col("latitude"), F.col("longitude"))
     named = F.when(F.col("callsign") != "", F.col("timestamp"))
-    return (ordered.running_total(rows, "start", ["timestamp"], _hour(), "track_number", by=["icao24"])
+    return (ordered.running_total(rows, "start", ["timestamp"], hour(), "track_number", by=["icao24"])
             .groupBy("icao24", F.col("track_number").cast("int").alias("track_number"))
             .agg(F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen"),
                  F.count("*").alias("positions"), F.sum(F.when(F.col("starts"), 0.0).otherwise(step)).alias("distance_km"),
@@ -74,7 +80,7 @@ def safety_incidents(history: DataFrame, gap: int = TRACK_GAP_SECONDS) -> DataFr
     breaks = F.col("descent") | F.col("low") | F.col("fast")
     rows = with_track_starts(history, gap).withColumns(rules)
     rows = materialize(rows.withColumn("cut", (F.col("starts") | ~breaks).cast("int")), "steps")
-    return (ordered.running_total(rows, "cut", ["timestamp"], _hour(), "run", by=["icao24"]).where(breaks)
+    return (ordered.running_total(rows, "cut", ["timestamp"], hour(), "run", by=["icao24"]).where(breaks)
             .groupBy("icao24", "run")
             .agg(F.min("timestamp").alias("started_at"), F.max("timestamp").alias("ended_at"),
                  F.count("*").alias("positions"), *[F.bool_or(r).alias(r) for r in rules]).drop("run"))

@@ -361,6 +361,73 @@ SELECT icao24, min("timestamp") AS started_at, max("timestamp") AS ended_at, cou
        bool_or(descent) AS descent, bool_or(low) AS low, bool_or(fast) AS fast
 FROM numbered WHERE descent OR low OR fast GROUP BY icao24, run"""
 
+_DISTANCE_SQL = """2 * 6371.0 * asin(sqrt(least(1.0, sin(radians({b}.latitude - {a}.latitude) / 2) ** 2
+    + cos(radians({a}.latitude)) * cos(radians({b}.latitude)) * sin(radians({b}.longitude - {a}.longitude) / 2) ** 2)))"""
+
+# Every position beside the one before it.
+POSITION_JUMPS_SQL = """
+WITH history AS (""" + POSITION_HISTORY_SQL + """), numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY icao24 ORDER BY "timestamp") AS n FROM history
+), steps AS (
+  SELECT b.icao24, b."timestamp", a."timestamp" AS previous_timestamp, """ + _DISTANCE_SQL.format(a="a", b="b") + """ AS distance_km,
+         b.velocity
+  FROM numbered a JOIN numbered b ON a.icao24 = b.icao24 AND b.n = a.n + 1
+)
+SELECT icao24, "timestamp", previous_timestamp, distance_km,
+       distance_km * 1000 / ("timestamp" - previous_timestamp) AS implied_speed, velocity
+FROM steps WHERE distance_km * 1000 / ("timestamp" - previous_timestamp) > 400"""
+
+# All pairs of airborne positions of one moment, without a grid.
+CLOSE_ENCOUNTERS_SQL = """
+WITH history AS (""" + POSITION_HISTORY_SQL + """), air AS (SELECT * FROM history WHERE NOT on_ground), pairs AS (
+  SELECT a.icao24 AS icao24_a, b.icao24 AS icao24_b, greatest(a."timestamp", b."timestamp") AS moment,
+         """ + _DISTANCE_SQL.format(a="a", b="b") + """ AS km
+  FROM air a JOIN air b ON b."timestamp" BETWEEN a."timestamp" - 10 AND a."timestamp" + 10 AND a.icao24 < b.icao24
+  WHERE abs(a.baro_altitude - b.baro_altitude) < 300
+), begun AS (
+  SELECT *, coalesce(moment - lag(moment) OVER (PARTITION BY icao24_a, icao24_b ORDER BY moment) > 900, true) AS begins
+  FROM pairs WHERE km < 9.26
+), numbered AS (
+  SELECT *, sum(begins::INT) OVER (PARTITION BY icao24_a, icao24_b ORDER BY moment RANGE UNBOUNDED PRECEDING) AS number
+  FROM begun
+)
+SELECT icao24_a, icao24_b, min(moment) AS started_at, max(moment) AS ended_at, count(*) AS close_pairs, min(km) AS closest_km
+FROM numbered GROUP BY icao24_a, icao24_b, number"""
+
+FLIGHT_LEGS_SQL = _PARSED_CTE + _DECODED_CTE.replace("WITH snaps", ", snaps", 1) + """
+, reports AS (
+  SELECT lower(icao24) AS icao24, "timestamp", on_ground, callsign, broker_time AS arrived, 1 AS feed, topic_offset AS a,
+         topic_partition AS b FROM parsed
+  UNION ALL
+  SELECT lower(icao24), "timestamp", on_ground, callsign, fetched_at, 0, snapshot_id, -state_index FROM decoded
+), last AS (
+  SELECT * FROM reports WHERE icao24 IS NOT NULL AND "timestamp" IS NOT NULL AND on_ground IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY icao24, "timestamp" ORDER BY arrived DESC, feed DESC, a DESC, b DESC) = 1
+), sides AS (
+  SELECT *, CASE WHEN "timestamp" - lag("timestamp") OVER w <= 900 THEN lag(on_ground) OVER w END AS ground_before,
+         CASE WHEN lead("timestamp") OVER w - "timestamp" <= 900 THEN lead(on_ground) OVER w END AS ground_after,
+         lag("timestamp") OVER w AS before, lead("timestamp") OVER w AS after
+  FROM last WINDOW w AS (PARTITION BY icao24 ORDER BY "timestamp")
+), legs AS (
+  SELECT *, sum((ground_before IS DISTINCT FROM false)::INT) OVER (PARTITION BY icao24 ORDER BY "timestamp") AS leg
+  FROM sides WHERE NOT on_ground
+)
+SELECT icao24, min("timestamp") AS first_airborne, max("timestamp") AS last_airborne,
+       max(before) FILTER (WHERE ground_before) AS departed_at, max(after) FILTER (WHERE ground_after) AS landed_at,
+       count(*) AS positions, max_by(trim(callsign, ' '), "timestamp") FILTER (WHERE trim(callsign, ' ') <> '') AS callsign
+FROM legs GROUP BY icao24, leg"""
+
+LOST_CONTACT_STREAM_SQL = _CLEANED_CTE + """, heard AS (
+  SELECT lower(c.icao24) AS icao24, m.broker_time AS last_heard, c.callsign, c.latitude, c.longitude, c.baro_altitude, c.on_ground,
+         coalesce(lead(m.broker_time) OVER (PARTITION BY lower(c.icao24)
+                                            ORDER BY m.broker_time, c.topic_offset, c.topic_partition),
+                  (SELECT max(broker_time) FROM position_messages)) AS until
+  FROM cleaned c JOIN (SELECT DISTINCT topic_partition, topic_offset, broker_time FROM position_messages) m
+       USING (topic_partition, topic_offset)
+)
+SELECT icao24, last_heard, callsign, latitude, longitude, baro_altitude
+FROM heard WHERE NOT on_ground AND until - last_heard > INTERVAL 900 SECONDS"""
+
 QUARANTINE_MESSAGES_SQL = _PARSED_CTE + """, judged AS (
   SELECT *, list_filter([CASE WHEN icao24 IS NULL THEN 'icao24' END, CASE WHEN latitude IS NULL THEN 'latitude' END,
                          CASE WHEN longitude IS NULL THEN 'longitude' END,

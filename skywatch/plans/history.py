@@ -1,10 +1,10 @@
-"""Jobs that keep what the live view forgets: position history, tracks, incidents, rejected messages."""
+"""Jobs that keep what the live view forgets: position history, flights, incidents, rejected messages."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skywatch.operators import history
+from skywatch.operators import flights, history
 from skywatch.operators.cleaning import rejected_messages
 from skywatch.plans.models import decoded_states
 from skywatch.plans.telemetry import parsed_messages
@@ -32,6 +32,22 @@ def safety_incidents_job(spark: SparkSession, folder: str) -> DataFrame:
     return history.safety_incidents(materialize(_history(spark, folder), "position-history"))
 
 
+def position_jumps_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Positions out of reach from the one before: garbled or spoofed reports."""
+    return flights.position_jumps(materialize(_history(spark, folder), "position-history"))
+
+
+def close_encounters_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Where two airborne aircraft came closer than the usual separation."""
+    return flights.close_encounters(materialize(_history(spark, folder), "position-history"))
+
+
+def flight_legs_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Flight log of both feeds: every stretch in the air, with take-off and landing where they were seen."""
+    return flights.flight_legs(materialize(flights.ground_reports(
+        parsed_messages(spark, folder, with_broker_time=True), decoded_states(spark, folder)), "reports"))
+
+
 def quarantine_messages_job(spark: SparkSession, folder: str) -> DataFrame:
     """Store the messages that cleaning rejects as a lasting table, with the reason and the original bytes."""
     use_utc(spark)

@@ -18,6 +18,7 @@ from skywatch.session import materialize, use_utc, work_folder
 from skywatch.sources import stored, tables
 from skywatch.sources.messages import landed_message_stream
 from skywatch.streaming.common import DRAIN
+from skywatch.streaming.contact import read_lost_contacts, start_lost_contacts
 from skywatch.streaming.country import start_country_table
 from skywatch.streaming.ingest import cleaned_stream, start_ingest
 from skywatch.streaming.pipeline import OutputLayout, await_all, start_pipeline
@@ -161,3 +162,12 @@ def output_freshness_job(spark: SparkSession, folder: str) -> DataFrame:
     """Newest write time of each output of a pipeline run without a model (no scored output)."""
     layout = _run_pipeline(spark, folder, with_model=False)
     return stored.output_freshness(spark, _outputs(layout))
+
+
+def lost_contact_stream_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the landed messages and alert on airborne aircraft that fall silent for over 15 minutes; all alerts."""
+    use_utc(spark)
+    root = work_folder(spark, "lost-contacts")
+    await_all(spark, [start_lost_contacts(message_stream(spark, folder), f"{root}/alerts", f"{root}/checkpoint", DRAIN,
+                                          partitions=spark.sparkContext.defaultParallelism)])
+    return read_lost_contacts(spark, f"{root}/alerts")
