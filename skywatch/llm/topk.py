@@ -8,16 +8,15 @@ more, shorter ones next; exact products are computed for survivors alone.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SEGMENTS = (4, 16)
-QUERIES_PER_PASS = 6000
+QUERIES_AT_ONCE = 6000
 ROWS_AT_ONCE = 1024
+TASK_VALUES = 1 << 23                           # components of the queries, and of the rows, in one task
 
 
 def whole_numbers(vector: Column, scale: int) -> Column:
@@ -64,8 +63,40 @@ class Best:
         self.least[full] = np.maximum(self.least[full], self.found[last, 2])
 
 
-def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
-    return vectors.flatten().to_numpy(zero_copy_only=False).reshape(-1, width).astype(np.float64)
+def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
+    flat = vectors.combine_chunks().flatten().to_numpy(zero_copy_only=False)
+    return flat.reshape(-1, width).astype(np.float64)
+
+
+def _with_limits(width: int, k: int):
+    """Queries with the least score that can still count, taken from searching each other."""
+    def run(queries: pa.Table) -> pa.Table:
+        ids, asked = queries["vec_id"].to_numpy(), _matrix(queries["v"], width)
+        best = Best(ids, asked, k)
+        for at in range(0, len(ids), ROWS_AT_ONCE):
+            best.add(ids[at:at + ROWS_AT_ONCE], asked[at:at + ROWS_AT_ONCE])
+        return queries.append_column("least", pa.array(best.least)).select(["vec_id", "v", "block", "least"])
+    return run
+
+
+def _search(width: int, k: int):
+    """The best rows of one part of the table for the queries of one block."""
+    def run(queries: pa.Table, rows: pa.Table) -> pa.Table:
+        own, vectors = rows["vec_id"].to_numpy(), _matrix(rows["v"], width)
+        found = [np.zeros((0, 3), np.int64)]
+        for begin in range(0, queries.num_rows, QUERIES_AT_ONCE):
+            some = queries.slice(begin, QUERIES_AT_ONCE)
+            ids = some["vec_id"].to_numpy()
+            best = Best(ids, _matrix(some["v"], width), k, some["least"].to_numpy().copy())
+            for at in range(0, len(own), ROWS_AT_ONCE):
+                best.add(own[at:at + ROWS_AT_ONCE], vectors[at:at + ROWS_AT_ONCE])
+            found.append(np.column_stack([ids[best.found[:, 0]], best.found[:, 1:]]))
+        return pa.table(list(np.concatenate(found).T.copy()), ["query_id", "vec_id", "score"])
+    return run
+
+
+def _every(parts: int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
 
 
 def top_products(vectors: DataFrame, queries: Column, k: int = 20, scale: int = 64) -> DataFrame:
@@ -77,41 +108,27 @@ def top_products(vectors: DataFrame, queries: Column, k: int = 20, scale: int =
     are null, hold a null or non-finite component or differ in length from most
     take no part; of repeated query ids one row asks.  Products are exact while
     they stay below 2**53.
+
+    Queries are dealt into blocks and all rows into parts, both of bounded size, and
+    each task searches one part for one block.
     """
     rows = (vectors.where("vec_id is not null")
             .select(F.col("vec_id").cast("long").alias("vec_id"), queries.alias("asks"),
                     whole_numbers(F.col("embedding"), scale).alias("v")).where("size(v) > 0"))
-    width, asking = rows.agg(F.mode(F.size("v")), F.count_if("asks")).first()
-    rows = rows.where(F.size("v") == F.lit(width or 0))
-    passes = asking // QUERIES_PER_PASS + 1
-    spark, partial = vectors.sparkSession, None
-    for number in range(passes):                           # each pass sends one bounded block of queries
-        block = (rows.where(F.col("asks") & (F.pmod(F.xxhash64("vec_id"), F.lit(passes)) == number))
-                 .groupBy("vec_id").agg(F.min("v").alias("v")).toArrow())
-        found = _search(rows, spark, block, width or 1, k)
-        partial = found if partial is None else partial.unionByName(found)
+    width, asking, total = rows.agg(F.mode(F.size("v")), F.count_if("asks"), F.count("*")).first()
+    width = width or 1
+    rows = rows.where(F.size("v") == width)
+    blocks = asking * width // TASK_VALUES + 1
+    parts = max(total * width // TASK_VALUES, min(total // ROWS_AT_ONCE, vectors.sparkSession.sparkContext.defaultParallelism)) + 1
+    group = F.pmod(F.xxhash64("vec_id"), F.lit(asking // QUERIES_AT_ONCE + 1))
+    asked = (rows.where("asks").groupBy("vec_id").agg(F.min("v").alias("v"))
+             .withColumn("group", group).withColumn("block", (F.col("group") % blocks).cast("int"))
+             .groupBy("group").applyInArrow(_with_limits(width, k), "vec_id long, v array<long>, block int, least double")
+             .withColumn("part", _every(parts)))
+    searched = (rows.select("vec_id", "v", F.pmod(F.xxhash64("vec_id", "v"), F.lit(parts)).cast("int").alias("part"))
+                .withColumn("block", _every(blocks)))
+    found = (asked.groupBy("block", "part").cogroup(searched.groupBy("block", "part"))
+             .applyInArrow(_search(width, k), "query_id long, vec_id long, score long"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (partial.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
-
-
-def _search(rows: DataFrame, spark, block: pa.Table, width: int, k: int) -> DataFrame:
-    ids = block["vec_id"].to_numpy()
-    asked = _matrix(block["v"].combine_chunks(), width) if len(ids) else np.zeros((0, width))
-    seed = Best(ids, asked, k)                             # the queries themselves give first limits
-    for at in range(0, len(ids), ROWS_AT_ONCE):
-        seed.add(ids[at:at + ROWS_AT_ONCE], asked[at:at + ROWS_AT_ONCE])
-    source = spark.sparkContext.broadcast((ids, asked, seed.least))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, asked, least = source.value
-        best = Best(ids, asked, k, least.copy())
-        for batch in batches:
-            own, found = batch.column("vec_id").to_numpy(), _matrix(batch.column("v"), width)
-            for at in range(0, len(own), ROWS_AT_ONCE):
-                best.add(own[at:at + ROWS_AT_ONCE], found[at:at + ROWS_AT_ONCE])
-        found = best.found
-        yield pa.RecordBatch.from_arrays([pa.array(ids[found[:, 0]]), pa.array(found[:, 1]), pa.array(found[:, 2])],
-                                         ["query_id", "vec_id", "score"])
-
-    return rows.select("vec_id", "v").mapInArrow(run, "query_id long, vec_id long, score long")

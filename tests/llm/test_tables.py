@@ -3,6 +3,7 @@
 from collections import Counter, defaultdict
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from skywatch.llm import sharding, topk
@@ -40,7 +41,10 @@ def plain_top(rows, k, scale=64):
         ((sum(a * b for a, b in zip(x, y)), i) for i, y in usable if i != q), key=lambda p: (-p[0], p[1]))[:k])}
 
 
-def test_top_products(spark):
+@pytest.mark.parametrize("values,queries", [(topk.TASK_VALUES, topk.QUERIES_AT_ONCE), (500, 20)])
+def test_top_products(spark, monkeypatch, values, queries):
+    monkeypatch.setattr(topk, "TASK_VALUES", values)         # small ones make many blocks and parts
+    monkeypatch.setattr(topk, "QUERIES_AT_ONCE", queries)
     draw = np.random.default_rng(4)
     vectors = np.round(draw.normal(size=(8, 12))[draw.integers(0, 8, 300)] + draw.normal(size=(300, 12)) / 4, 1)
     rows = [(i, [float(x) for x in v]) for i, v in enumerate(vectors)]
