@@ -301,15 +301,16 @@ def distinct_texts_without_repeats(docs: DataFrame, depth: int = 100) -> DataFra
                         F.substring("text", F.col("n.start") + 1, F.col("n.stop") - F.col("n.start")).alias("bytes")))
 
     near = spans.where("digit is not null")
+    # A written table has a known size: Spark broadcasts the common digits while they are few, and else shuffles.
     common = materialize(near.groupBy("digit").agg(F.count("*").alias("runs"), F.sum(
         F.col("stop") - F.col("start") - (depth - 1)).alias("windows")).where(F.col("runs") > RUNS_PER_DIGIT), "common")
-    windows = materialize(with_bytes(near.join(F.broadcast(common), "digit", "left_anti"))
+    windows = materialize(with_bytes(near.join(common, "digit", "left_anti"))
                           .groupBy(F.pmod("digit", F.lit(buckets)).alias("bucket"))
                           .applyInArrow(_compare_windows(depth), span), "windows")
     many = common.agg(F.sum("windows")).first()[0]
     if many:
         windows = windows.unionByName(materialize(
-            with_bytes(near.join(F.broadcast(common), "digit", "left_semi"))
+            with_bytes(near.join(common, "digit", "left_semi"))
             .mapInArrow(_record_windows(depth, many // BUCKET_WINDOWS + 8), packed)
             .groupBy("bucket").applyInArrow(_repeated_of_packed(depth), span), "windows"))
     found = (spans.where("digit is null").unionByName(windows).groupBy(*_KEY)
