@@ -2,8 +2,9 @@
 
 import pytest
 
-from skywatch.plans import monitor, streams
+from skywatch.plans import monitor, streams, telemetry
 from skywatch.plans import expected_sql as sql
+from skywatch.sources import tables
 from tests.oracle import assert_same_rows
 
 CASES = [
@@ -28,3 +29,11 @@ def test_matches_expected_sql(spark, request, which, job, statement):
 def test_trend_is_ordered(spark, sf001):
     starts = [r["window_start"] for r in streams.traffic_trend_job(spark, sf001).collect()]
     assert starts == sorted(starts)
+
+
+def test_stream_reads_a_table_stored_as_a_folder_of_files(spark, sf0001, tmp_path):
+    table = f"{tables.POSITION_MESSAGES}.parquet"
+    spark.read.parquet(f"{sf0001}/{table}").repartition(3).write.parquet(f"{tmp_path}/{table}")
+    ranked = [r.asDict() for r in streams.country_traffic_stream_job(spark, str(tmp_path)).orderBy("rank_position").collect()]
+    expected = telemetry.rank_countries_job(spark, sf0001).orderBy("rank_position").collect()
+    assert ranked == [r.asDict() for r in expected] and ranked
