@@ -23,7 +23,9 @@ def read_json_lines(spark: SparkSession, path: str, schema: T.StructType | str,
                     folders: list[str] | None = None) -> DataFrame:
     """Read stored JSON lines; a folder written by a streaming file sink is read
     through its commit log, so only committed files count.  ``folders`` names the
-    partitions to look at, when the others need not even be listed."""
+    partitions to look at, when the others need not even be listed; none of them, no rows."""
+    if folders is not None and not folders:
+        return spark.createDataFrame([], schema)
     try:
         return (spark.read.schema(schema).option("mode", "DROPMALFORMED")
                 .option("basePath", path).json(path if folders is None else [f"{path}/{f}" for f in folders]))

@@ -193,3 +193,9 @@ def test_views_read_stored_scores_without_parsing_or_scoring(spark, sf0001, monk
     assert kpis.count() == monitor_jobs.refreshes_of(spark, sf0001).count()
     newest = {r["refresh_id"]: r["anomalies"] for r in kpis.collect()}[view[1]]
     assert newest == scored.filter(F.col("is_anomaly") & (F.to_timestamp("processing_time") <= F.lit(view[0]))).count()
+
+
+def test_feed_is_empty_before_anything_was_scored(spark, sf0001, monkeypatch):
+    early = refreshes_frame(spark, [(1, -5, None)])
+    monkeypatch.setattr(monitor_jobs, "refreshes_of", lambda *_: early)
+    assert monitor_jobs.anomaly_feed_job(spark, sf0001).collect() == []
