@@ -199,3 +199,10 @@ def test_feed_is_empty_before_anything_was_scored(spark, sf0001, monkeypatch):
     early = refreshes_frame(spark, [(1, -5, None)])
     monkeypatch.setattr(monitor_jobs, "refreshes_of", lambda *_: early)
     assert monitor_jobs.anomaly_feed_job(spark, sf0001).collect() == []
+
+
+def test_alert_feed_is_empty_without_alerts(spark, sf0001, monkeypatch):
+    path = monitor_jobs.scored_folder(spark, sf0001)
+    calm = stored.read_batch_totals(spark, path).withColumn("alerts", F.lit(0))
+    monkeypatch.setattr(stored, "read_batch_totals", lambda *_: calm)
+    assert monitor_jobs.flagged_feed_job(spark, sf0001).collect() == []
