@@ -1,5 +1,7 @@
 """Physical plans keep the properties the jobs rely on at scale."""
 
+import os
+
 from skywatch.plans import models, monitor, telemetry
 
 
@@ -50,3 +52,11 @@ def test_no_job_pairs_every_row_with_every_row(spark, sf0001):
     for job in jobs:
         plan = plan_of(job(spark, sf0001))
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan, job.__name__
+
+
+def test_parsed_messages_are_not_taken_for_a_small_table(spark, sf001):
+    from skywatch.plans import telemetry
+
+    rows = telemetry.cleaned_messages(spark, sf001).select("topic_partition", "topic_offset", "icao24", "processing_time")
+    landed = os.path.getsize(f"{sf001}/position_messages.parquet")
+    assert rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() > landed / 10
