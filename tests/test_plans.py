@@ -60,3 +60,9 @@ def test_parsed_messages_are_not_taken_for_a_small_table(spark, sf001):
     rows = telemetry.cleaned_messages(spark, sf001).select("topic_partition", "topic_offset", "icao24", "processing_time")
     landed = os.path.getsize(f"{sf001}/position_messages.parquet")
     assert rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() > landed / 10
+
+
+def test_searched_observations_are_not_taken_for_a_small_table(spark, sf001):
+    landed = os.path.getsize(f"{sf001}/position_messages.parquet")
+    rows = monitor._cleaned(spark, sf001)
+    assert rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() > landed / 4
