@@ -54,12 +54,16 @@ def refresh_batches(refreshes: DataFrame, timeline: DataFrame, batches: int = RE
 
 
 def recent_rows(refreshes: DataFrame, cleaned: DataFrame, timeline: DataFrame | None = None) -> DataFrame:
-    """Each refresh's rows: cleaned rows of its five newest batches, all columns kept."""
+    """Each refresh's rows: cleaned rows of its five newest batches, all columns kept.
+
+    The few batch times of each refresh go to the tasks that hold the rows, never the
+    other way round, so the many rows that come out are spread as the messages are.
+    """
     timeline = timeline if timeline is not None else batch_timeline(cleaned)
     pairs = (refresh_batches(refreshes, timeline)
              .join(timeline.select("batch_seq", "processing_time"), "batch_seq")
              .select("refresh_id", "processing_time"))
-    return pairs.join(cleaned, "processing_time").select("refresh_id", *cleaned.columns)
+    return cleaned.join(F.broadcast(pairs), "processing_time").select("refresh_id", *cleaned.columns)
 
 
 def view_refresh(refreshes: DataFrame):

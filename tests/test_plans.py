@@ -66,3 +66,9 @@ def test_searched_observations_are_not_taken_for_a_small_table(spark, sf001):
     landed = os.path.getsize(f"{sf001}/position_messages.parquet")
     rows = monitor._cleaned(spark, sf001)
     assert rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() > landed / 4
+
+
+def test_search_sends_refreshes_to_the_messages(spark, sf0001):
+    join = monitor.recent_flights(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    line = next(x for x in join.splitlines() if "Join [processing_time" in x)
+    assert "BroadcastHashJoin" in line and "BuildRight" in line
