@@ -18,6 +18,7 @@ from skywatch.schema import FLAGGED_COLOR, NORMAL_COLOR
 from skywatch.session import materialize
 
 RECENT_BATCHES = 5
+EXPLORED_ROWS = 50
 
 
 def batch_timeline(cleaned: DataFrame) -> DataFrame:
@@ -53,14 +54,15 @@ def refresh_batches(refreshes: DataFrame, timeline: DataFrame, batches: int = RE
                 .alias("batch_seq")))
 
 
-def recent_rows(refreshes: DataFrame, cleaned: DataFrame, timeline: DataFrame | None = None) -> DataFrame:
-    """Each refresh's rows: cleaned rows of its five newest batches, all columns kept.
+def recent_rows(refreshes: DataFrame, cleaned: DataFrame, timeline: DataFrame | None = None,
+                batches: int = RECENT_BATCHES) -> DataFrame:
+    """Each refresh's rows: cleaned rows of its newest batches (five), all columns kept.
 
     The few batch times of each refresh go to the tasks that hold the rows, never the
     other way round, so the many rows that come out are spread as the messages are.
     """
     timeline = timeline if timeline is not None else batch_timeline(cleaned)
-    pairs = (refresh_batches(refreshes, timeline)
+    pairs = (refresh_batches(refreshes, timeline, batches)
              .join(timeline.select("batch_seq", "processing_time"), "batch_seq")
              .select("refresh_id", "processing_time"))
     return cleaned.join(F.broadcast(pairs), "processing_time").select("refresh_id", *cleaned.columns)
@@ -223,7 +225,31 @@ def search_country(refreshes: DataFrame, recent: DataFrame) -> DataFrame:
     return matched.drop("_pattern", "_all")
 
 
-def explore_flights(matches: DataFrame, n: int = 50) -> DataFrame:
+def newest_by_country(cleaned: DataFrame, n: int = EXPLORED_ROWS) -> DataFrame:
+    """The last ``n`` rows of every batch and country (a missing country counts as one).
+
+    A search takes a country whole or not at all, so its last ``n`` matches are among them.
+    """
+    newest = Window.partitionBy("processing_time", "origin_country").orderBy(
+        F.desc("topic_partition"), F.desc("topic_offset"))
+    return cleaned.withColumn("_rn", F.row_number().over(newest)).filter(F.col("_rn") <= n).drop("_rn")
+
+
+def batch_searches(refreshes: DataFrame, timeline: DataFrame) -> DataFrame:
+    """(refresh_id, search): the batch times each refresh searches, with its text ('' for none)."""
+    text = refreshes.select("refresh_id", F.coalesce("search_text", F.lit("")).alias("search_text"))
+    return (refresh_batches(refreshes, timeline).select("refresh_id", "batch_seq")
+            .join(timeline.select("batch_seq", "processing_time"), "batch_seq").join(text, "refresh_id")
+            .select("refresh_id", F.struct("processing_time", "search_text").alias("search")))
+
+
+def rows_of_countries(rows: DataFrame, countries: DataFrame) -> DataFrame:
+    """Each refresh's rows, given the batches and countries it matched."""
+    group = F.struct("processing_time", "origin_country").alias("_group")       # equal also where a country is null
+    return rows.select("*", group).join(countries.select("refresh_id", group), "_group").drop("_group")
+
+
+def explore_flights(matches: DataFrame, n: int = EXPLORED_ROWS) -> DataFrame:
     """Per refresh, the last ``n`` matching rows numbered oldest first.
 
     A group limit keeps at most ``n`` rows per refresh in each task before the

@@ -14,7 +14,7 @@ from skywatch.operators import monitor
 from skywatch.plans.streams import scored_folder
 from skywatch.plans.telemetry import cleaned_between, cleaned_messages
 from skywatch.schema import BATCH_SECONDS, CLEANED_SCHEMA, STATE_COLUMNS
-from skywatch.session import use_utc
+from skywatch.session import materialize, use_utc
 from skywatch.sources import stored, tables
 
 FEED_ROWS = 20
@@ -144,7 +144,19 @@ def search_country_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def explore_flights_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Each refresh's last fifty search matches, all columns, oldest first."""
-    matches = monitor.search_country(refreshes_of(spark, folder), recent_flights(spark, folder))
-    return monitor.explore_flights(matches).select(
+    """Each refresh's last fifty search matches, all columns, oldest first.
+
+    Many refreshes search the same batch for the same text.  Each such search is made
+    once, over the countries seen in the batch, and keeps its last fifty rows; a refresh
+    then picks from those of its five batches.  So no refresh meets all recent rows.
+    """
+    rows = materialize(monitor.newest_by_country(_cleaned(spark, folder)), "newest")
+    timeline = monitor.batch_timeline(rows)
+    asked = materialize(monitor.batch_searches(refreshes_of(spark, folder), timeline), "searches")
+    searches = asked.select("search").distinct().select(
+        F.col("search").alias("refresh_id"), F.col("search.processing_time").alias("refreshed_at"), "search.search_text")
+    countries = rows.select("processing_time", "origin_country").distinct()
+    matches = monitor.search_country(searches, monitor.recent_rows(searches, countries, timeline, batches=1))
+    found = monitor.explore_flights(monitor.rows_of_countries(rows, matches)).drop("explore_position")
+    return monitor.explore_flights(asked.join(found.withColumnRenamed("refresh_id", "search"), "search")).select(
         "refresh_id", "explore_position", "topic_partition", "topic_offset", *STATE_COLUMNS, "processing_time")

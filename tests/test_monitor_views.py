@@ -93,6 +93,29 @@ def test_explore_keeps_last_fifty_oldest_first(spark):
     assert [r["topic_offset"] for r in out] == list(range(70, 120))
 
 
+def test_explorer_finds_the_last_matches_without_pairing_refreshes_with_all_rows(spark, monkeypatch):
+    countries = ["Norvalia", "Tarvik", None]
+    rows = [(i, 10 * (i // 200), countries[i % 7 % 3], "F", 1.0, 1.0) for i in range(1200)]
+    texts = [None, "", "norv", "TAR", "(", "r"]
+    refreshes = [(i, 10 * (i % 7) - 5, texts[i % 6]) for i in range(42)]
+    cleaned, asked, seen = cleaned_frame(spark, rows), refreshes_frame(spark, refreshes), []
+    explore = monitor.explore_flights
+    monkeypatch.setattr(monitor_jobs, "_cleaned", lambda *_: cleaned)
+    monkeypatch.setattr(monitor_jobs, "refreshes_of", lambda *_: asked)
+    monkeypatch.setattr(monitor, "explore_flights", lambda matches: (seen.append(matches.count()), explore(matches))[1])
+    got = {}
+    for r in monitor_jobs.explore_flights_job(spark, "").orderBy("refresh_id", "explore_position").collect():
+        got.setdefault(r["refresh_id"], []).append(r["topic_offset"])
+
+    expected = {}
+    for number, second, text in refreshes:
+        recent = sorted({b for _, b, *_ in rows if b <= second})[-5:]
+        expected[number] = [o for o, b, c, *_ in rows if b in recent and text != "(" and
+                            (not text or (c is not None and text.lower() in c.lower()))][-50:]
+    assert got == {k: v for k, v in expected.items() if v}
+    assert max(seen) <= len(refreshes) * 5 * 50
+
+
 def test_mark_flagged_matches_on_callsign(spark):
     rows = [(0, 0, "C", "", 1.0, 1.0), (1, 0, "C", "", 1.0, 1.0), (2, 0, "C", None, 1.0, 1.0),
             (3, 0, "C", "FL1", 1.0, 1.0), (4, 0, "C", "FL2", 1.0, 1.0)]
