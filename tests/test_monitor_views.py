@@ -229,3 +229,11 @@ def test_alert_feed_is_empty_without_alerts(spark, sf0001, monkeypatch):
     calm = stored.read_batch_totals(spark, path).withColumn("alerts", F.lit(0))
     monkeypatch.setattr(stored, "read_batch_totals", lambda *_: calm)
     assert monitor_jobs.flagged_feed_job(spark, sf0001).collect() == []
+
+
+def test_alert_feed_is_scored_again_after_its_store_was_cleared(spark, sf0001, tmp_path, monkeypatch):
+    from skywatch.plans import streams
+
+    expected = monitor_jobs.flagged_feed_job(spark, sf0001).orderBy("feed_position").collect()
+    monkeypatch.setitem(streams._SCORED, streams._scored_key(spark, sf0001), str(tmp_path / "cleared"))
+    assert monitor_jobs.flagged_feed_job(spark, sf0001).orderBy("feed_position").collect() == expected != []
